@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import math
 import os
 from collections import Counter
@@ -41,14 +42,26 @@ def normalise(value, places: int = 6):
     return value
 
 
-def as_bag(rows, places: int = 6) -> Counter:
-    return Counter(tuple(normalise(v, places) for v in row) for row in rows)
+def canonical_json(text):
+    """JSON text in a canonical form (sorted keys, no spaces), so texts compare as parsed values."""
+    if text is None:
+        return None
+    return json.dumps(json.loads(text), sort_keys=True, separators=(",", ":"))
+
+
+def as_bag(rows, places: int = 6, json_positions=()) -> Counter:
+    bag = Counter()
+    for row in rows:
+        values = [canonical_json(v) if i in json_positions else v for i, v in enumerate(row)]
+        bag[tuple(normalise(v, places) for v in values)] += 1
+    return bag
 
 
-def assert_same_rows(df, expected_names, expected_rows, places: int = 6):
+def assert_same_rows(df, expected_names, expected_rows, places: int = 6, json_columns=()):
     got = df.collect()
     assert list(df.columns) == list(expected_names), (df.columns, expected_names)
-    have, want = as_bag(got, places), as_bag(expected_rows, places)
+    positions = {list(expected_names).index(c) for c in json_columns}
+    have, want = as_bag(got, places, positions), as_bag(expected_rows, places, positions)
     if have != want:
         missing = list((want - have).items())[:5]
         extra = list((have - want).items())[:5]
@@ -56,6 +69,6 @@ def assert_same_rows(df, expected_names, expected_rows, places: int = 6):
                              f"{sum((have - want).values())} extra\nmissing: {missing}\nextra: {extra}")
 
 
-def assert_matches_sql(df, base: str, sql: str, places: int = 6):
+def assert_matches_sql(df, base: str, sql: str, places: int = 6, json_columns=()):
     names, rows = duckdb_rows(base, sql)
-    assert_same_rows(df, names, rows, places)
+    assert_same_rows(df, names, rows, places, json_columns)
