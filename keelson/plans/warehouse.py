@@ -291,3 +291,10 @@ SELECT json_extract_string(value, '$.table') AS table_name, json_extract_string(
                         AND coalesce(json_extract_string(value, '$.data'), '') <> '') AS with_data
 FROM c GROUP BY ALL
 """
+
+
+def read_sink_rules(spark: SparkSession, url: str, table: str = "sink_rules",
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """The routing rules read through a database connection, with camelCase column names."""
+    from keelson.sources.jdbc import read_jdbc
+    return read_jdbc(spark, url, table, camel=True, properties=properties)
