@@ -26,6 +26,13 @@ def hot_key_partitioning(spark: SparkSession, base: str, partitions: int = PARTI
                        topics.hot_key_partition("msg_key", "seq", partitions).alias("partition"))
 
 
+def hot_partition_load(spark: SparkSession, base: str, partitions: int = PARTITIONS) -> DataFrame:
+    """Messages and distinct keys per assigned partition, showing how hot keys are isolated."""
+    assigned = hot_key_partitioning(spark, base, partitions)
+    return assigned.groupBy("partition").agg(F.count(F.lit(1)).alias("messages"),
+                                             F.count_distinct("msg_key").alias("keys"))
+
+
 def topic_publish(spark: SparkSession, base: str) -> DataFrame:
     """The messages as published records: ``seq, key, value, timestamp``, one per record."""
     msgs = keyed_messages(spark, base)

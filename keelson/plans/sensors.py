@@ -149,6 +149,14 @@ def level_threshold_split(spark: SparkSession, base: str, limit: int = 30) -> Da
                        F.when(high, F.col("ts")).alias("ts"), "vc")
 
 
+def write_level_split(split: DataFrame, high_path: str, low_path: str, mode: str = "overwrite") -> None:
+    """Write high rows (whole) and low rows (sensor and level) to two outputs."""
+    from keelson.sources.files import write_routes
+    write_routes(split.withColumn("ts", F.when(F.col("route") == "high", F.col("ts"))),
+                 "route", {"high": high_path}, mode)
+    write_routes(split.select("seq", "route", "id", "vc"), "route", {"low": low_path}, mode)
+
+
 LEVEL_THRESHOLD_SPLIT_SQL = """
 SELECT seq, CASE WHEN vc > 30 THEN 'high' ELSE 'low' END AS route, id,
        CASE WHEN vc > 30 THEN ts END AS ts, vc

@@ -147,3 +147,27 @@ def test_change_routing_and_upsert_match_model(spark, data_root, folder):
                      [(s, st, t, spk, pk, d) for s, _, st, t, spk, pk, d in routed], json_columns=("data",))
     assert_same_rows(warehouse.dimension_upsert(spark, base), ["sink_table", "pk", "data", "last_seq"],
                      models.dimension_rows(routed), json_columns=("data",))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_line_tokens(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    assert_matches_sql(text.line_tokens(spark, base), base, text.LINE_TOKENS_SQL)
+
+
+def test_hot_partition_load(spark, sf001):
+    load = {r["partition"]: r for r in messaging.hot_partition_load(spark, sf001).collect()}
+    assigned = messaging.hot_key_partitioning(spark, sf001).collect()
+    assert sum(r["messages"] for r in load.values()) == len(assigned)
+    assert load[3]["messages"] == sum(1 for r in assigned if r["hot"])
+    assert set(load) <= {0, 1, 2, 3}
+
+
+def test_write_routes(spark, scratch):
+    from keelson.plans import sensors
+    split = spark.createDataFrame([(1, "high", "a", 5, 40), (2, "low", "b", None, 3)],
+                                  "seq long, route string, id string, ts long, vc int")
+    high, low = os.path.join(scratch, "high"), os.path.join(scratch, "low")
+    sensors.write_level_split(split, high, low)
+    assert [tuple(r) for r in spark.read.parquet(high).collect()] == [(1, "a", 5, 40)]
+    assert [tuple(r) for r in spark.read.parquet(low).collect()] == [(2, "b", 3)]
