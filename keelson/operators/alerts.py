@@ -7,51 +7,158 @@ deadline ``clock + hold`` if none is pending; a lower reading cancels it. A
 deadline fires when the clock reaches it, before any reading with the same
 clock; pending deadlines fire at the end of the input (or at ``horizon``).
 
-Batch plan: a fall starts a new run, and no deadline survives a fall unless
-it is due by then. Runs are numbered with a running count of falls. Within a
-run the deadlines form a chain: the first eligible reading arms, the next
-arm is the first eligible reading at or after the previous deadline. The
-chain is folded with Spark's ``aggregate`` over the run's sorted clocks, and
-only deadlines due by the next run's first reading are kept.
+Batch plan, for integral clocks and an integral ``hold``:
+
+1. A fall starts a new *run*; runs are numbered by a running count of falls
+   (bucketed scans, so a long history is split across tasks). No deadline
+   survives a fall unless it is due by then, so runs are independent.
+2. Inside a run, cut time into slots of length ``hold``. A deadline armed in
+   slot ``s`` at offset ``o`` falls due in slot ``s + 1`` at offset ``o``, and
+   a slot holds at most one arm. The state entering a slot is therefore
+   either *free* or *due at offset o*: ``hold + 1`` states. Each slot maps an
+   entry state to an exit state using only the set of offsets of its
+   eligible readings (at most ``hold`` values, gathered with a partial
+   aggregate): the first eligible offset at or after the entry offset arms
+   (free entry: the first offset); none leaves the slot free.
+3. These slot functions compose. Slots are grouped into buckets of
+   ``slots_per_bucket``; each bucket's composed function is an array of
+   ``hold + 1`` states, the entry state of every bucket follows from folding
+   those arrays over the run's buckets, and each bucket then replays its
+   slots from its entry state to list its arms. Nothing grows with the
+   length of a run beyond one bucket per row.
+4. Every arm fires, except that a run's last arm fires only when it is due by
+   the next run's first reading (or the run is the key's last).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.timecols import to_timestamp
 from keelson.operators import scan
+from keelson.session import cut_lineage
 
+FREE = -1
+DEFAULT_SLOTS_PER_BUCKET = 4096
 
-def rising_alerts(df: DataFrame, keys: list[str], value: str = "vc", clock: str = "ts", hold: int = 10,
-                  first_arms: bool = True, horizon: int | None = None,
-                  rows_per_bucket: int | None = None) -> DataFrame:
-    """One row per firing: keys, ``armed_at`` and ``alert_at`` (timestamps from the clock)."""
-    rows = df.where(F.col(value).isNotNull()).select("seq", *keys, clock, value)
-    order = [clock, "seq"]
-    with_prev = scan.previous_value(rows, keys, order, value, "_prev", rows_per_bucket=rows_per_bucket)
-    fall = (F.col("_prev").isNotNull() & (F.col(value) < F.col("_prev"))).cast("long")
+
+def _next_state(entry: Column, offsets: Column) -> Column:
+    """Exit state of a slot: the first eligible offset at or after the entry offset, else free."""
+    return F.coalesce(F.try_element_at(F.filter(offsets, lambda x: x >= entry), F.lit(1)), F.lit(FREE).cast("bigint"))
+
+
+def _entry(slot: Column, prev_slot: Column, state: Column) -> Column:
+    """The state entering ``slot``: carried from the previous slot when adjacent, else free."""
+    return F.when(slot == prev_slot + 1, state).otherwise(F.lit(FREE).cast("bigint"))
+
+
+def number_runs(rows: DataFrame, keys: list[str], value: str, clock: str, first_arms: bool,
+                rows_per_bucket: int | None = None) -> DataFrame:
+    """Per reading: key ``_k``, run number ``_run`` (falls so far), ``clock`` and ``_eligible``.
+
+    One bucketed scan in ``(clock, seq)`` order does both steps: within a
+    bucket the previous level comes from ``lag``; a bucket's first row takes
+    the last level of the key's previous bucket, and its run number starts
+    from the falls of all earlier buckets, both read from a per-bucket
+    summary (first level, last level, falls inside the bucket).
+    """
+    lay = scan.layout(rows, keys, [clock, "seq"], rows_per_bucket=rows_per_bucket)
+    within = lay.within()
+    ordered = F.struct(clock, "seq")
+    inner = lay.rows.withColumn("_lag", F.lag(value).over(within))
+    inner_fall = F.coalesce((F.col(value) < F.col("_lag")).cast("long"), F.lit(0))
+    summary = inner.groupBy(scan.KEY, scan.BUCKET).agg(
+        F.min_by(value, ordered).alias("_first_v"), F.max_by(value, ordered).alias("_last_v"),
+        F.sum(inner_fall).alias("_falls"))
+    by_bucket = Window.partitionBy(scan.KEY).orderBy(scan.BUCKET)
+    summary = summary.withColumn("_carry_prev", F.lag("_last_v").over(by_bucket))
+    boundary = F.coalesce((F.col("_first_v") < F.col("_carry_prev")).cast("long"), F.lit(0))
+    summary = summary.withColumn("_carry_falls", F.coalesce(
+        F.sum(F.col("_falls") + boundary).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = scan.attach(scan.ScanLayout(inner, lay.keys, lay.order, lay.buckets),
+                         summary.select(scan.KEY, scan.BUCKET, "_carry_prev", "_carry_falls"))
+    prev = F.when(F.row_number().over(within) == 1, F.col("_carry_prev")).otherwise(F.col("_lag"))
+    joined = joined.withColumn("_prev", prev)
+    fall = F.coalesce((F.col(value) < F.col("_prev")).cast("long"), F.lit(0))
+    run = F.col("_carry_falls") + F.sum(fall).over(lay.running())
     eligible = F.col(value) >= F.col("_prev")
     if first_arms:
         eligible = eligible | F.col("_prev").isNull()
-    flagged = with_prev.withColumn("_fall", fall).withColumn("_eligible", F.coalesce(eligible, F.lit(False)))
-    numbered = scan.running_sum(flagged, keys, order, "_fall", "_run", rows_per_bucket=rows_per_bucket)
-
-    runs = numbered.groupBy(*keys, "_run").agg(
-        F.sort_array(F.collect_list(F.when(F.col("_eligible"), F.col(clock)))).alias("_clocks"),
-        F.min(clock).alias("_first"))
-    following = runs.select(*keys, (F.col("_run") - 1).alias("_run"), F.col("_first").alias("_next_first"))
-    runs = runs.join(following, keys + ["_run"], "left") if keys else runs.join(following, ["_run"], "left")
-
-    chain = F.aggregate(
-        "_clocks", F.array().cast("array<bigint>"),
-        lambda acc, t: F.when((F.size(acc) == 0) | (t >= F.try_element_at(acc, F.lit(-1))),
-                              F.concat(acc, F.array((t + hold).cast("bigint")))).otherwise(acc))
-    deadlines = runs.select(*keys, "_next_first", F.explode(chain).alias("_due"))
-    due = F.col("_next_first").isNull() | (F.col("_due") <= F.col("_next_first"))
+    return joined.select(F.col(scan.KEY).alias("_k"), run.alias("_run"), clock,
+                         F.coalesce(eligible, F.lit(False)).alias("_eligible"))
+
+
+def rising_alerts(df: DataFrame, keys: list[str], value: str = "vc", clock: str = "ts", hold: int = 10,
+                  first_arms: bool = True, horizon: int | None = None, rows_per_bucket: int | None = None,
+                  slots_per_bucket: int = DEFAULT_SLOTS_PER_BUCKET) -> DataFrame:
+    """One row per firing: keys, ``armed_at`` and ``alert_at`` (timestamps from the clock)."""
+    rows = df.where(F.col(value).isNotNull()).select("seq", *keys, clock, value)
+    numbered = cut_lineage(number_runs(rows, keys, value, clock, first_arms, rows_per_bucket))
+
+    # First clock of every run, and of the run after it.
+    runs = numbered.groupBy("_k", "_run").agg(F.min(clock).alias("_first"))
+    following = runs.select("_k", (F.col("_run") - 1).alias("_run"), F.col("_first").alias("_next_first"))
+
+    # Eligible offsets per slot, then slots per bucket in slot order.
+    hold_l = F.lit(hold).cast("bigint")
+    slot = ((F.col(clock) - F.pmod(F.col(clock), hold_l)) / hold_l).cast("bigint")
+    slots = (numbered.where("_eligible")
+                     .groupBy("_k", "_run", slot.alias("_slot"))
+                     .agg(F.array_sort(F.collect_set(F.pmod(F.col(clock), hold_l))).alias("_offs")))
+    buckets = (slots.withColumn("_b", F.floor(F.col("_slot") / slots_per_bucket))
+                    .groupBy("_k", "_run", "_b")
+                    .agg(F.array_sort(F.collect_list(F.struct("_slot", "_offs"))).alias("_slots"))
+                    .withColumn("_lo", F.col("_slots")[0]["_slot"])
+                    .withColumn("_hi", F.element_at("_slots", -1)["_slot"]))
+
+    # Composed function of each bucket: exit state for every entry state (index = state + 2).
+    def replay(entry_state: Column) -> Column:
+        start = F.struct(entry_state.alias("st"), (F.col("_lo") - 1).alias("prev"))
+        return F.aggregate("_slots", start,
+                           lambda acc, s: F.struct(_next_state(_entry(s["_slot"], acc["prev"], acc["st"]), s["_offs"])
+                                                   .alias("st"), s["_slot"].alias("prev")),
+                           lambda acc: acc["st"])
+    states = F.sequence(F.lit(FREE).cast("bigint"), F.lit(hold - 1).cast("bigint"))
+    buckets = cut_lineage(buckets.withColumn("_g", F.transform(states, replay)))
+
+    # Entry state of every bucket: fold the composed functions over the run's buckets.
+    listed = buckets.groupBy("_k", "_run").agg(
+        F.array_sort(F.collect_list(F.struct("_b", "_lo", "_hi", "_g"))).alias("_bl"))
+    none = F.array().cast("array<struct<_b:bigint,_entry:bigint>>")
+    fold_start = F.struct(F.lit(FREE).cast("bigint").alias("out"), F.lit(None).cast("bigint").alias("last"),
+                          none.alias("entries"))
+
+    def carry(acc, x):
+        entry = _entry(x["_lo"], acc["last"], acc["out"])
+        return F.struct(F.element_at(x["_g"], (entry + 2).cast("int")).alias("out"), x["_hi"].alias("last"),
+                        F.concat(acc["entries"], F.array(F.struct(x["_b"].alias("_b"), entry.alias("_entry"))))
+                        .alias("entries"))
+    entries = listed.select("_k", "_run", F.explode(F.aggregate("_bl", fold_start, carry,
+                                                                lambda acc: acc["entries"])).alias("_e"))
+    entries = entries.select("_k", "_run", "_e._b", "_e._entry")
+
+    # Replay each bucket from its entry state to list its arms.
+    arm_start = F.struct(F.col("_entry").alias("st"), (F.col("_lo") - 1).alias("prev"),
+                         F.array().cast("array<bigint>").alias("arms"))
+
+    def arm_step(acc, s):
+        nxt = _next_state(_entry(s["_slot"], acc["prev"], acc["st"]), s["_offs"])
+        return F.struct(nxt.alias("st"), s["_slot"].alias("prev"),
+                        F.when(nxt >= 0, F.concat(acc["arms"], F.array(s["_slot"] * hold_l + nxt)))
+                         .otherwise(acc["arms"]).alias("arms"))
+    armed = (buckets.join(entries, ["_k", "_run", "_b"])
+                    .withColumn("_arms", F.aggregate("_slots", arm_start, arm_step, lambda acc: acc["arms"]))
+                    .select("_k", "_run", "_b", "_arms"))
+    last_bucket = F.max(F.when(F.size("_arms") > 0, F.col("_b"))).over(Window.partitionBy("_k", "_run"))
+    armed = armed.withColumn("_last_b", last_bucket).join(following, ["_k", "_run"], "left")
+    fired = armed.select("_k", "_b", "_last_b", "_next_first", "_arms",
+                         F.posexplode("_arms").alias("_pos", "_arm"))
+    due = F.col("_arm") + hold
+    is_last = (F.col("_b") == F.col("_last_b")) & (F.col("_pos") == F.size("_arms") - 1)
+    fires = ~is_last | F.col("_next_first").isNull() | (due <= F.col("_next_first"))
     if horizon is not None:
-        due = due & (F.col("_due") <= horizon)
-    fired = deadlines.where(due)
-    return fired.select(*keys, to_timestamp(F.col("_due") - hold).alias("armed_at"),
-                        to_timestamp("_due").alias("alert_at"))
+        fires = fires & (due <= horizon)
+    out = fired.where(fires)
+    key_cols = [F.col("_k")[k].alias(k) for k in keys]
+    return out.select(*key_cols, to_timestamp("_arm").alias("armed_at"), to_timestamp(due).alias("alert_at"))

@@ -63,13 +63,16 @@ def test_watermark_is_shared_by_all_sensors(spark):
 READINGS = [(0, 5), (4, 5), (12, 6), (15, 4), (16, 7), (30, 8)]
 
 
+@pytest.mark.parametrize("slots_per_bucket", [1, 2, 4096])
 @pytest.mark.parametrize("first_arms,expected", [(True, [10, 26, 40]), (False, [14, 26, 40])])
-def test_rising_alert_examples(spark, first_arms, expected):
+def test_rising_alert_examples(spark, first_arms, expected, slots_per_bucket):
     df = spark.createDataFrame([(i, "s", t, v) for i, (t, v) in enumerate(READINGS)],
                                "seq long, id string, ts long, vc int")
-    got = sorted(int(r["alert_at"].timestamp()) for r in alerts.rising_alerts(df, ["id"], first_arms=first_arms).collect())
+    got = sorted(int(r["alert_at"].timestamp()) for r in alerts.rising_alerts(
+        df, ["id"], first_arms=first_arms, slots_per_bucket=slots_per_bucket).collect())
     assert got == expected
-    cut = alerts.rising_alerts(df, ["id"], first_arms=first_arms, horizon=30).collect()
+    cut = alerts.rising_alerts(df, ["id"], first_arms=first_arms, horizon=30,
+                               slots_per_bucket=slots_per_bucket).collect()
     assert sorted(int(r["alert_at"].timestamp()) for r in cut) == expected[:2]
 
 
@@ -105,5 +108,8 @@ def test_rising_alerts_match_row_model(spark, data_root, folder, first_arms):
     job = se.rising_level_alerts if first_arms else se.confirmed_rising_alerts
     got = {(r["id"], int(r["armed_at"].timestamp()), int(r["alert_at"].timestamp()))
            for r in job(spark, base, rows_per_bucket=101).collect()}
+    raw_rows = spark.read.parquet(os.path.join(base, "sensor_readings.parquet")).dropDuplicates(["seq"])
+    few_slots = alerts.rising_alerts(raw_rows, ["id"], first_arms=first_arms, slots_per_bucket=3).collect()
+    assert {(r["id"], int(r["armed_at"].timestamp()), int(r["alert_at"].timestamp())) for r in few_slots} == got
     raw = spark.read.parquet(os.path.join(base, "sensor_readings.parquet")).dropDuplicates(["seq"]).collect()
     assert got == rising_model([(r["seq"], r["id"], r["ts"], r["vc"]) for r in raw], first_arms)
