@@ -46,21 +46,30 @@ def _is_string_one(v: Column, path: str) -> Column:
                       & (F.try_variant_get(v, path, "string") == "1"), F.lit(False))
 
 
-def repair_new_flag(objects: DataFrame) -> DataFrame:
+def first_flags(objects: DataFrame) -> DataFrame:
+    """Per device, the ``seq`` of its first record whose ``is_new`` is exactly ``"1"``."""
+    rows = objects.select("seq", js.field_text(F.col("v"), "$.common.mid").alias("mid"),
+                          _is_string_one(F.col("v"), "$.common.is_new").alias("_one"))
+    return rows.where(F.col("_one") & F.col("mid").isNotNull()).groupBy("mid").agg(F.min("seq").alias("seq"))
+
+
+def repair_new_flag(objects: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Keep only each device's first ``is_new = "1"`` (in ``seq`` order); later ones become ``"0"``.
 
     The first flagged record per device is found with an aggregate (partial
     per task, so one chatty device does not concentrate raw rows) and joined
     back on ``seq``, which is unique per record. Records without ``mid`` and
-    other flag values pass unchanged.
+    other flag values pass unchanged. ``seen`` lists devices (``mid``) that
+    kept their flag in earlier input, as a stream keeps in its state.
 
     Adds ``mid``, ``is_new`` (repaired) and ``repaired`` (true when the flag was rewritten).
     """
     rows = (objects.withColumn("mid", js.field_text(F.col("v"), "$.common.mid"))
                    .withColumn("_flag_one", _is_string_one(F.col("v"), "$.common.is_new")))
-    firsts = (rows.where(F.col("_flag_one") & F.col("mid").isNotNull())
-                  .groupBy("mid").agg(F.min("seq").alias("seq"))
-                  .select("seq", F.lit(True).alias("_first_flag")))
+    firsts = first_flags(objects)
+    if seen is not None:
+        firsts = firsts.join(seen.select("mid"), ["mid"], "left_anti")
+    firsts = firsts.select("seq", F.lit(True).alias("_first_flag"))
     joined = rows.join(firsts, ["seq"], "left")
     repaired = F.col("_flag_one") & F.col("mid").isNotNull() & F.col("_first_flag").isNull()
     original = js.field_text(F.col("v"), "$.common.is_new")
