@@ -52,3 +52,16 @@ def utc_date_of_epoch(epoch, unit: str = MILLISECOND) -> Column:
     per_day = 86400 if unit == SECOND else 86400000
     epoch = _col(epoch)
     return F.date_from_unix_date(((epoch - F.pmod(epoch, F.lit(per_day))) / per_day).cast("int"))
+
+
+def with_event_time(df, column: str, unit: str = SECOND, delay: str | None = None, out: str = "event_time"):
+    """Declare event time: ``out`` as a timestamp from an epoch column, with tolerated disorder.
+
+    On a stream, ``delay`` (for example ``"2 seconds"``) becomes Spark's
+    watermark, so stateful operators can drop state and late rows; a batch
+    frame only gains the timestamp column.
+    """
+    timed = df.withColumn(out, to_timestamp(column, unit))
+    if delay is not None and df.isStreaming:
+        timed = timed.withWatermark(out, delay)
+    return timed

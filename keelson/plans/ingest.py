@@ -45,6 +45,28 @@ def _fields(line: Column, sep: str) -> Column:
     return F.split(F.regexp_replace(line, f"{sep}+$", ""), sep, -1)
 
 
+def load_records(lines: DataFrame, layout: list[tuple[str, str | None]], sep: str = ",",
+                 line: str = "line", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Parse one delimited layout: typed columns in ``layout`` order plus ``ok``.
+
+    ``layout`` lists ``(name, type)`` pairs, type ``None`` for text; numbers are
+    strict. Fields are null when the line is rejected.
+    """
+    fields = _fields(F.col(line), sep)
+    parsed, checks = [], [F.size(fields) >= len(layout)]
+    for i, (name, kind) in enumerate(layout):
+        raw = F.try_element_at(fields, F.lit(i + 1))
+        value = raw if kind is None else strict_integer(raw, kind)
+        if kind is not None:
+            checks.append(value.isNotNull())
+        parsed.append((name, value))
+    ok = checks[0]
+    for check in checks[1:]:
+        ok = ok & check
+    ok = F.coalesce(ok, F.lit(False))
+    return lines.select(*keep, ok.alias("ok"), *[F.when(ok, v).alias(n) for n, v in parsed])
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per line: ``seq, source, ok`` and the parsed fields (null when rejected or not in the layout)."""
     sensor_sep = F.when(F.col("line").contains(","), F.lit(",")).otherwise(F.lit(" "))

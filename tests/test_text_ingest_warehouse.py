@@ -171,3 +171,20 @@ def test_write_routes(spark, scratch):
     sensors.write_level_split(split, high, low)
     assert [tuple(r) for r in spark.read.parquet(high).collect()] == [(1, "a", 5, 40)]
     assert [tuple(r) for r in spark.read.parquet(low).collect()] == [(2, "b", 3)]
+
+
+def test_load_records_tick_layout(spark):
+    from keelson.plans.ingest import load_records
+    # Made-up keyed ticks: key and a millisecond clock, space separated.
+    lines = spark.createDataFrame([(1, "k1 1000"), (2, "k2 x"), (3, "k3 2000 extra"), (4, "k4")],
+                                  "seq long, line string")
+    got = {r["seq"]: (r["ok"], r["key"], r["ts"])
+           for r in load_records(lines, [("key", None), ("ts", "bigint")], sep=" ").collect()}
+    assert got == {1: (True, "k1", 1000), 2: (False, None, None), 3: (True, "k3", 2000), 4: (False, None, None)}
+
+
+def test_with_event_time(spark):
+    from keelson.functions.timecols import MILLISECOND, with_event_time
+    df = spark.createDataFrame([(1, 1500)], "seq long, ts long")
+    row = with_event_time(df, "ts", MILLISECOND, "1 second").first()
+    assert row["event_time"].timestamp() == 1.5
