@@ -8,15 +8,15 @@ Plan: time is cut into buckets of ``bucket_size``. Within a bucket, data and
 control rows are merged and scanned in clock order, carrying the last control
 value forward. The value entering a bucket comes from a table with one row
 per bucket (its size is bounded by the time span over ``bucket_size``),
-which is broadcast. Data rows of a busy bucket are spread over ``salts``
-tasks by a hash of ``seq``; each salt receives its own copy of the bucket's
-control rows, so no pairs of data and control rows are ever formed.
+which is broadcast. Data rows of a busy bucket are spread over as many
+salts as it needs (its rows over ``rows_per_task``) by a hash of ``seq``;
+each salt of that bucket receives its own copy of the bucket's control rows,
+so no pairs of data and control rows are formed and quiet buckets copy
+nothing. The salt table has one row per bucket and is broadcast.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +39,11 @@ def latest_control(data: DataFrame, control: DataFrame, clock: str = "ts", value
     ctl = control.select(F.col("seq").alias("_cseq"), F.col(clock).alias("_cts"),
                          F.col(value).alias("_cval")).withColumn("_b", bucket("_cts"))
 
-    busiest = data.groupBy("_b").count().agg(F.max("count")).first()[0] or 0
-    salts = max(1, math.ceil(busiest / rows_per_task))
+    # Salts per bucket, from its data rows: one row per bucket, broadcast to both sides.
+    salts = (data.groupBy("_b").agg(F.count(F.lit(1)).alias("_rows"))
+                 .select("_b", F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_task)).cast("int")
+                         .alias("_salts")))
+    salts = F.broadcast(salts)
 
     # Latest control value of all buckets before each bucket.
     ctl_last = ctl.groupBy("_b").agg(F.max(F.struct("_cts", "_cseq", "_cval")).alias("_last"))
@@ -50,11 +53,13 @@ def latest_control(data: DataFrame, control: DataFrame, clock: str = "ts", value
     carried = per_bucket.select("_b", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
 
     # Merge both sides per (bucket, salt) and scan in clock order.
-    data_rows = data.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(salts)).cast("int")) \
-                    .withColumn("_kind", F.lit(1)).withColumn("_order_seq", F.col("seq"))
-    ctl_rows = ctl.select("_b", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
-                          F.col("_cts").alias(clock), F.lit(0).alias("_kind"), F.col("_cseq").alias("_order_seq"),
-                          F.struct("_cts", "_cseq", "_cval").alias("_ctl"))
+    data_rows = (data.join(salts, ["_b"])
+                     .withColumn("_salt", F.pmod(F.xxhash64("seq"), F.col("_salts")).cast("int"))
+                     .withColumn("_kind", F.lit(1)).withColumn("_order_seq", F.col("seq")).drop("_salts"))
+    ctl_rows = ctl.join(salts, ["_b"]).select(
+        "_b", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
+        F.col("_cts").alias(clock), F.lit(0).alias("_kind"), F.col("_cseq").alias("_order_seq"),
+        F.struct("_cts", "_cseq", "_cval").alias("_ctl"))
     merged = data_rows.unionByName(ctl_rows, allowMissingColumns=True)
     scan_window = (Window.partitionBy("_b", "_salt").orderBy(clock, "_kind", "_order_seq")
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -33,8 +33,12 @@ def _key(keys: list[str]):
 
 
 def run_keyed(stream: DataFrame, folder: str, step: Step, state_schema: T.StructType,
-              columns: list[str]) -> DataFrame:
-    """Run ``step`` over every micro-batch of ``stream``; returns all batches' output rows."""
+              columns: list[str], append_only: bool = False) -> DataFrame:
+    """Run ``step`` over every micro-batch of ``stream``; returns all batches' output rows.
+
+    With ``append_only`` the state is a growing set: ``step`` receives every
+    earlier batch's additions and returns only this batch's additions.
+    """
     spark = stream.sparkSession
     store = BatchState(spark, folder)
 
@@ -43,9 +47,12 @@ def run_keyed(stream: DataFrame, folder: str, step: Step, state_schema: T.Struct
         max_seq = None if mark is None else mark["max_seq"]
         records = batch if max_seq is None else batch.where(F.col("seq") > F.lit(max_seq))
         top = records.agg(F.max("seq")).first()[0]
-        state = store.load("state", batch_id, state_schema)
+        if append_only:
+            state = store.load_before("state", batch_id, state_schema)
+        else:
+            state = store.load("state", batch_id, state_schema)
         if top is None:
-            store.save("state", batch_id, state)
+            store.save("state", batch_id, state.limit(0) if append_only else state)
             store.save("marks", batch_id, spark.createDataFrame([(max_seq,)], SEQ_MARK))
             return
         out, new_state = step(records, state)
@@ -128,14 +135,17 @@ def seen_state(key_type: T.DataType) -> T.StructType:
 
 
 def first_occurrence_step(keys: list[str], columns: list[str]) -> Step:
-    """Keep the first record (smallest ``seq``) per key; keys seen in earlier batches give no row."""
+    """Keep the first record (smallest ``seq``) per key; keys seen in earlier batches give no row.
+
+    Append-only state: returns the keys first seen in this batch.
+    """
 
     def step(records: DataFrame, state: DataFrame):
         firsts = (records.groupBy(_key(keys)).agg(F.min(F.struct("seq", *[c for c in columns if c not in keys
                                                                              and c != "seq"])).alias("_f")))
         fresh = firsts.join(state, ["_k"], "left_anti")
         output = fresh.select(*[F.col("_k")[c].alias(c) for c in keys], "_f.*")
-        return output, state.unionByName(fresh.select("_k"))
+        return output, fresh.select("_k")
 
     return step
 
@@ -145,7 +155,10 @@ def visitor_state() -> T.StructType:
 
 
 def running_visitors_step() -> Step:
-    """Running distinct-visitor count: users seen in earlier batches are not first visits."""
+    """Running distinct-visitor count: users seen in earlier batches are not first visits.
+
+    Append-only state: returns the users first seen in this batch.
+    """
 
     def step(records: DataFrame, state: DataFrame):
         users = state
@@ -157,6 +170,6 @@ def running_visitors_step() -> Step:
         counted = scan.running_sum(flagged, [], ["seq"], "_new", "uv")
         known = users.count()
         output = counted.withColumn("uv", F.col("uv") + F.lit(known))
-        return output, users.unionByName(new_users.select("user_id"))
+        return output, new_users.select("user_id")
 
     return step

@@ -36,10 +36,11 @@ class RunningJob:
     state: Callable[[DataFrame], T.StructType]
     columns: list[str]
     finish: Callable[[DataFrame], DataFrame] = lambda df: df
+    append_only: bool = False
 
     def run(self, stream: DataFrame, folder: str) -> DataFrame:
         records = self.prepare(stream)
-        out = rs.run_keyed(records, folder, self.step(), self.state(records), self.columns)
+        out = rs.run_keyed(records, folder, self.step(), self.state(records), self.columns, self.append_only)
         return self.finish(out)
 
     def __call__(self, spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -84,7 +85,7 @@ stream_top_levels_running = RunningJob(
 stream_first_level_occurrences = RunningJob(
     "stream_first_level_occurrences", "sensor_readings", _leveled(["seq", "id", "ts", "vc"]),
     lambda: rs.first_occurrence_step(["id", "vc"], ["id", "vc", "seq", "ts"]),
-    lambda r: rs.seen_state(_key_type(r, ["id", "vc"])), ["id", "vc", "seq", "ts"])
+    lambda r: rs.seen_state(_key_type(r, ["id", "vc"])), ["id", "vc", "seq", "ts"], append_only=True)
 
 stream_word_count_running = RunningJob(
     "stream_word_count_running", "text_lines", _tokens,
@@ -97,7 +98,8 @@ stream_page_view_running = RunningJob(
 
 stream_unique_visitor_running = RunningJob(
     "stream_unique_visitor_running", "behavior_log", _page_views,
-    rs.running_visitors_step, lambda r: rs.visitor_state(), ["seq", "user_id", "uv", "first_visit"])
+    rs.running_visitors_step, lambda r: rs.visitor_state(), ["seq", "user_id", "uv", "first_visit"],
+    append_only=True)
 
 ALL = [stream_ad_click_running, stream_channel_behavior_running, stream_running_level_sum,
        stream_top_levels_running, stream_first_level_occurrences, stream_word_count_running,

@@ -32,6 +32,18 @@ class BatchState:
                 pass
         return self.spark.createDataFrame([], schema)
 
+    def load_before(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
+        """Everything appended to ``name`` by batches before ``batch_id`` (for append-only state).
+
+        Sets that only grow (seen users, seen devices) are kept as one delta
+        per batch instead of being rewritten whole every batch.
+        """
+        try:
+            found = self.spark.read.parquet(os.path.join(self.folder, name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return found.where(found["batch_id"] < batch_id).select(*schema.fieldNames())
+
     def save(self, name: str, batch_id, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 

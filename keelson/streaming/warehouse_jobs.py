@@ -46,14 +46,14 @@ def _save_mark(store: BatchState, batch_id: int, max_seq) -> None:
 def app_log_batch(store: BatchState, batch: DataFrame, batch_id: int) -> None:
     """Quarantine non-objects, repair flags against devices seen before, write three routes."""
     records, top = _new_records(store, batch.select("seq", "value"), batch_id)
-    seen = store.load("devices", batch_id, DEVICES)
+    seen = store.load_before("devices", batch_id, DEVICES)
     parsed = wh.parse_payloads(records).persist()
     store.save("quarantine", batch_id, parsed.where(~F.col("is_object")).select("seq", "value"))
     objects = parsed.where("is_object")
     details = wh.split_app_logs(wh.repair_new_flag(objects, seen)).select(*SPLIT_COLUMNS).persist()
     for route in ROUTES:
         store.save(route, batch_id, details.where(F.col("route") == route).drop("route"))
-    store.save("devices", batch_id, seen.unionByName(wh.first_flags(objects).select("mid")).distinct())
+    store.save("devices", batch_id, wh.first_flags(objects).select("mid").join(seen, ["mid"], "left_anti"))
     _save_mark(store, batch_id, top)
     details.unpersist()
     parsed.unpersist()
