@@ -4,7 +4,8 @@ A running count, sum, maximum, previous value or top-k "per key, in seq
 order" is naturally a window partitioned by the key. With a hot key (or no
 key at all) that window runs in one task. Here rows are laid out by
 ``(key, bucket)``, where a bucket is a range of the order column holding
-about ``rows_per_bucket`` rows. Each bucket is scanned by its own task; the
+about ``rows_per_bucket`` rows (edges from approximate quantiles, so bursts
+are split too). Each bucket is scanned by its own task; the
 value carried in from earlier buckets comes from a small per-bucket summary
 table that is scanned separately and joined back.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ KEY = "_scan_key"
 BUCKET = "_scan_bucket"
 
 # About this many rows per bucket; one bucket is scanned by one task.
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
+DEFAULT_ROWS_PER_BUCKET = 1 << 22
 
 
 @dataclass
@@ -57,28 +59,41 @@ def key_column(keys: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
+def bucket_column(df: DataFrame, column: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
+    """Add ``BUCKET``: equal-count ranges of ``column`` holding about ``rows_per_bucket`` rows each.
+
+    Bucket edges are approximate quantiles of the column (one pass with
+    Greenwald-Khanna sketches; ``buckets - 1`` edges reach the driver), and
+    rows are assigned by binary search over the edges on the executors. A
+    burst of arrivals in a narrow range of the column is therefore split
+    like any other stretch of rows. Buckets are monotone in the column.
+    """
+    n = df.agg(F.count(F.lit(1))).first()[0]
+    buckets = max(1, math.ceil(n / rows_per_bucket))
+    if buckets == 1:
+        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+    probabilities = [i / buckets for i in range(1, buckets)]
+    edges = sorted(set(df.approxQuantile(column, probabilities, 0.5 / buckets)))
+    splits = [-math.inf] + [e for e in edges if math.isfinite(e)] + [math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_scan_order", outputCol=BUCKET, handleInvalid="keep")
+    ordered = df.withColumn("_scan_order", F.col(column).cast("double"))
+    bucketed = bucketizer.transform(ordered).withColumn(BUCKET, F.col(BUCKET).cast("long")).drop("_scan_order")
+    return bucketed, len(splits) - 1
+
+
 def layout(df: DataFrame, keys: list[str], order: list[str], unique: list[str] | None = None,
            rows_per_bucket: int | None = None) -> ScanLayout:
     """Assign buckets by ranges of ``order[0]`` and co-locate each (key, bucket).
 
     ``unique`` names the columns that identify a record (``["seq"]`` by
     default); copies are removed inside the same partitioning, so the
-    de-duplication costs no extra shuffle. Bucket widths come from one small
-    aggregate over the order column.
+    de-duplication costs no extra shuffle. Copies share ``order[0]``, so they
+    always share a bucket.
     """
     rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     unique = unique or ["seq"]
-    first = order[0]
-    stats = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo = stats["lo"] if stats["lo"] is not None else 0
-    hi = stats["hi"] if stats["hi"] is not None else 0
-    buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    rows = (df.withColumn(KEY, key_column(keys))
-              .withColumn(BUCKET, F.expr(f"({first} - ({lo})) div {width}"))
-              .repartition(KEY, BUCKET)
-              .dropDuplicates([KEY, BUCKET] + unique))
+    bucketed, buckets = bucket_column(df.withColumn(KEY, key_column(keys)), order[0], rows_per_bucket)
+    rows = bucketed.repartition(KEY, BUCKET).dropDuplicates([KEY, BUCKET] + unique)
     return ScanLayout(rows, list(keys), list(order), buckets)
 
 
