@@ -80,6 +80,24 @@ FROM g
 LATE_WINDOW_SUMMARIES_SQL = _CLASSES_CTE.format(delay=2) + _FIRINGS_SQL.format(columns="n, first_ts, first_vc")
 
 
+def write_window_outputs(spark: SparkSession, base: str, firings_path: str, late_path: str, delay: int = DELAY,
+                         mode: str = "overwrite") -> None:
+    """Write window firings (with revisions) to one output and too-late readings to a separate late output.
+
+    Readings are classified once and kept while both outputs are written.
+    """
+    classified = classified_readings(spark, base, delay).persist()
+    try:
+        fired = lateness.firings(classified, ["id"], "vc")
+        fired.select("id", to_timestamp("_start").alias("window_start"), to_timestamp("_end").alias("window_end"),
+                     "revision", "n", F.col("first.ts").alias("first_ts"), F.col("first.vc").alias("first_vc"),
+                     F.col("value_sum").cast("bigint").alias("vc_sum")).write.mode(mode).parquet(firings_path)
+        classified.where(F.col("class") == lateness.TOO_LATE).select("seq", "id", "ts", "vc") \
+            .write.mode(mode).parquet(late_path)
+    finally:
+        classified.unpersist()
+
+
 def late_window_sums(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Each window's level sum at its firing, then a revised sum per allowed late reading."""
     fired = _window_firings(spark, base, DELAY, rows_per_bucket)

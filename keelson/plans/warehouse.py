@@ -247,6 +247,16 @@ def change_routing(spark: SparkSession, base: str) -> DataFrame:
     return routed.drop("op_type")
 
 
+def write_routed(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write each routed record to the sink its rule names: one folder per (sink_type, sink_table).
+
+    Overwriting replaces only the sinks present in ``routed`` (dynamic
+    partition overwrite), so rewriting a batch does not duplicate records.
+    """
+    (routed.repartition("sink_type", "sink_table").write.mode(mode)
+           .option("partitionOverwriteMode", "dynamic").partitionBy("sink_type", "sink_table").parquet(path))
+
+
 def current_dimension_rows(routed: DataFrame, sink_type: str = "hbase") -> DataFrame:
     """The stored row per (sink table, pk) after applying changes in ``seq`` order.
 

@@ -93,7 +93,7 @@ def change_batch(store: BatchState, batch: DataFrame, batch_id: int, rules: Data
                      .withColumn("data", wh.js.field_json(v, "$.data")))
     store.save("kept", batch_id, changes.where("kept").select("seq", "table_name", "op_type", "data", "value"))
     routed = wh.route_changes(changes, rules).persist()
-    store.save("routed", batch_id, routed)
+    wh.write_routed(routed, store.path("routed", batch_id))
     dims_schema = T.StructType([T.StructField("sink_table", T.StringType()), T.StructField("pk", T.StringType()),
                                 T.StructField("data", T.StringType()), T.StructField("last_seq", T.LongType()),
                                 T.StructField("deleted", T.BooleanType())])
@@ -120,6 +120,14 @@ def kept_changes(store: BatchState) -> DataFrame:
     return store.outputs("kept", schema)
 
 
+def routed_changes(store: BatchState) -> DataFrame:
+    """Every routed record written so far, with the sink it was written to."""
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("sink_type", T.StringType()),
+                           T.StructField("sink_table", T.StringType()), T.StructField("sink_pk", T.StringType()),
+                           T.StructField("pk", T.StringType()), T.StructField("data", T.StringType())])
+    return store.outputs("routed", schema)
+
+
 def current_dimensions(store: BatchState) -> DataFrame:
     """The dimension tables after the latest batch, without deleted keys."""
     last = store.last_batch("dimensions")
@@ -136,6 +144,13 @@ def stream_change_log_filter(spark: SparkSession, base: str, folder: str | None
     return kept_changes(store)
 
 
+def stream_change_routing(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """change_routing on the change feed read as a stream; each batch written to its sinks once."""
+    folder = folder or job_folder(spark, "stream_change_pipeline", base)
+    store = run_change_pipeline(table_stream(spark, base, "change_log_raw"), wh.sink_rules(spark, base), folder)
+    return routed_changes(store)
+
+
 def stream_dimension_upsert(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """dimension_upsert on the change feed read as a stream: keyed state upserted per batch, deletes applied."""
     folder = folder or job_folder(spark, "stream_change_pipeline", base)

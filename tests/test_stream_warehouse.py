@@ -55,3 +55,25 @@ def test_change_pipeline_stream(spark, data_root, folder):
 def test_raw_log_archive_stream(spark, odd):
     out = grow_and_run(spark, odd, "app_log_raw", 4, wj.run_raw_log_archive)
     assert_matches_sql(out, odd, messaging.RAW_LOG_ARCHIVE_SQL)
+
+
+def test_change_routing_stream_writes_each_sink(spark, sf001):
+    from tests.compare import canonical_json
+    rules = warehouse.sink_rules(spark, sf001)
+    store = grow_and_run(spark, sf001, "change_log_raw", 4, lambda s, f: wj.run_change_pipeline(s, rules, f))
+    got = wj.routed_changes(store)
+    want = warehouse.change_routing(spark, sf001)
+    as_rows = lambda df: sorted((r["seq"], r["sink_type"], r["sink_table"], r["pk"], canonical_json(r["data"]))
+                                for r in df.collect())
+    assert as_rows(got) == as_rows(want)
+    sinks = {(r["sink_type"], r["sink_table"]) for r in spark.read.parquet(store.path("routed", 0)).collect()}
+    assert sinks and all(t in {"kafka", "hbase", "clickhouse"} for t, _ in sinks)
+
+
+def test_window_outputs(spark, odd, scratch):
+    from keelson.plans import sensor_events
+    fired, late = os.path.join(scratch, "fired"), os.path.join(scratch, "late")
+    sensor_events.write_window_outputs(spark, odd, fired, late)
+    assert_matches_sql(spark.read.parquet(late), odd, sensor_events.LATE_SENSOR_ROWS_SQL)
+    sums = spark.read.parquet(fired).select("id", "window_start", "window_end", "revision", "vc_sum")
+    assert_matches_sql(sums, odd, sensor_events.LATE_WINDOW_SUMS_SQL)
