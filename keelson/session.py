@@ -53,13 +53,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the stream jobs' state snapshot layout; a change of layout gets new folders
+# instead of reading snapshots written in an older layout.
+STATE_FORMAT = "2"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the checkpoint root.
 
     The same job over the same inputs maps to the same folder, so a restarted
     run resumes from its checkpoint instead of starting over.
     """
-    digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\0".join((STATE_FORMAT,) + inputs).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "keelson", f"{job}-{digest}")
 
 
