@@ -46,10 +46,8 @@ def spark():
     spark = build_session("local[4]", "keelson-tests", shuffle_partitions=4,
                           conf={"spark.driver.memory": "4g"})
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="keelson-ckpt-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keelson-ckpt-"))
     yield spark
     spark.stop()
 
