@@ -81,7 +81,7 @@ def number_runs(rows: DataFrame, keys: list[str], value: str, clock: str, first_
     prev = F.when(F.row_number().over(within) == 1, F.col("_carry_prev")).otherwise(F.col("_lag"))
     joined = joined.withColumn("_prev", prev)
     fall = F.coalesce((F.col(value) < F.col("_prev")).cast("long"), F.lit(0))
-    run = F.col("_carry_falls") + F.sum(fall).over(lay.running())
+    run = F.coalesce(F.col("_carry_falls"), F.lit(0)) + F.sum(fall).over(lay.running())
     eligible = F.col(value) >= F.col("_prev")
     if first_arms:
         eligible = eligible | F.col("_prev").isNull()

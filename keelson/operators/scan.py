@@ -129,7 +129,14 @@ def attach(scan: ScanLayout, carried: DataFrame) -> DataFrame:
     bucket count, so it is broadcast. With keys Spark measures the summary at
     run time and broadcasts it only when small; the rows side is already
     partitioned on (key, bucket), so only the summary side moves otherwise.
+    With a single bucket nothing is carried, and the summary is never run.
     """
+    if scan.buckets == 1:
+        rows = scan.rows
+        for field in carried.schema.fields:
+            if field.name not in (KEY, BUCKET):
+                rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+        return rows
     if not scan.keys:
         carried = F.broadcast(carried.drop(KEY))
         return scan.rows.join(carried, [BUCKET], "left")
