@@ -46,6 +46,7 @@ def run_keyed(stream: DataFrame, folder: str, step: Step, state_schema: T.Struct
         mark = store.load("marks", batch_id, SEQ_MARK).first()
         max_seq = None if mark is None else mark["max_seq"]
         records = batch if max_seq is None else batch.where(F.col("seq") > F.lit(max_seq))
+        records = records.persist()
         top = records.agg(F.max("seq")).first()[0]
         if append_only:
             state = store.load_before("state", batch_id, state_schema)
@@ -54,11 +55,13 @@ def run_keyed(stream: DataFrame, folder: str, step: Step, state_schema: T.Struct
         if top is None:
             store.save("state", batch_id, state.limit(0) if append_only else state)
             store.save("marks", batch_id, spark.createDataFrame([(max_seq,)], SEQ_MARK))
+            records.unpersist()
             return
         out, new_state = step(records, state)
         store.save("out", batch_id, out.select(*columns))
         store.save("state", batch_id, new_state)
         store.save("marks", batch_id, spark.createDataFrame([(top,)], SEQ_MARK))
+        records.unpersist()
 
     run_available(stream.writeStream.foreachBatch(batch_fn), os.path.join(folder, "checkpoint"))
     try:

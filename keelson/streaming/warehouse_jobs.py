@@ -35,6 +35,7 @@ def _new_records(store: BatchState, batch: DataFrame, batch_id: int):
     records = batch.dropDuplicates(["seq"])
     if max_seq is not None:
         records = records.where(F.col("seq") > F.lit(max_seq))
+    records = records.persist()
     top = records.agg(F.max("seq")).first()[0]
     return records, (max_seq if top is None else top)
 
@@ -57,6 +58,7 @@ def app_log_batch(store: BatchState, batch: DataFrame, batch_id: int) -> None:
     _save_mark(store, batch_id, top)
     details.unpersist()
     parsed.unpersist()
+    records.unpersist()
 
 
 def run_app_log_split(stream: DataFrame, folder: str) -> DataFrame:
@@ -102,6 +104,7 @@ def change_batch(store: BatchState, batch: DataFrame, batch_id: int, rules: Data
     _save_mark(store, batch_id, top)
     routed.unpersist()
     parsed.unpersist()
+    records.unpersist()
 
 
 def run_change_pipeline(stream: DataFrame, rules: DataFrame, folder: str) -> BatchState:
@@ -170,6 +173,7 @@ def archive_batch(store: BatchState, batch: DataFrame, batch_id: int, path: str)
     (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", records_per_file(rows)).partitionBy("day", "batch_id").parquet(path))
     _save_mark(store, batch_id, top)
+    records.unpersist()
 
 
 def run_raw_log_archive(stream: DataFrame, folder: str) -> DataFrame:
