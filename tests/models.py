@@ -1,4 +1,4 @@
-"""Plain-Python row-by-row models of the warehouse and ingest jobs, used as test references."""
+"""Plain-Python row-by-row models of the warehouse and ingest jobs, giving the expected rows in tests."""
 
 from __future__ import annotations
 

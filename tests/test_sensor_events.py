@@ -77,7 +77,7 @@ def test_rising_alert_examples(spark, first_arms, expected, slots_per_bucket):
 
 
 def rising_model(rows, first_arms: bool, hold: int = 10):
-    """Row-by-row reference: rows are (seq, id, ts, vc) records, one per seq."""
+    """Row-by-row model: rows are (seq, id, ts, vc) records, one per seq."""
     per_id = defaultdict(list)
     for seq, key, ts, vc in rows:
         if vc is not None:
