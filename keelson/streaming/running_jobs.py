@@ -82,11 +82,6 @@ stream_top_levels_running = RunningJob(
     lambda: rs.running_top_step(["id"], "vc", "top"),
     lambda r: rs.top_state(_key_type(r, ["id"]), T.IntegerType()), ["seq", "id", "vc", "top"])
 
-stream_first_level_occurrences = RunningJob(
-    "stream_first_level_occurrences", "sensor_readings", _leveled(["seq", "id", "ts", "vc"]),
-    lambda: rs.first_occurrence_step(["id", "vc"], ["id", "vc", "seq", "ts"]),
-    lambda r: rs.seen_state(_key_type(r, ["id", "vc"])), ["id", "vc", "seq", "ts"], append_only=True)
-
 stream_word_count_running = RunningJob(
     "stream_word_count_running", "text_lines", _tokens,
     lambda: rs.running_count_step(["word"], "n", order=["seq", "pos"], unique=["seq", "pos"]),
@@ -102,5 +97,12 @@ stream_unique_visitor_running = RunningJob(
     append_only=True)
 
 ALL = [stream_ad_click_running, stream_channel_behavior_running, stream_running_level_sum,
-       stream_top_levels_running, stream_first_level_occurrences, stream_word_count_running,
-       stream_page_view_running, stream_unique_visitor_running]
+       stream_top_levels_running, stream_word_count_running, stream_page_view_running,
+       stream_unique_visitor_running]
+
+
+def stream_first_level_occurrences(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """first_level_occurrences on the sensor feed read as a stream, with Spark's keyed state store."""
+    from keelson.streaming.first_seen import run_first_level_occurrences
+    folder = folder or job_folder(spark, "stream_first_level_occurrences", base)
+    return run_first_level_occurrences(table_stream(spark, base, "sensor_readings"), folder)

@@ -19,7 +19,6 @@ SQL = {
     "stream_channel_behavior_running": marketing.CHANNEL_BEHAVIOR_RUNNING_SQL,
     "stream_running_level_sum": sensors.RUNNING_LEVEL_SUM_SQL,
     "stream_top_levels_running": sensors.TOP_LEVELS_RUNNING_SQL,
-    "stream_first_level_occurrences": sensors.FIRST_LEVEL_OCCURRENCES_SQL,
     "stream_word_count_running": text.WORD_COUNT_RUNNING_SQL,
     "stream_page_view_running": clickstream.PAGE_VIEW_RUNNING_SQL,
     "stream_unique_visitor_running": clickstream.UNIQUE_VISITOR_RUNNING_SQL,
@@ -45,3 +44,23 @@ def test_over_batches_and_restart(spark, odd, job):
 @pytest.mark.parametrize("job", rj.ALL[:2], ids=[j.name for j in rj.ALL[:2]])
 def test_registered_form(spark, sf001, job):
     assert_matches_sql(job(spark, sf001), sf001, SQL[job.name])
+
+
+def test_first_levels_with_keyed_state_across_restart(spark, odd):
+    from keelson.streaming.first_seen import run_first_level_occurrences
+    work = tempfile.mkdtemp(prefix="keelson-first-")
+    parts, feed = os.path.join(work, "parts"), os.path.join(work, "feed")
+    split_by_seq(odd, "sensor_readings", 6, parts)
+    os.makedirs(feed)
+    schema = spark.read.parquet(os.path.join(odd, "sensor_readings.parquet")).schema
+    names = sorted(os.listdir(parts))
+    for chunk in (names[:3], names[3:]):
+        for name in chunk:
+            shutil.copy2(os.path.join(parts, name), os.path.join(feed, name))
+        out = run_first_level_occurrences(folder_stream(spark, feed, schema, max_files_per_trigger=1),
+                                          os.path.join(work, "job"))
+    assert_matches_sql(out, odd, sensors.FIRST_LEVEL_OCCURRENCES_SQL)
+
+
+def test_first_levels_registered_form(spark, sf001):
+    assert_matches_sql(rj.stream_first_level_occurrences(spark, sf001), sf001, sensors.FIRST_LEVEL_OCCURRENCES_SQL)
