@@ -10,9 +10,11 @@ repeats nor forgets a key.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -22,6 +24,10 @@ from keelson.streaming.state import BatchState
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Code from this module runs inside Python workers; ship it by value so the workers
+# do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class FirstSeen(StatefulProcessor):
     """Emit a key's first record (smallest ``seq``) the first time the key appears."""
