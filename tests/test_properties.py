@@ -135,3 +135,20 @@ def test_new_flag_repair_matches_model(spark, flags):
         else:
             want[seq] = flag
     assert got == want
+
+
+field = st.one_of(st.integers(-2**64, 2**64).map(str), st.sampled_from(["", " 1", "+7", "-0", "n/a", "pv", "1.5", "x y"]))
+feed_line = st.tuples(st.sampled_from(["behavior", "ad_click", "sensor", "other"]),
+                      st.lists(field, max_size=7), st.sampled_from([",", " "]), st.sampled_from(["", ",", ",,", " "]))
+
+
+@SETTINGS
+@given(lines=st.lists(feed_line, min_size=1, max_size=30))
+def test_feed_lines_match_model(spark, lines):
+    from keelson.plans import ingest
+    from tests import models
+    # Made-up delimited lines mixing valid, padded, signed, oversized and junk fields.
+    rows = [(i, source, sep.join(fields) + tail) for i, (source, fields, sep, tail) in enumerate(lines)]
+    df = spark.createDataFrame(rows, "seq long, source string, line string")
+    got = sorted(tuple(r) for r in ingest.parse_lines(df).collect())
+    assert got == sorted(models.feed_rows(rows))
