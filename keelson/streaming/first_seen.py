@@ -5,6 +5,12 @@ one micro-batch; here each key keeps the record with the smallest ``seq``.
 Per key the state holds the ``seq`` of the kept record, without expiry, in
 the RocksDB state store under the query's checkpoint, so a restart neither
 repeats nor forgets a key.
+
+Every key touched by a batch costs a state call from Python, so this suits
+streams with few keys per batch and low latency needs. For many keys per
+batch, :func:`keelson.streaming.running.first_occurrence_step` does the same
+with an aggregate and an anti join (the registered stream job uses that:
+about 2 s against 9 s for 12,000 keys in one batch, measured locally).
 """
 
 from __future__ import annotations

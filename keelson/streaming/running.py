@@ -133,6 +133,28 @@ def running_top_step(keys: list[str], value: str, out: str, k: int = 3) -> Step:
     return step
 
 
+def seen_state(key_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("_k", key_type)])
+
+
+def first_occurrence_step(keys: list[str], columns: list[str]) -> Step:
+    """Keep the first record (smallest ``seq``) per key; keys seen in earlier batches give no row.
+
+    Append-only state: returns the keys first seen in this batch. The batch's
+    first record per key comes from a partial aggregate, and earlier keys are
+    removed with an anti join against the state.
+    """
+
+    def step(records: DataFrame, state: DataFrame):
+        rest = [c for c in columns if c not in keys and c != "seq"]
+        firsts = records.groupBy(_key(keys)).agg(F.min(F.struct("seq", *rest)).alias("_f"))
+        fresh = firsts.join(state, ["_k"], "left_anti")
+        output = fresh.select(*[F.col("_k")[c].alias(c) for c in keys], "_f.*")
+        return output, fresh.select("_k")
+
+    return step
+
+
 def visitor_state() -> T.StructType:
     return T.StructType([T.StructField("user_id", T.LongType())])
 
