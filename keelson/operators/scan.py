@@ -59,7 +59,8 @@ def key_column(keys: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-def bucket_column(df: DataFrame, column: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
+def bucket_column(df: DataFrame, column: str, rows_per_bucket: int,
+                  rows: int | None = None) -> tuple[DataFrame, int]:
     """Add ``BUCKET``: equal-count ranges of ``column`` holding about ``rows_per_bucket`` rows each.
 
     Bucket edges are approximate quantiles of the column (one pass with
@@ -67,8 +68,9 @@ def bucket_column(df: DataFrame, column: str, rows_per_bucket: int) -> tuple[Dat
     rows are assigned by binary search over the edges on the executors. A
     burst of arrivals in a narrow range of the column is therefore split
     like any other stretch of rows. Buckets are monotone in the column.
+    ``rows`` is the row count when the caller already knows it.
     """
-    n = df.agg(F.count(F.lit(1))).first()[0]
+    n = rows if rows is not None else df.agg(F.count(F.lit(1))).first()[0]
     buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
@@ -82,7 +84,7 @@ def bucket_column(df: DataFrame, column: str, rows_per_bucket: int) -> tuple[Dat
 
 
 def layout(df: DataFrame, keys: list[str], order: list[str], unique: list[str] | None = None,
-           rows_per_bucket: int | None = None) -> ScanLayout:
+           rows_per_bucket: int | None = None, rows: int | None = None) -> ScanLayout:
     """Assign buckets by ranges of ``order[0]`` and co-locate each (key, bucket).
 
     ``unique`` names the columns that identify a record (``["seq"]`` by
@@ -92,7 +94,7 @@ def layout(df: DataFrame, keys: list[str], order: list[str], unique: list[str] |
     """
     rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     unique = unique or ["seq"]
-    bucketed, buckets = bucket_column(df.withColumn(KEY, key_column(keys)), order[0], rows_per_bucket)
+    bucketed, buckets = bucket_column(df.withColumn(KEY, key_column(keys)), order[0], rows_per_bucket, rows)
     rows = bucketed.repartition(KEY, BUCKET).dropDuplicates([KEY, BUCKET] + unique)
     return ScanLayout(rows, list(keys), list(order), buckets)
 
@@ -176,9 +178,10 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, ou
 
 
 def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-               unique: list[str] | None = None, rows_per_bucket: int | None = None) -> DataFrame:
+               unique: list[str] | None = None, rows_per_bucket: int | None = None,
+               rows: int | None = None) -> DataFrame:
     """Largest ``value`` among records of the same key strictly before each record."""
-    scan = layout(df, keys, order, unique, rows_per_bucket)
+    scan = layout(df, keys, order, unique, rows_per_bucket, rows)
     summary = scan.rows.groupBy(KEY, BUCKET).agg(F.max(value).alias("_pmax"))
     carried = carry_in(summary, {"_cmax": ("max", "_pmax")}, bool(keys)).drop("_pmax")
     rows = attach(scan, carried)
