@@ -110,7 +110,7 @@ def feed_line_ingest(spark: SparkSession, base: str) -> DataFrame:
     return parse_lines(one_per_seq(read_table(spark, base, "feed_lines")))
 
 
-def write_ingested(lines: DataFrame, target: str, mode: str = "overwrite") -> dict[str, str]:
+def write_ingested(lines: DataFrame, target: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write accepted rows to one typed table per layout and rejected lines, unchanged, to a quarantine.
 
     Lines are parsed once and persisted, then filtered per output.

@@ -59,15 +59,17 @@ def records_per_file(df: DataFrame, column: str = "value", file_bytes: int = ARC
     return max(1, file_bytes // (longest + 64))
 
 
-def archive_logs(archive: DataFrame, path: str, file_bytes: int = ARCHIVE_FILE_BYTES) -> None:
+def archive_logs(archive: DataFrame, path: str, file_bytes: int = ARCHIVE_FILE_BYTES,
+                 mode: str = "errorifexists") -> None:
     """Write the archive partitioned by arrival day, each file below ``file_bytes``.
 
-    Rows are clustered by day first so each task writes few files. Rewriting
-    the same input replaces the same day folders (dynamic partition
-    overwrite), so a retried run neither loses nor duplicates records.
+    Rows are clustered by day first so each task writes few files. With
+    ``mode="overwrite"`` rewriting the same input replaces only its day folders
+    (dynamic partition overwrite), so a retried run neither loses nor
+    duplicates records.
     """
     limit = records_per_file(archive, file_bytes=file_bytes)
-    (archive.repartition("day").write.mode("overwrite")
+    (archive.repartition("day").write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", limit)
             .partitionBy("day").parquet(path))

@@ -81,7 +81,7 @@ LATE_WINDOW_SUMMARIES_SQL = _CLASSES_CTE.format(delay=2) + _FIRINGS_SQL.format(c
 
 
 def write_window_outputs(spark: SparkSession, base: str, firings_path: str, late_path: str, delay: int = DELAY,
-                         mode: str = "overwrite") -> None:
+                         mode: str = "errorifexists") -> None:
     """Write window firings (with revisions) to one output and too-late readings to a separate late output.
 
     Readings are classified once and kept while both outputs are written.

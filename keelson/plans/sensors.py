@@ -149,7 +149,7 @@ def level_threshold_split(spark: SparkSession, base: str, limit: int = 30) -> Da
                        F.when(high, F.col("ts")).alias("ts"), "vc")
 
 
-def write_level_split(split: DataFrame, high_path: str, low_path: str, mode: str = "overwrite") -> None:
+def write_level_split(split: DataFrame, high_path: str, low_path: str, mode: str = "errorifexists") -> None:
     """Write high rows (whole) and low rows (sensor and level) to two outputs."""
     from keelson.sources.files import write_routes
     write_routes(split.withColumn("ts", F.when(F.col("route") == "high", F.col("ts"))),

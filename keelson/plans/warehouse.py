@@ -135,7 +135,7 @@ def rejected_app_logs(spark: SparkSession, base: str) -> DataFrame:
     return parsed_app_logs(spark, base).where(~F.col("is_object")).select("seq", "value")
 
 
-def write_app_log_routes(details: DataFrame, rejected: DataFrame, target: str, mode: str = "overwrite") -> dict:
+def write_app_log_routes(details: DataFrame, rejected: DataFrame, target: str, mode: str = "errorifexists") -> dict:
     """Write start, display and page records to three outputs and rejects to a quarantine."""
     details = details.persist()
     paths = {}
@@ -247,11 +247,11 @@ def change_routing(spark: SparkSession, base: str) -> DataFrame:
     return routed.drop("op_type")
 
 
-def write_routed(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_routed(routed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write each routed record to the sink its rule names: one folder per (sink_type, sink_table).
 
-    Overwriting replaces only the sinks present in ``routed`` (dynamic
-    partition overwrite), so rewriting a batch does not duplicate records.
+    With ``mode="overwrite"`` only the sinks present in ``routed`` are replaced
+    (dynamic partition overwrite), so rewriting a batch does not duplicate records.
     """
     (routed.repartition("sink_type", "sink_table").write.mode(mode)
            .option("partitionOverwriteMode", "dynamic").partitionBy("sink_type", "sink_table").parquet(path))
@@ -288,9 +288,9 @@ def merge_dimension_state(state: DataFrame | None, changes: DataFrame) -> DataFr
     return last.select("sink_table", "pk", "_l.data", "_l.last_seq", "_l.deleted")
 
 
-def write_dimension_tables(state: DataFrame, path: str) -> None:
+def write_dimension_tables(state: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one keyed table per sink table (a folder per ``sink_table``), tombstones included."""
-    state.repartition("sink_table").write.mode("overwrite").partitionBy("sink_table").parquet(path)
+    state.repartition("sink_table").write.mode(mode).partitionBy("sink_table").parquet(path)
 
 
 CHANGE_LOG_FILTER_SQL = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_routes(df: DataFrame, route: str, targets: dict[str, str], mode: str = "overwrite",
+def write_routes(df: DataFrame, route: str, targets: dict[str, str], mode: str = "errorifexists",
                  file_format: str = "parquet", drop_route: bool = True) -> None:
     """Write the rows of each route value to its own target.
 

@@ -95,7 +95,7 @@ def change_batch(store: BatchState, batch: DataFrame, batch_id: int, rules: Data
                      .withColumn("data", wh.js.field_json(v, "$.data")))
     store.save("kept", batch_id, changes.where("kept").select("seq", "table_name", "op_type", "data", "value"))
     routed = wh.route_changes(changes, rules).persist()
-    wh.write_routed(routed, store.path("routed", batch_id))
+    wh.write_routed(routed, store.path("routed", batch_id), mode="overwrite")
     dims_schema = T.StructType([T.StructField("sink_table", T.StringType()), T.StructField("pk", T.StringType()),
                                 T.StructField("data", T.StringType()), T.StructField("last_seq", T.LongType()),
                                 T.StructField("deleted", T.BooleanType())])

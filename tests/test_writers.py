@@ -36,7 +36,7 @@ def test_write_app_log_routes(spark, odd, scratch):
 def test_archive_by_day(spark, odd, scratch):
     archive = messaging.raw_log_archive(spark, odd)
     path = os.path.join(scratch, "archive")
-    messaging.archive_logs(archive, path, file_bytes=64 * 1024)
+    messaging.archive_logs(archive, path, file_bytes=64 * 1024, mode="overwrite")
     back = spark.read.parquet(path).select("day", "seq", "received_at", "value")
     assert_matches_sql(back, odd, messaging.RAW_LOG_ARCHIVE_SQL)
     days = [d for d in os.listdir(path) if d.startswith("day=")]
@@ -46,7 +46,7 @@ def test_archive_by_day(spark, odd, scratch):
             if name.endswith(".parquet"):
                 assert os.path.getsize(os.path.join(path, day, name)) <= 64 * 1024 * 2
     # Writing the same input again replaces the day folders instead of adding copies.
-    messaging.archive_logs(archive, path, file_bytes=64 * 1024)
+    messaging.archive_logs(archive, path, file_bytes=64 * 1024, mode="overwrite")
     assert spark.read.parquet(path).count() == archive.count()
 
 
