@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.batches import record_batch, slices
+from keelson.llm.batches import slices
 
 # Kinds whose spans are fixed by a pattern and a check; the others are added by cues.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -126,30 +126,32 @@ def mask(text: str, spans: list[tuple[int, int, str]]) -> str:
     return "".join(parts) + text[past:]
 
 
-SPANS = "array<struct<start:int,end:int,kind:string>>"
-
-
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       carry: str | None = None) -> DataFrame:
     """Spans and masked text of every whole text: the id, ``spans`` (array of start, end, kind) and ``masked``.
 
     A null text counts as empty and has no spans. One row comes back per input row,
-    repeated rows included; other columns are not carried. Rows are independent, so
-    hot sources and copies don't matter.
+    repeated rows included. Other columns are not carried, but for the one named
+    ``carry``, which comes back as ``row``. Rows are independent, so hot sources and
+    copies don't matter.
     """
-    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
-    out = pa.schema([("id", pa.int64()), ("spans", pa.list_(span)), ("masked", pa.string())])
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       (F.col(carry) if carry else F.lit(None).cast("int")).alias("row"))
+    span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def run(batches):
         finder = SpanFinder()
         for part in slices(batches, "text"):
             texts = part.column("text").to_pylist()
             found = [finder.find(text) for text in texts]
-            yield record_batch(out, (part.column("id"),
-                                     [[dict(zip(("start", "end", "kind"), s)) for s in spans] for spans in found],
-                                     list(map(mask, texts, found))))
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(run, f"id long, spans {SPANS}, masked string").withColumnRenamed("id", id_col)
+            spans = pa.array([[dict(zip(("start", "end", "kind"), s)) for s in row] for row in found], span_type)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), part.column("row"), spans, pa.array(map(mask, texts, found), pa.string())],
+                names=["id", "row", "spans", "masked"])
+
+    schema = rows.select("id", "row").schema.add("spans", "array<struct<start:int,end:int,kind:string>>").add("masked", "string")
+    found = rows.mapInArrow(run, schema)
+    return (found if carry else found.drop("row")).withColumnRenamed("id", id_col)
 
 
 def document_personal_data(spark: SparkSession, base: str) -> DataFrame:

@@ -116,22 +116,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", labe
     return PositiveUnlabelledModel(min(prior, 0.99)).fit(np.array(trusted), np.array(mixed))
 
 
-def score_quality(docs: DataFrame, model: PositiveUnlabelledModel, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, model: PositiveUnlabelledModel, id_col: str = "doc_id", text_col: str = "text",
+                  carry: str | None = None) -> DataFrame:
     """``id_col`` and ``score`` (0 to 1, higher is better) of every whole text.
 
     A null text counts as empty and gets the score of one. One row comes back per input
-    row, repeated rows included; other columns are not carried.
+    row, repeated rows included. Other columns are not carried, but for the one named
+    ``carry``, which comes back as ``row``.
     """
-    out = pa.schema([("id", pa.int64()), ("score", pa.float64())])
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       (F.col(carry) if carry else F.lit(None).cast("int")).alias("row"))
 
     def run(batches):
         for part in slices(batches, "text"):
-            rows = np.array(list(map(features, part.column("text").to_pylist())))
-            yield record_batch(out, (part.column("id"), model.score(rows)))
+            scores = model.score(np.array(list(map(features, part.column("text").to_pylist()))))
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("row"), pa.array(scores, pa.float64())],
+                                             names=["id", "row", "score"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "id long, score double").withColumnRenamed("id", id_col)
+    scored = rows.mapInArrow(run, rows.select("id", "row", F.lit(0.0).alias("score")).schema)
+    return (scored if carry else scored.drop("row")).withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
