@@ -149,8 +149,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 [part.column("id"), part.column("row"), spans, pa.array(map(mask, texts, found), pa.string())],
                 names=["id", "row", "spans", "masked"])
 
-    schema = rows.select("id", "row").schema.add("spans", "array<struct<start:int,end:int,kind:string>>").add("masked", "string")
-    found = rows.mapInArrow(run, schema)
+    found = rows.mapInArrow(run, rows.select(
+        "id", "row", F.lit(None).cast("array<struct<start:int,end:int,kind:string>>").alias("spans"),
+        F.col("text").alias("masked")).schema)
     return (found if carry else found.drop("row")).withColumnRenamed("id", id_col)
 
 
