@@ -27,7 +27,7 @@ from keelson.llm.batches import record_batch, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded words kept per worker process; a bound on memory, not on what is encoded.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 450_000
 
 NEVER = float("inf")
 
