@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.batches import record_batch, slices
-from keelson.llm.components import Forest, components
+from keelson.llm.components import components
 from keelson.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -149,39 +149,35 @@ def _buckets(batches, names: tuple[str, ...], key: str) -> Iterator[list[np.ndar
         yield rest
 
 
-def _open_pairs(rows: DataFrame, forest_only: bool) -> DataFrame:
+def _open_pairs(rows: DataFrame) -> DataFrame:
     """Pairs (``a`` < ``b``) of one bucket whose signatures leave a similarity of 0.8 open.
 
     ``rows`` has ``bucket``, ``side`` (0, 1, or 2 for both), ``id``, ``group`` and ``marks``.
-    Pairs of one group are left out. With ``forest_only`` a pair is also left out if more
-    similar pairs connect its texts already, so a bucket of n texts gives n - 1 pairs at most.
+    Each text is paired with the most similar text of another group in its bucket, so the
+    pairs grow with the texts and not with the square of a bucket.
     """
     out = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(batches):
         for _, side, ids, groups, marks in _buckets(batches, ("bucket", "side", "id", "group", "marks"), "bucket"):
-            if len(ids) < 2:
+            if (groups == groups[0]).all():
                 continue
             values = np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1)
-            found = []
+            best, partner = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
             for i in range(len(ids) - 1):
                 shares = (values[i + 1:] == values[i]).mean(1)
-                near = (shares >= OPEN_FROM) & (groups[i + 1:] != groups[i])
+                shares[groups[i + 1:] == groups[i]] = 0
                 if side[i] < 2:
-                    near &= side[i + 1:] != side[i]
-                at = np.flatnonzero(near)
-                if len(at):
-                    found.append((shares[at], np.full(len(at), i), at + i + 1))
-            if not found:
-                continue
-            shares, left, right = map(np.concatenate, zip(*found))
-            if forest_only:
-                forest, kept = Forest(len(ids)), []
-                for at in np.lexsort((ids[right], ids[left], -shares)):
-                    if forest.join(int(left[at]), int(right[at])):
-                        kept.append(at)
-                left, right = left[kept], right[kept]
-            yield record_batch(out, (np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])))
+                    shares[side[i + 1:] == side[i]] = 0
+                better = np.flatnonzero(shares > best[i + 1:]) + i + 1
+                best[better], partner[better] = shares[better - i - 1], i
+                at = int(shares.argmax())
+                if shares[at] > best[i]:
+                    best[i], partner[i] = shares[at], at + i + 1
+            left = np.flatnonzero(best >= OPEN_FROM)
+            if len(left):
+                left, right = ids[left], ids[partner[left]]
+                yield record_batch(out, (np.minimum(left, right), np.maximum(left, right)))
 
     return rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(run, "a long, b long").distinct()
 
@@ -194,10 +190,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty, and texts without words are near only to equal ones. Ids must not be null; other
     columns are not carried.
 
-    Equal texts are merged first. Then the best pairs of every bucket are verified, and
-    after that all pairs that are still open between different classes, so no link is lost
-    to a chain of near misses. A bucket of more than ``BLOCK`` different texts is compared
-    block by block, each pair of blocks in a task of its own.
+    Equal texts are merged first. Then each text is verified against the most similar text
+    of another class in each of its buckets, round after round until a round links nothing
+    new. Two classes stay apart only if all those pairs prove to be less similar than 0.8.
+    A bucket of more than ``BLOCK`` different texts is compared block by block, each pair of
+    blocks in a task of its own.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2(F.col("text").cast("binary"), 256)))
@@ -227,13 +224,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pairs.join(a, "a").join(b, "b").where(
             shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
-    tried = cut_lineage(_open_pairs(marked.withColumn("group", F.col("id")), forest_only=True))
-    links = cut_lineage(verified(tried))
-    first = components(links)
-    grouped = marked.join(first, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    rest = _open_pairs(grouped, forest_only=False).join(tried, ["a", "b"], "left_anti")
-    joined = first.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    classes = components(joined.unionByName(verified(rest)))
+    classes = tried = None
+    while True:
+        grouped = (marked.withColumn("group", F.col("id")) if classes is None else
+                   marked.join(classes, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
+        pairs = _open_pairs(grouped)
+        pairs = cut_lineage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        links = cut_lineage(verified(pairs))
+        if classes is not None:
+            if links.isEmpty():
+                break
+            links = links.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))
+        classes = cut_lineage(components(links))
+        tried = pairs if tried is None else tried.unionByName(pairs)
     by_text = signed.select("digest", "id").join(classes, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("class_id"))
     return texts.select("id", "digest").join(by_text, "digest").select(
