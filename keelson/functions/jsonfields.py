@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 
 def parse(text) -> Column:
-    """Parse JSON text into a variant; null for anything that is not JSON."""
+    """Parse JSON text into a variant; null for anything but exactly one JSON value.
+
+    The parser itself stops after the first value and ignores what follows. Inside an
+    array with one more element, anything that follows is an error or a further element.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(text)
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 2, F.get(values, F.lit(0)))
 
 
 def as_object(variant) -> Column:

@@ -42,7 +42,7 @@ def _fields(line: Column, sep: str) -> Column:
     Removing them first makes trailing empty fields vanish, as field
     counting expects.
     """
-    return F.split(F.regexp_replace(line, f"{sep}+$", ""), sep, -1)
+    return F.split(F.regexp_replace(line, rf"{sep}+\z", ""), sep, -1)
 
 
 def load_records(lines: DataFrame, layout: list[tuple[str, str | None]], sep: str = ",",
