@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.batches import record_batch, slices
 
-KEPT_WORDS = 600_000  # encoded words kept per worker process; a bound on memory only
+KEPT_WORDS = 1_200_000  # encoded words kept per worker process; a bound on memory only
 
 # Unicode white space; str.split() would also split at some control characters.
 GAPS = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -38,16 +38,16 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         words = GAPS.split(text) if PLAIN_GAPS.search(text) else text.split()
-        known = self.words
-        new = [word for word in dict.fromkeys(words) if word not in known]
-        if new:
-            if len(known) > KEPT_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-        packed = b"".join([known[word] for word in words])
-        return packed
+        packed = list(map(self.words.get, words))
+        if None in packed:
+            new = list({word for word, ids in zip(words, packed) if ids is None})
+            found = {word: array("I", encoding.ids).tobytes()
+                     for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+            packed = [found[word] if ids is None else ids for word, ids in zip(words, packed)]
+            if len(self.words) > KEPT_WORDS:
+                self.words.clear()
+            self.words.update(found)
+        return b"".join(packed)
 
 
 def fill(counts: dict[int, int], room: int) -> dict[int, int]:
