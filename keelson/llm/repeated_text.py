@@ -2,14 +2,18 @@
 
 A byte goes if some string of ``length`` bytes that covers it also starts elsewhere,
 in the same document or another. Every start of such a string has a fingerprint, and
-Spark counts fingerprints over the whole corpus. Two steps keep that small:
+Spark counts fingerprints over the whole corpus. Three steps keep that small:
 
 1. Each string is represented by its minimum shorter string, which equal strings share.
    Where that one is unique in the corpus, the longer string is too.
-2. Only the starts left over are fingerprinted in full length.
-
-Both counts report what is unique, since a unique fingerprint belongs to one document
-and so needs no join to find its way back; partial sums absorb passages that fill the corpus.
+2. Neighbouring strings with one representative form a stretch. Where all stretches of a
+   representative are equal, as inside a copied passage, all their strings are repeated.
+3. Only strings of the other stretches, those at the ends of copied passages, are
+   fingerprinted one by one.
+
+The counts of steps 1 and 3 report what is unique, since a unique fingerprint belongs to one
+document and so needs no join to find its way back; partial sums absorb passages that fill
+the corpus.
 """
 
 from __future__ import annotations
@@ -80,9 +84,15 @@ class Fingerprints:
         reach[self.choices - 1:self.choices - 1 + len(self.chosen)] = self.chosen
         return self.short[sliding(reach, self.choices, np.maximum, np.uint64(0)) == self.short]
 
-    def open_starts(self, unique: np.ndarray) -> np.ndarray:
-        """Starts whose representative occurs more than once in the corpus."""
-        return np.flatnonzero(~np.isin(self.chosen, unique))
+    def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of starts with one representative: the first start, how many there are, the representative."""
+        first = np.append(0, np.flatnonzero(self.chosen[1:] != self.chosen[:-1]) + 1)
+        return first, np.diff(first, append=len(self.chosen)), self.chosen[first]
+
+    def contents(self, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Fingerprints of all bytes under each stretch."""
+        end = first + count + self.length - 1
+        return mix(mix((self.sums[end] - self.sums[first]) * self.down[first]) + count.astype(np.uint64))
 
 
 def covered(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -105,18 +115,18 @@ def _counted(texts: DataFrame, find, held: int = 2_000_000) -> DataFrame:
         waiting, size = [], 0
 
         def summed():
-            prints, first, counts = np.unique(np.concatenate([p for p, _ in waiting]), return_index=True, return_counts=True)
+            values, first, counts = np.unique(np.concatenate([p for p, _ in waiting]), return_index=True, return_counts=True)
             ids = np.repeat([i for _, i in waiting], [len(p) for p, _ in waiting])
-            for at in range(0, len(prints), 100_000):
+            for at in range(0, len(values), 100_000):
                 part = slice(at, at + 100_000)
-                yield record_batch(out, (prints[part].view(np.int64), ids[first[part]], counts[part]))
+                yield record_batch(out, (values[part].view(np.int64), ids[first[part]], counts[part]))
 
         for part in slices(batches, "text"):
             for row in zip(*(part.column(name).to_pylist() for name in part.schema.names)):
-                prints = find(marks, *row[1:])
-                if prints is not None and len(prints):
-                    waiting.append((prints, row[0]))
-                    size += len(prints)
+                found = find(marks, *row[1:])
+                if found is not None and len(found):
+                    waiting.append((found, row[0]))
+                    size += len(found)
                 if size > held:
                     yield from summed()
                     waiting, size = [], 0
@@ -136,14 +146,45 @@ class _Representatives:
         return marks.representatives() if marks.load(text) else None
 
 
-class _OpenStarts:
+class _MixedStarts:
     def __init__(self, *sizes: int):
         self.sizes = sizes
 
-    def __call__(self, marks: Fingerprints, packed: bytes, unique: list[int] | None):
-        if not marks.load(zstandard.decompress(packed)):
+    def __call__(self, marks: Fingerprints, packed: bytes, mixed: list[int] | None):
+        if not mixed or not marks.load(zstandard.decompress(packed)):
             return None
-        return marks.of(marks.length)[marks.open_starts(np.array(unique or [], np.int64).view(np.uint64))]
+        _, count, chosen = marks.stretches()
+        return marks.of(marks.length)[np.repeat(np.isin(chosen, prints(mixed)), count)]
+
+
+def prints(values: list[int] | None) -> np.ndarray:
+    return np.array(values or [], np.int64).view(np.uint64)
+
+
+def _mixed(texts: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+    """``id`` and ``mixed``: per text, the repeated representatives whose stretches differ or stand alone.
+
+    ``texts`` has ``id``, ``text`` (compressed) and ``unique``, the representatives that occur once.
+    """
+    out = pa.schema([("print", pa.int64()), ("id", pa.int64()), ("content", pa.int64())])
+
+    def run(batches):
+        marks = Fingerprints(*sizes)
+        for part in slices(batches, "text"):
+            for doc, packed, unique in zip(*(part.column(name).to_pylist() for name in ("id", "text", "unique"))):
+                if marks.load(zstandard.decompress(packed)):
+                    first, count, chosen = marks.stretches()
+                    known = ~np.isin(chosen, prints(unique))
+                    for at in range(0, int(known.sum()), 100_000):
+                        some = np.flatnonzero(known)[at:at + 100_000]
+                        yield record_batch(out, (chosen[some].view(np.int64), np.full(len(some), doc),
+                                                 marks.contents(first[some], count[some]).view(np.int64)))
+
+    stretches = cut_lineage(texts.mapInArrow(run, "print long, id long, content long"))
+    mixed = cut_lineage(stretches.groupBy("print").agg(
+        F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
+        .where("n = 1 or low <> high").select("print"))
+    return stretches.select("print", "id").join(mixed, "print").groupBy("id").agg(F.collect_set("print").alias("mixed"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -171,7 +212,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     packed = texts.mapInArrow(compress, "id long, text binary")
     short = cut_lineage(_counted(texts, _Representatives(*sizes)))
     with_short = packed.join(short, "id", "left")
-    long = _counted(with_short.select("id", "text", "unique"), _OpenStarts(*sizes))
+    with_mixed = with_short.join(cut_lineage(_mixed(with_short.select("id", "text", "unique"), sizes)), "id", "left")
+    long = _counted(with_mixed.select("id", "text", "mixed"), _MixedStarts(*sizes))
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     out = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("spans", span_type), ("kept", pa.binary())])
 
@@ -179,18 +221,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         marks = Fingerprints(*sizes)
         for part in slices(batches, "text", 4 << 20):
             rows = []
-            for doc, text, unique, alone in zip(*(part.column(name).to_pylist() for name in ("id", "text", "unique", "alone"))):
+            columns = (part.column(name).to_pylist() for name in ("id", "text", "unique", "mixed", "alone"))
+            for doc, text, unique, mixed, alone in zip(*columns):
                 text, spans = zstandard.decompress(text), []
                 if marks.load(text):
-                    starts = marks.open_starts(np.array(unique or [], np.int64).view(np.uint64))
-                    prints = marks.of(length)[starts]
-                    spans = covered(starts[~np.isin(prints, np.array(alone or [], np.int64).view(np.uint64))], length)
+                    _, count, chosen = marks.stretches()
+                    repeated = np.repeat(~np.isin(chosen, prints(unique)), count)
+                    if mixed:
+                        unsure = np.flatnonzero(np.repeat(np.isin(chosen, prints(mixed)), count))
+                        repeated[unsure] = ~np.isin(marks.of(length)[unsure], prints(alone))
+                    spans = covered(np.flatnonzero(repeated), length)
                 ends = [0, *(at for span in spans for at in span), len(text)]
                 rows.append((doc, len(text), [{"start": a, "end": b} for a, b in spans],
                              b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2]))))
             yield record_batch(out, zip(*rows))
 
-    joined = with_short.join(long.withColumnRenamed("unique", "alone"), "id", "left")
+    joined = with_mixed.join(long.withColumnRenamed("unique", "alone"), "id", "left")
     return joined.mapInArrow(cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary") \
         .withColumnRenamed("id", id_col)
 
