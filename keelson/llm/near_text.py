@@ -149,12 +149,39 @@ def _buckets(batches, names: tuple[str, ...], key: str) -> Iterator[list[np.ndar
         yield rest
 
 
-def _open_pairs(rows: DataFrame) -> DataFrame:
+def likely_links(values: np.ndarray, side: np.ndarray, groups: np.ndarray, nearest: bool) -> np.ndarray:
+    """Rows of the pairs that best connect the texts of a bucket, as an array of shape (pairs, 2).
+
+    They are the edges of a maximum spanning forest (Prim's method) over the estimated
+    similarities between groups, so they grow with the texts and not with their square.
+    With ``nearest``, each text's most similar partner of another group comes too.
+    """
+    columns, n = np.ascontiguousarray(values.T), len(values)
+    least = OPEN_FROM * len(columns)
+    best, partner, left, found = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool), []
+    for _ in range(n):
+        i = int(np.where(left, best, -2).argmax())
+        if least <= best[i] <= len(columns):
+            found.append((i, partner[i]))
+        left[i] = False
+        agree = np.add.reduce(columns == columns[:, i:i + 1], 0, np.uint8).astype(np.int64)
+        if side[i] < 2:
+            agree[side == side[i]] = 0
+        same = groups == groups[i]
+        if nearest:
+            agree[same] = 0
+            if agree.max() >= least:
+                found.append((i, int(agree.argmax())))
+        agree[same] = len(columns) + 1  # connected already
+        better = left & (agree > best)
+        best[better], partner[better] = agree[better], i
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
+def _open_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
     """Pairs (``a`` < ``b``) of one bucket whose signatures leave a similarity of 0.8 open.
 
     ``rows`` has ``bucket``, ``side`` (0, 1, or 2 for both), ``id``, ``group`` and ``marks``.
-    Each text is paired with the most similar text of another group in its bucket, so the
-    pairs grow with the texts and not with the square of a bucket.
     """
     out = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -163,21 +190,9 @@ def _open_pairs(rows: DataFrame) -> DataFrame:
             if (groups == groups[0]).all():
                 continue
             values = np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1)
-            best, partner = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
-            for i in range(len(ids) - 1):
-                shares = (values[i + 1:] == values[i]).mean(1)
-                shares[groups[i + 1:] == groups[i]] = 0
-                if side[i] < 2:
-                    shares[side[i + 1:] == side[i]] = 0
-                better = np.flatnonzero(shares > best[i + 1:]) + i + 1
-                best[better], partner[better] = shares[better - i - 1], i
-                at = int(shares.argmax())
-                if shares[at] > best[i]:
-                    best[i], partner[i] = shares[at], at + i + 1
-            left = np.flatnonzero(best >= OPEN_FROM)
-            if len(left):
-                left, right = ids[left], ids[partner[left]]
-                yield record_batch(out, (np.minimum(left, right), np.maximum(left, right)))
+            pairs = ids[likely_links(values, side, groups, nearest)]
+            if len(pairs):
+                yield record_batch(out, (pairs.min(1), pairs.max(1)))
 
     return rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(run, "a long, b long").distinct()
 
@@ -190,9 +205,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty, and texts without words are near only to equal ones. Ids must not be null; other
     columns are not carried.
 
-    Equal texts are merged first. Then each text is verified against the most similar text
-    of another class in each of its buckets, round after round until a round links nothing
-    new. Two classes stay apart only if all those pairs prove to be less similar than 0.8.
+    Equal texts are merged first. Then the pairs that best connect each bucket are verified,
+    and in later rounds also each text with the most similar one of another class in each of
+    its buckets, until a round links nothing new. Two classes stay apart only if all those
+    pairs prove to be less similar than 0.8.
     A bucket of more than ``BLOCK`` different texts is compared block by block, each pair of
     blocks in a task of its own.
     """
@@ -228,8 +244,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     while True:
         grouped = (marked.withColumn("group", F.col("id")) if classes is None else
                    marked.join(classes, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
-        pairs = _open_pairs(grouped)
+        pairs = _open_pairs(grouped, nearest=classes is not None)
         pairs = cut_lineage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        if classes is not None and pairs.isEmpty():
+            break
         links = cut_lineage(verified(pairs))
         if classes is not None:
             if links.isEmpty():

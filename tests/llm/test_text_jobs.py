@@ -126,6 +126,38 @@ def test_near_duplicates(spark):
     assert found == expected
 
 
+def test_near_duplicates_of_one_template(spark):
+    """Copies of one text, each with its own changed words: links between copies are found as by comparing all pairs."""
+    r, template = random.Random(7), texts(8, 1, 200)[0].split()
+    rows = []
+    for i in range(120):
+        words = list(template)
+        for at in r.sample(range(200), r.choice([1, 2, 3, 12])):
+            words[at] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    bags = [collections.Counter(tuple(w[at:at + 5]) for at in range(len(w) - 4)) for w in (text.split() for _, text in rows)]
+    classes = list(range(120))
+    for a in range(120):
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    found = {x.doc_id: x.class_id for x in near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(classes))
+
+
+def test_likely_links_connect_a_bucket_with_few_pairs():
+    r = np.random.default_rng(1)
+    values = np.tile(r.integers(0, 256, 160, np.uint8), (50, 1))
+    for row in values:
+        row[r.choice(160, 20, False)] = r.integers(0, 256, 20)
+    alone, both = np.arange(50), np.full(50, 2)
+    assert len(near_text.likely_links(values, both, alone, False)) == 49
+    assert len(near_text.likely_links(values, both, alone // 25, False)) == 1
+    pairs = near_text.likely_links(values, alone % 2, alone, False)
+    assert len(pairs) == 49 and (pairs.sum(1) % 2 == 1).all()
+
+
 def test_signatures_estimate_weighted_similarity():
     elements = np.arange(300, dtype=np.uint64)
     a, b = np.ones(300, np.int64), np.ones(300, np.int64)
