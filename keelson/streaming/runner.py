@@ -36,16 +36,12 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 1800) -> StreamingQuery:
-    """Process everything available now, then stop; resume from ``checkpoint`` on the next call."""
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Process everything available now, however long it takes, then stop; resume from ``checkpoint`` on the next call."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if not finished:
-        raise TimeoutError(f"stream did not finish within {timeout_s} s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
     return query

@@ -44,8 +44,8 @@ class BatchState:
             return self.spark.createDataFrame([], schema)
         return found.where(found["batch_id"] < batch_id).select(*schema.fieldNames())
 
-    def save(self, name: str, batch_id, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+    def save(self, name: str, batch_id, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        df.write.mode("overwrite").parquet(self.path(name, batch_id), partitionBy=partition_by)
 
     def last_batch(self, name: str) -> int | None:
         """Largest batch id with a snapshot ``name``, or None."""

@@ -3,9 +3,9 @@ routing and dimension upserts, and the raw-log archive.
 
 Each runs in ``foreachBatch`` and writes its outputs under ``batch_id=N``
 folders (or partitions), so a replayed batch overwrites exactly what it wrote
-before: no output is lost or duplicated across a stop and restart. The
-stream is read in ``seq`` order; a record whose ``seq`` is not above the
-largest seen is a copy and is skipped.
+before: no output is lost or duplicated across a stop and restart. A record
+is a copy, and skipped, only if an earlier batch had its ``seq``; records may
+arrive in any order.
 """
 
 from __future__ import annotations
@@ -21,32 +21,31 @@ from keelson.plans import warehouse as wh
 from keelson.plans.messaging import records_per_file
 from keelson.session import job_folder
 from keelson.streaming.runner import run_available, table_stream
-from keelson.streaming.running import SEQ_MARK
 from keelson.streaming.state import BatchState
 
 ROUTES = (wh.START, wh.DISPLAY, wh.PAGE)
 SPLIT_COLUMNS = ["route", "seq", "pos", "mid", "is_new", "page_id", "record"]
 DEVICES = T.StructType([T.StructField("mid", T.StringType())])
+SEEN = T.StructType([T.StructField("seq", T.LongType()), T.StructField("part", T.LongType())])
+SEEN_RANGE = 1 << 24  # numbers per folder of seen ones
 
 
-def _new_records(store: BatchState, batch: DataFrame, batch_id: int):
-    mark = store.load("marks", batch_id, SEQ_MARK).first()
-    max_seq = None if mark is None else mark["max_seq"]
-    records = batch.dropDuplicates(["seq"])
-    if max_seq is not None:
-        records = records.where(F.col("seq") > F.lit(max_seq))
-    records = records.persist()
-    top = records.agg(F.max("seq")).first()[0]
-    return records, (max_seq if top is None else top)
+def _new_records(store: BatchState, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's records whose ``seq`` no earlier batch had, once each.
 
-
-def _save_mark(store: BatchState, batch_id: int, max_seq) -> None:
-    store.save("marks", batch_id, store.spark.createDataFrame([(max_seq,)], SEQ_MARK))
+    Seen numbers are kept by range, and a batch reads only between the ranges it spans.
+    """
+    part = F.floor(F.col("seq") / SEEN_RANGE)
+    span = batch.agg(F.min(part).alias("low"), F.max(part).alias("high")).first()
+    seen = store.load_before("seen", batch_id, SEEN).where(F.col("part").between(span["low"], span["high"]))
+    records = batch.dropDuplicates(["seq"]).join(seen.select("seq"), "seq", "left_anti").persist()
+    store.save("seen", batch_id, records.where("seq IS NOT NULL").select("seq", part.alias("part")), partition_by=["part"])
+    return records
 
 
 def app_log_batch(store: BatchState, batch: DataFrame, batch_id: int) -> None:
     """Quarantine non-objects, repair flags against devices seen before, write three routes."""
-    records, top = _new_records(store, batch.select("seq", "value"), batch_id)
+    records = _new_records(store, batch.select("seq", "value"), batch_id)
     seen = store.load_before("devices", batch_id, DEVICES)
     parsed = wh.parse_payloads(records).persist()
     store.save("quarantine", batch_id, parsed.where(~F.col("is_object")).select("seq", "value"))
@@ -55,7 +54,6 @@ def app_log_batch(store: BatchState, batch: DataFrame, batch_id: int) -> None:
     for route in ROUTES:
         store.save(route, batch_id, details.where(F.col("route") == route).drop("route"))
     store.save("devices", batch_id, wh.first_flags(objects).select("mid").join(seen, ["mid"], "left_anti"))
-    _save_mark(store, batch_id, top)
     details.unpersist()
     parsed.unpersist()
     records.unpersist()
@@ -85,7 +83,7 @@ def stream_app_log_split(spark: SparkSession, base: str, folder: str | None = No
 
 def change_batch(store: BatchState, batch: DataFrame, batch_id: int, rules: DataFrame) -> None:
     """Quarantine non-objects, keep records with data, route them, and upsert the dimension state."""
-    records, top = _new_records(store, batch.select("seq", "value"), batch_id)
+    records = _new_records(store, batch.select("seq", "value"), batch_id)
     parsed = wh.parse_payloads(records).persist()
     store.save("quarantine", batch_id, parsed.where(~F.col("is_object")).select("seq", "value"))
     v = F.col("v")
@@ -101,7 +99,6 @@ def change_batch(store: BatchState, batch: DataFrame, batch_id: int, rules: Data
                                 T.StructField("deleted", T.BooleanType())])
     state = store.load("dimensions", batch_id, dims_schema)
     store.save("dimensions", batch_id, wh.merge_dimension_state(state, wh.current_dimension_rows(routed)))
-    _save_mark(store, batch_id, top)
     routed.unpersist()
     parsed.unpersist()
     records.unpersist()
@@ -167,12 +164,11 @@ def archive_batch(store: BatchState, batch: DataFrame, batch_id: int, path: str)
     A replayed batch overwrites its own ``batch_id`` partitions only, and
     copies of records archived by earlier batches are skipped.
     """
-    records, top = _new_records(store, batch.select("seq", "received_at", "value"), batch_id)
+    records = _new_records(store, batch.select("seq", "received_at", "value"), batch_id)
     rows = records.select(utc_date("received_at").alias("day"), F.lit(batch_id).alias("batch_id"),
                           "seq", "received_at", "value")
     (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", records_per_file(rows)).partitionBy("day", "batch_id").parquet(path))
-    _save_mark(store, batch_id, top)
     records.unpersist()
 
 

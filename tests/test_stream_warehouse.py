@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -77,3 +78,14 @@ def test_window_outputs(spark, odd, scratch):
     assert_matches_sql(spark.read.parquet(late), odd, sensor_events.LATE_SENSOR_ROWS_SQL)
     sums = spark.read.parquet(fired).select("id", "window_start", "window_end", "revision", "vc_sum")
     assert_matches_sql(sums, odd, sensor_events.LATE_WINDOW_SUMS_SQL)
+
+
+def test_records_in_any_order_are_archived_once(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    schema = "seq long, received_at timestamp, value string"
+    day = datetime.datetime(2024, 1, 1)
+    for seqs in ([10, 11], [5, 12, 10], [1 << 30, 4, 5]):
+        spark.createDataFrame([(seq, day, f"made up {seq}") for seq in seqs], schema).coalesce(1).write.mode("append").parquet(feed)
+        out = wj.run_raw_log_archive(
+            folder_stream(spark, feed, spark.read.parquet(feed).schema), os.path.join(scratch, "job"))
+    assert sorted(row.seq for row in out.collect()) == [4, 5, 10, 11, 12, 1 << 30]
