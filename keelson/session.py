@@ -62,7 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Version of the stream jobs' state snapshot layout; a change of layout gets new folders
 # instead of reading snapshots written in an older layout.
-STATE_FORMAT = "5"
+STATE_FORMAT = "6"
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

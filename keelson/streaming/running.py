@@ -3,8 +3,9 @@
 Each micro-batch is processed with the same bucketed scans as the batch jobs;
 the values carried in from earlier batches come from a per-key state snapshot
 written by the previous batch (see :class:`keelson.streaming.state.BatchState`).
-The stream is read in ``seq`` order, so a record whose ``seq`` is not above the
-largest seen is a copy of an earlier one and is skipped.
+A record is a copy, and skipped, only if an earlier batch had its ``seq``. Records
+count in ``seq`` order within a batch and batch after batch, so one that arrives late
+continues from the values reached by then and no record is lost.
 
 A step is a function ``step(records, state) -> (output, new_state)`` over the
 batch's new records and the per-key state; the helpers below build the steps
@@ -24,7 +25,6 @@ from keelson.operators import scan
 from keelson.streaming.runner import run_available
 from keelson.streaming.state import BatchState
 
-SEQ_MARK = T.StructType([T.StructField("max_seq", T.LongType())])
 Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 
@@ -43,31 +43,18 @@ def run_keyed(stream: DataFrame, folder: str, step: Step, state_schema: T.Struct
     store = BatchState(spark, folder)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        mark = store.load("marks", batch_id, SEQ_MARK).first()
-        max_seq = None if mark is None else mark["max_seq"]
-        records = batch if max_seq is None else batch.where(F.col("seq") > F.lit(max_seq))
-        records = records.persist()
-        top = records.agg(F.max("seq")).first()[0]
+        records = store.unseen(batch, batch_id)
         if append_only:
             state = store.load_before("state", batch_id, state_schema)
         else:
             state = store.load("state", batch_id, state_schema)
-        if top is None:
-            store.save("state", batch_id, state.limit(0) if append_only else state)
-            store.save("marks", batch_id, spark.createDataFrame([(max_seq,)], SEQ_MARK))
-            records.unpersist()
-            return
         out, new_state = step(records, state)
         store.save("out", batch_id, out.select(*columns))
         store.save("state", batch_id, new_state)
-        store.save("marks", batch_id, spark.createDataFrame([(top,)], SEQ_MARK))
         records.unpersist()
 
     run_available(stream.writeStream.foreachBatch(batch_fn), os.path.join(folder, "checkpoint"))
-    try:
-        return spark.read.parquet(os.path.join(folder, "out")).select(*columns)
-    except Exception:
-        return None
+    return spark.read.parquet(os.path.join(folder, "out")).select(*columns)
 
 
 def count_state(key_type: T.DataType) -> T.StructType:

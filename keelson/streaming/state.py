@@ -12,7 +12,14 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+SEEN = StructType([StructField("seq", LongType())])
+
+
+class MissingState(Exception):
+    """State that an earlier batch wrote is gone."""
 
 
 class BatchState:
@@ -24,28 +31,53 @@ class BatchState:
         return os.path.join(self.folder, name, f"batch_id={batch_id}")
 
     def load(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
-        """The snapshot ``name`` as left by the batch before ``batch_id`` (empty for the first)."""
+        """The snapshot ``name`` as left by the batch before ``batch_id`` (empty for the first).
+
+        A lost snapshot is an error: going on from empty state would give wrong values.
+        """
         if batch_id > 0:
-            try:
-                return self.spark.read.schema(schema).parquet(self.path(name, batch_id - 1))
-            except AnalysisException:
-                pass
+            self._require(name, batch_id)
+            return self.spark.read.schema(schema).parquet(self.path(name, batch_id - 1))
         return self.spark.createDataFrame([], schema)
 
+    def _require(self, name: str, batch_id: int) -> None:
+        """Raise unless the batch before ``batch_id`` left ``name``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name, batch_id - 1))
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            raise MissingState(f"{path} is missing; restore it or start again in a new folder")
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows, persisted, without those whose ``seq`` an earlier batch had.
+
+        Records may arrive in any order: only a number that was really seen marks a
+        copy. Seen numbers are written in order, so that a batch reads only the row groups
+        between its smallest and largest number.
+        """
+        if batch_id > 0:
+            span = batch.agg(F.min("seq").alias("low"), F.max("seq").alias("high")).first()
+            seen = self.load_before("seen", batch_id, SEEN).where(F.col("seq").between(span["low"], span["high"]))
+            batch = batch.join(seen, "seq", "left_anti").select(batch.columns)
+        records = batch.persist()
+        self.save("seen", batch_id, records.where("seq IS NOT NULL").select("seq").sort("seq"))
+        return records
+
     def load_before(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
         """Everything appended to ``name`` by batches before ``batch_id`` (for append-only state).
 
         Sets that only grow (seen users, seen devices) are kept as one delta
         per batch instead of being rewritten whole every batch.
         """
+        if batch_id == 0:
+            return self.spark.createDataFrame([], schema)
+        self._require(name, batch_id)
         try:
             found = self.spark.read.parquet(os.path.join(self.folder, name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
         return found.where(found["batch_id"] < batch_id).select(*schema.fieldNames())
 
-    def save(self, name: str, batch_id, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id), partitionBy=partition_by)
+    def save(self, name: str, batch_id, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
     def last_batch(self, name: str) -> int | None:
         """Largest batch id with a snapshot ``name``, or None."""

@@ -26,26 +26,11 @@ from keelson.streaming.state import BatchState
 ROUTES = (wh.START, wh.DISPLAY, wh.PAGE)
 SPLIT_COLUMNS = ["route", "seq", "pos", "mid", "is_new", "page_id", "record"]
 DEVICES = T.StructType([T.StructField("mid", T.StringType())])
-SEEN = T.StructType([T.StructField("seq", T.LongType()), T.StructField("part", T.LongType())])
-SEEN_RANGE = 1 << 24  # numbers per folder of seen ones
-
-
-def _new_records(store: BatchState, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's records whose ``seq`` no earlier batch had, once each.
-
-    Seen numbers are kept by range, and a batch reads only between the ranges it spans.
-    """
-    part = F.floor(F.col("seq") / SEEN_RANGE)
-    span = batch.agg(F.min(part).alias("low"), F.max(part).alias("high")).first()
-    seen = store.load_before("seen", batch_id, SEEN).where(F.col("part").between(span["low"], span["high"]))
-    records = batch.dropDuplicates(["seq"]).join(seen.select("seq"), "seq", "left_anti").persist()
-    store.save("seen", batch_id, records.where("seq IS NOT NULL").select("seq", part.alias("part")), partition_by=["part"])
-    return records
 
 
 def app_log_batch(store: BatchState, batch: DataFrame, batch_id: int) -> None:
     """Quarantine non-objects, repair flags against devices seen before, write three routes."""
-    records = _new_records(store, batch.select("seq", "value"), batch_id)
+    records = store.unseen(batch.select("seq", "value").dropDuplicates(["seq"]), batch_id)
     seen = store.load_before("devices", batch_id, DEVICES)
     parsed = wh.parse_payloads(records).persist()
     store.save("quarantine", batch_id, parsed.where(~F.col("is_object")).select("seq", "value"))
@@ -83,7 +68,7 @@ def stream_app_log_split(spark: SparkSession, base: str, folder: str | None = No
 
 def change_batch(store: BatchState, batch: DataFrame, batch_id: int, rules: DataFrame) -> None:
     """Quarantine non-objects, keep records with data, route them, and upsert the dimension state."""
-    records = _new_records(store, batch.select("seq", "value"), batch_id)
+    records = store.unseen(batch.select("seq", "value").dropDuplicates(["seq"]), batch_id)
     parsed = wh.parse_payloads(records).persist()
     store.save("quarantine", batch_id, parsed.where(~F.col("is_object")).select("seq", "value"))
     v = F.col("v")
@@ -164,7 +149,7 @@ def archive_batch(store: BatchState, batch: DataFrame, batch_id: int, path: str)
     A replayed batch overwrites its own ``batch_id`` partitions only, and
     copies of records archived by earlier batches are skipped.
     """
-    records = _new_records(store, batch.select("seq", "received_at", "value"), batch_id)
+    records = store.unseen(batch.select("seq", "received_at", "value").dropDuplicates(["seq"]), batch_id)
     rows = records.select(utc_date("received_at").alias("day"), F.lit(batch_id).alias("batch_id"),
                           "seq", "received_at", "value")
     (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
