@@ -125,6 +125,15 @@ def detail_records(spark: SparkSession, base: str) -> DataFrame:
     return split_app_logs(repair_new_flag(parsed.where("is_object")))
 
 
+def routed_records(spark: SparkSession, base: str) -> DataFrame:
+    """As :func:`detail_records` with the new-visitor flag as sent, for jobs that do not read it."""
+    v = F.col("v")
+    objects = parsed_app_logs(spark, base).where("is_object")
+    return split_app_logs(objects.select("*", js.field_text(v, "$.common.mid").alias("mid"),
+                                         js.field_text(v, "$.common.is_new").alias("is_new"),
+                                         F.lit(False).alias("repaired")))
+
+
 def app_log_split(spark: SparkSession, base: str) -> DataFrame:
     """Repaired app logs split into start, display and page detail rows."""
     return detail_records(spark, base).drop("v", "_elem")
@@ -162,24 +171,30 @@ def device_first_visit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_new_devices(spark: SparkSession, base: str) -> DataFrame:
-    """Launches per UTC day that still carry ``is_new = "1"`` after repair (distinct devices)."""
-    details = detail_records(spark, base)
-    starts = details.where((F.col("route") == START) & (F.col("is_new") == "1") & F.col("mid").isNotNull())
-    dated = starts.select("mid", js.epoch_field(F.col("v"), "$.ts").alias("ts")).where(F.col("ts").isNotNull())
-    return dated.groupBy(utc_date_of_epoch("ts", MILLISECOND).alias("day")).agg(
-        F.count_distinct("mid").alias("new_devices"))
+    """Launches per UTC day that still carry ``is_new = "1"`` after repair (distinct devices).
+
+    Repair leaves the flag on a device's first flagged record only, so that record alone decides.
+    """
+    v = F.col("v")
+    flagged = parsed_app_logs(spark, base).where(F.col("is_object") & _is_string_one(v, "$.common.is_new")).select(
+        "seq", js.field_text(v, "$.common.mid").alias("mid"), js.non_empty_text(v, "$.start").alias("launch"),
+        js.epoch_field(v, "$.ts").alias("ts"))
+    first = flagged.where(F.col("mid").isNotNull()).groupBy("mid").agg(
+        F.min(F.struct("seq", "launch", "ts")).alias("_f")).select("_f.*")
+    return first.where(F.col("launch") & F.col("ts").isNotNull()).groupBy(
+        utc_date_of_epoch("ts", MILLISECOND).alias("day")).agg(F.count(F.lit(1)).alias("new_devices"))
 
 
 def page_display_counts(spark: SparkSession, base: str) -> DataFrame:
     """Display exposures per (page, displayed item)."""
-    details = detail_records(spark, base).where(F.col("route") == DISPLAY)
+    details = routed_records(spark, base).where(F.col("route") == DISPLAY)
     item = js.field_text(F.col("_elem"), "$.item")
     return details.groupBy("page_id", item.alias("item")).agg(F.count(F.lit(1)).alias("displays"))
 
 
 def page_log_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Page-route records per (page, UTC event hour); records without a numeric ``ts`` are left out."""
-    pages = detail_records(spark, base).where(F.col("route") == PAGE)
+    pages = routed_records(spark, base).where(F.col("route") == PAGE)
     timed = pages.select("page_id", js.epoch_field(F.col("v"), "$.ts").alias("ts")).where(F.col("ts").isNotNull())
     counts = timed.groupBy("page_id", tumbling_start("ts", HOUR_MS).alias("_start")).agg(
         F.count(F.lit(1)).alias("views"))

@@ -53,3 +53,9 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
 
 def test_rule_table_is_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in formatted_plan(warehouse.change_routing(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [warehouse.page_display_counts, warehouse.page_log_hourly_counts,
+                                 warehouse.daily_new_devices, warehouse.device_first_visit])
+def test_app_logs_are_read_once(spark, sf0001, job):
+    assert formatted_plan(job(spark, sf0001)).count("ReadSchema") == 1
