@@ -54,7 +54,7 @@ def _entry(slot: Column, prev_slot: Column, state: Column) -> Column:
 
 
 def number_runs(rows: DataFrame, keys: list[str], value: str, clock: str, first_arms: bool,
-                rows_per_bucket: int | None = None) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Per reading: key ``_k``, run number ``_run`` (falls so far), ``clock`` and ``_eligible``.
 
     One bucketed scan in ``(clock, seq)`` order does both steps: within a
@@ -63,7 +63,7 @@ def number_runs(rows: DataFrame, keys: list[str], value: str, clock: str, first_
     from the falls of all earlier buckets, both read from a per-bucket
     summary (first level, last level, falls inside the bucket).
     """
-    lay = scan.layout(rows, keys, [clock, "seq"], rows_per_bucket=rows_per_bucket)
+    lay = scan.layout(rows, keys, [clock, "seq"], buckets=buckets)
     within = lay.within()
     ordered = F.struct(clock, "seq")
     inner = lay.rows.withColumn("_lag", F.lag(value).over(within))
@@ -76,7 +76,7 @@ def number_runs(rows: DataFrame, keys: list[str], value: str, clock: str, first_
     boundary = F.coalesce((F.col("_first_v") < F.col("_carry_prev")).cast("long"), F.lit(0))
     summary = summary.withColumn("_carry_falls", F.coalesce(
         F.sum(F.col("_falls") + boundary).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = scan.attach(scan.ScanLayout(inner, lay.keys, lay.order, lay.buckets),
+    joined = scan.attach(scan.ScanLayout(inner, lay.keys, lay.order),
                          summary.select(scan.KEY, scan.BUCKET, "_carry_prev", "_carry_falls"))
     prev = F.when(F.row_number().over(within) == 1, F.col("_carry_prev")).otherwise(F.col("_lag"))
     joined = joined.withColumn("_prev", prev)
@@ -90,11 +90,11 @@ def number_runs(rows: DataFrame, keys: list[str], value: str, clock: str, first_
 
 
 def rising_alerts(df: DataFrame, keys: list[str], value: str = "vc", clock: str = "ts", hold: int = 10,
-                  first_arms: bool = True, horizon: int | None = None, rows_per_bucket: int | None = None,
+                  first_arms: bool = True, horizon: int | None = None, buckets: int | None = None,
                   slots_per_bucket: int = DEFAULT_SLOTS_PER_BUCKET) -> DataFrame:
     """One row per firing: keys, ``armed_at`` and ``alert_at`` (timestamps from the clock)."""
     rows = df.where(F.col(value).isNotNull()).select("seq", *keys, clock, value)
-    numbered = cut_lineage(number_runs(rows, keys, value, clock, first_arms, rows_per_bucket))
+    numbered = cut_lineage(number_runs(rows, keys, value, clock, first_arms, buckets))
 
     # First clock of every run, and of the run after it.
     runs = numbered.groupBy("_k", "_run").agg(F.min(clock).alias("_first"))

@@ -25,9 +25,9 @@ TOO_LATE = "too_late"
 
 
 def classify(df: DataFrame, size: int, delay: int, lateness: int, ts: str = "ts",
-             rows_per_bucket: int | None = None) -> DataFrame:
+             buckets: int | None = None) -> DataFrame:
     """Add ``_start`` and ``_end`` (epoch window bounds) and ``class`` to each record."""
-    with_m = scan.max_before(df, [], ["seq"], ts, "_m", rows_per_bucket=rows_per_bucket)
+    with_m = scan.max_before(df, [], ["seq"], ts, "_m", buckets=buckets)
     start = F.col(ts) - F.pmod(F.col(ts), F.lit(size))
     end = start + size
     mark = F.col("_m") - delay
@@ -44,32 +44,23 @@ def firings(classified: DataFrame, keys: list[str], value: str = "vc") -> DataFr
     late-allowed row (in ``seq`` order) adds a firing that includes it and all
     earlier included rows; a window with no on-time rows first fires at its
     first late row. Every on-time row of a window arrives before any late
-    row of it (the watermark only grows), so a late firing's contents are the
-    on-time aggregate plus a running aggregate over the window's late rows.
+    row of it (the watermark only grows), so one running aggregate per window
+    is enough: the last on-time row and every late row carry a firing.
 
     Output: keys, ``_start``, ``_end``, ``revision``, ``n``, ``first`` (struct
     of seq, ts, value of the earliest included row) and ``value_sum``.
     """
     group = keys + ["_start", "_end"]
-    kept = classified.where(F.col("class") != TOO_LATE)
-    first = F.struct("seq", "ts", value)
-    on_time = kept.where(F.col("class") == ON_TIME).groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n0"), F.min(first).alias("_first0"), F.sum(value).alias("_sum0"))
-    base_firing = on_time.select(*group, F.lit(0).alias("revision"), F.col("_n0").alias("n"),
-                                 F.col("_first0").alias("first"), F.col("_sum0").alias("value_sum"))
-    late = kept.where(F.col("class") == LATE_ALLOWED).join(on_time, group, "left")
-    w = Window.partitionBy(*group).orderBy("seq")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = F.row_number().over(w)
-    has_on_time = F.col("_n0").isNotNull()
-    late_sum = F.sum(value).over(running)
-    total = F.when(F.col("_sum0").isNull() & late_sum.isNull(), F.lit(None)) \
-             .otherwise(F.coalesce(F.col("_sum0"), F.lit(0)) + F.coalesce(late_sum, F.lit(0)))
-    late_firing = late.select(
+    arrivals = Window.partitionBy(*group).orderBy("seq")
+    running = arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    late = F.col("class") == LATE_ALLOWED
+    following = F.lead("class").over(arrivals)
+    counted = classified.where(F.col("class") != TOO_LATE).select(
         *group,
-        (r - 1 + F.when(has_on_time, 1).otherwise(0)).alias("revision"),
-        (F.coalesce(F.col("_n0"), F.lit(0)) + r).alias("n"),
-        F.coalesce(F.col("_first0"), F.first(first).over(w)).alias("first"),
-        total.alias("value_sum"))
-    out = base_firing.unionByName(late_firing)
-    return out.withColumn("revision", F.col("revision").cast("int"))
+        (late | following.isNull() | (following == LATE_ALLOWED)).alias("_fires"),
+        (F.count_if(late).over(running) - F.when(F.first("class").over(running) == ON_TIME, 0).otherwise(1))
+        .cast("int").alias("revision"),
+        F.count(F.lit(1)).over(running).alias("n"),
+        F.first(F.struct("seq", "ts", value)).over(running).alias("first"),
+        F.sum(value).over(running).alias("value_sum"))
+    return counted.where("_fires").drop("_fires")

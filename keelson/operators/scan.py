@@ -3,9 +3,9 @@
 A running count, sum, maximum, previous value or top-k "per key, in seq
 order" is naturally a window partitioned by the key. With a hot key (or no
 key at all) that window runs in one task. Here rows are laid out by
-``(key, bucket)``, where a bucket is a range of the order column holding
-about ``rows_per_bucket`` rows (edges from approximate quantiles, so bursts
-are split too). Each bucket is scanned by its own task; the
+``(key, bucket)``, where a bucket is one of as many equal-count ranges of the
+order column as there are shuffle partitions (edges from approximate
+quantiles, so bursts are split too). Each bucket is scanned by its own task; the
 value carried in from earlier buckets comes from a small per-bucket summary
 table that is scanned separately and joined back.
 
@@ -28,18 +28,14 @@ from pyspark.sql import functions as F
 KEY = "_scan_key"
 BUCKET = "_scan_bucket"
 
-# About this many rows per bucket; one bucket is scanned by one task.
-DEFAULT_ROWS_PER_BUCKET = 1 << 22
-
 
 @dataclass
 class ScanLayout:
-    """Rows laid out for a bucketed scan, with the bucket count it used."""
+    """Rows laid out for a bucketed scan."""
 
     rows: DataFrame
     keys: list[str]
     order: list[str]
-    buckets: int
 
     def within(self) -> Window:
         """Window over one key's rows inside one bucket, in scan order."""
@@ -59,32 +55,28 @@ def key_column(keys: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-def bucket_column(df: DataFrame, column: str, rows_per_bucket: int,
-                  rows: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``BUCKET``: equal-count ranges of ``column`` holding about ``rows_per_bucket`` rows each.
+def bucket_column(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
+    """Add ``BUCKET``: up to ``buckets`` equal-count ranges of ``column``, monotone in the column.
 
-    Bucket edges are approximate quantiles of the column (one pass with
-    Greenwald-Khanna sketches; ``buckets - 1`` edges reach the driver), and
-    rows are assigned by binary search over the edges on the executors. A
-    burst of arrivals in a narrow range of the column is therefore split
-    like any other stretch of rows. Buckets are monotone in the column.
-    ``rows`` is the row count when the caller already knows it.
+    There are as many buckets as the session has shuffle partitions unless ``buckets``
+    is given, so the plan is the same at every input size. Edges are approximate quantiles
+    of the column (one pass over it; at most ``buckets - 1`` edges reach the driver, as in
+    a range partitioning), so a burst of arrivals in a narrow range is split like any
+    other stretch of rows.
     """
-    n = rows if rows is not None else df.agg(F.count(F.lit(1))).first()[0]
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probabilities = [i / buckets for i in range(1, buckets)]
-    edges = sorted(set(df.approxQuantile(column, probabilities, 0.5 / buckets)))
-    splits = [-math.inf] + [e for e in edges if math.isfinite(e)] + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_scan_order", outputCol=BUCKET, handleInvalid="keep")
+    edges = sorted(set(df.approxQuantile(column, probabilities, 0.5 / buckets))) if probabilities else []
+    if not edges:  # one bucket was asked for, or the column has no values
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_scan_order", outputCol=BUCKET,
+                            handleInvalid="keep")
     ordered = df.withColumn("_scan_order", F.col(column).cast("double"))
-    bucketed = bucketizer.transform(ordered).withColumn(BUCKET, F.col(BUCKET).cast("long")).drop("_scan_order")
-    return bucketed, len(splits) - 1
+    return bucketizer.transform(ordered).withColumn(BUCKET, F.col(BUCKET).cast("long")).drop("_scan_order")
 
 
 def layout(df: DataFrame, keys: list[str], order: list[str], unique: list[str] | None = None,
-           rows_per_bucket: int | None = None, rows: int | None = None) -> ScanLayout:
+           buckets: int | None = None) -> ScanLayout:
     """Assign buckets by ranges of ``order[0]`` and co-locate each (key, bucket).
 
     ``unique`` names the columns that identify a record (``["seq"]`` by
@@ -92,11 +84,10 @@ def layout(df: DataFrame, keys: list[str], order: list[str], unique: list[str] |
     de-duplication costs no extra shuffle. Copies share ``order[0]``, so they
     always share a bucket.
     """
-    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     unique = unique or ["seq"]
-    bucketed, buckets = bucket_column(df.withColumn(KEY, key_column(keys)), order[0], rows_per_bucket, rows)
+    bucketed = bucket_column(df.withColumn(KEY, key_column(keys)), order[0], buckets)
     rows = bucketed.repartition(KEY, BUCKET).dropDuplicates([KEY, BUCKET] + unique)
-    return ScanLayout(rows, list(keys), list(order), buckets)
+    return ScanLayout(rows, list(keys), list(order))
 
 
 def carry_in(summary: DataFrame, columns: dict[str, tuple[str, str]], keyed: bool) -> DataFrame:
@@ -127,18 +118,11 @@ def carry_in(summary: DataFrame, columns: dict[str, tuple[str, str]], keyed: boo
 def attach(scan: ScanLayout, carried: DataFrame) -> DataFrame:
     """Join the carried values back to every row of their (key, bucket).
 
-    Without keys the summary has one row per bucket, a size fixed by the
-    bucket count, so it is broadcast. With keys Spark measures the summary at
+    Without keys the summary has one row per bucket, so at most one per
+    shuffle partition, and is broadcast. With keys Spark measures the summary at
     run time and broadcasts it only when small; the rows side is already
     partitioned on (key, bucket), so only the summary side moves otherwise.
-    With a single bucket nothing is carried, and the summary is never run.
     """
-    if scan.buckets == 1:
-        rows = scan.rows
-        for field in carried.schema.fields:
-            if field.name not in (KEY, BUCKET):
-                rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
-        return rows
     if not scan.keys:
         carried = F.broadcast(carried.drop(KEY))
         return scan.rows.join(carried, [BUCKET], "left")
@@ -150,9 +134,9 @@ def drop_scan_columns(df: DataFrame) -> DataFrame:
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], out: str = "n",
-                  unique: list[str] | None = None, rows_per_bucket: int | None = None) -> DataFrame:
+                  unique: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Number of records of the same key at or before each record, in ``order``."""
-    scan = layout(df, keys, order, unique, rows_per_bucket)
+    scan = layout(df, keys, order, unique, buckets)
     summary = scan.rows.groupBy(KEY, BUCKET).agg(F.count(F.lit(1)).alias("_part"))
     carried = carry_in(summary, {"_carry": ("sum", "_part")}, bool(keys)).drop("_part")
     rows = attach(scan, carried)
@@ -162,9 +146,9 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], out: str = "
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
                 count_out: str | None = None, unique: list[str] | None = None,
-                rows_per_bucket: int | None = None) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Cumulative sum of ``value`` (and optionally the running row count) per key."""
-    scan = layout(df, keys, order, unique, rows_per_bucket)
+    scan = layout(df, keys, order, unique, buckets)
     summary = scan.rows.groupBy(KEY, BUCKET).agg(F.sum(value).alias("_psum"),
                                                  F.count(F.lit(1)).alias("_pcnt"))
     carried = carry_in(summary, {"_csum": ("sum", "_psum"), "_ccnt": ("sum", "_pcnt")},
@@ -178,10 +162,9 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, ou
 
 
 def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-               unique: list[str] | None = None, rows_per_bucket: int | None = None,
-               rows: int | None = None) -> DataFrame:
+               unique: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Largest ``value`` among records of the same key strictly before each record."""
-    scan = layout(df, keys, order, unique, rows_per_bucket, rows)
+    scan = layout(df, keys, order, unique, buckets)
     summary = scan.rows.groupBy(KEY, BUCKET).agg(F.max(value).alias("_pmax"))
     carried = carry_in(summary, {"_cmax": ("max", "_pmax")}, bool(keys)).drop("_pmax")
     rows = attach(scan, carried)
@@ -190,9 +173,9 @@ def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, out
 
 
 def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-                   unique: list[str] | None = None, rows_per_bucket: int | None = None) -> DataFrame:
+                   unique: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """``value`` of the previous record of the same key (null for the key's first record)."""
-    scan = layout(df, keys, order, unique, rows_per_bucket)
+    scan = layout(df, keys, order, unique, buckets)
     ordered = F.struct(*[F.col(c) for c in scan.order])
     summary = scan.rows.groupBy(KEY, BUCKET).agg(F.max_by(value, ordered).alias("_plast"))
     carried = carry_in(summary, {"_clast": ("last", "_plast")}, bool(keys)).drop("_plast")
@@ -227,9 +210,9 @@ def stacked_top(df: DataFrame, value: str, window: Window, k: int, out: str) ->
 
 
 def running_top(df: DataFrame, keys: list[str], order: list[str], value: str, out: str, k: int = 3,
-                unique: list[str] | None = None, rows_per_bucket: int | None = None) -> DataFrame:
+                unique: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """The ``k`` largest values of the same key so far, as a descending array, duplicates kept."""
-    scan = layout(df, keys, order, unique, rows_per_bucket)
+    scan = layout(df, keys, order, unique, buckets)
     rows = stacked_top(scan.rows, value, scan.within(), k, "_prefix")
     # Top-k of each whole bucket, then of every bucket up to and including it.
     ordered = F.struct(*[F.col(c) for c in scan.order])
@@ -239,7 +222,7 @@ def running_top(df: DataFrame, keys: list[str], order: list[str], value: str, ou
     flat = stacked_top(flat, "_v", flat_order, k, "_through")
     through = flat.groupBy(KEY, BUCKET).agg(F.max_by("_through", "_pos").alias("_through"))
     carried = carry_in(through, {"_carry": ("last", "_through")}, bool(keys)).drop("_through")
-    joined = attach(ScanLayout(rows, scan.keys, scan.order, scan.buckets), carried)
+    joined = attach(ScanLayout(rows, scan.keys, scan.order), carried)
     empty = F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")
     merged = F.slice(F.sort_array(F.concat(F.coalesce(F.col("_carry"), empty), F.col("_prefix")),
                                   asc=False), 1, k)

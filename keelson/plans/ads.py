@@ -33,11 +33,11 @@ FROM (SELECT DISTINCT seq, province, ad_id FROM ad_click_log) GROUP BY ALL
 """
 
 
-def ad_click_running(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def ad_click_running(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Running click count of each (province, ad) after every click, in arrival order."""
     clicks = ad_click_log(spark, base).select("seq", "province", "ad_id")
     out = scan.running_count(clicks, ["province", "ad_id"], ["seq"], out="clicks",
-                             rows_per_bucket=rows_per_bucket)
+                             buckets=buckets)
     return out.select("seq", "province", "ad_id", "clicks")
 
 

@@ -53,14 +53,14 @@ SELECT count(DISTINCT user_id) AS uv FROM behavior_log WHERE behavior = 'pv'
 """
 
 
-def page_view_running(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def page_view_running(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Running page-view total after each page view, in arrival (``seq``) order.
 
     A global running count: bucketed prefix scan, so no single task sees
     every row.
     """
     pv = page_views(behavior_log(spark, base)).select("seq", "user_id")
-    out = scan.running_count(pv, [], ["seq"], out="pv", rows_per_bucket=rows_per_bucket)
+    out = scan.running_count(pv, [], ["seq"], out="pv", buckets=buckets)
     return out.select("seq", "user_id", "pv")
 
 
@@ -75,7 +75,7 @@ def first_visits(pv: DataFrame) -> DataFrame:
     return pv.groupBy("user_id").agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("first_visit"))
 
 
-def unique_visitor_running(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def unique_visitor_running(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Running distinct-visitor count after each page view, repeat visits included.
 
     A user's first visit is found per user, then joined back on ``seq``
@@ -86,7 +86,7 @@ def unique_visitor_running(spark: SparkSession, base: str, rows_per_bucket: int
     flagged = (pv.join(first_visits(pv), ["seq"], "left")
                  .withColumn("first_visit", F.coalesce(F.col("first_visit"), F.lit(False)))
                  .withColumn("_new", F.col("first_visit").cast("long")))
-    out = scan.running_sum(flagged, [], ["seq"], "_new", "uv", rows_per_bucket=rows_per_bucket)
+    out = scan.running_sum(flagged, [], ["seq"], "_new", "uv", buckets=buckets)
     return out.select("seq", "user_id", "uv", "first_visit")
 
 

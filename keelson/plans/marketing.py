@@ -32,10 +32,10 @@ FROM (SELECT DISTINCT seq, channel, behavior FROM marketing_log) GROUP BY ALL
 """
 
 
-def channel_behavior_running(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def channel_behavior_running(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Running count of each (channel, behaviour) after every event, in arrival order."""
     events = marketing_log(spark, base).select("seq", "channel", "behavior")
-    out = scan.running_count(events, ["channel", "behavior"], ["seq"], out="n", rows_per_bucket=rows_per_bucket)
+    out = scan.running_count(events, ["channel", "behavior"], ["seq"], out="n", buckets=buckets)
     return out.select("seq", "channel", "behavior", "n")
 
 

@@ -16,14 +16,14 @@ LATENESS = 2
 
 
 def classified_readings(spark: SparkSession, base: str, delay: int = DELAY,
-                        rows_per_bucket: int | None = None) -> DataFrame:
+                        buckets: int | None = None) -> DataFrame:
     rows = sensor_readings(spark, base).select("seq", "id", "ts", "vc")
-    return lateness.classify(rows, WINDOW, delay, LATENESS, rows_per_bucket=rows_per_bucket)
+    return lateness.classify(rows, WINDOW, delay, LATENESS, buckets=buckets)
 
 
-def lateness_classes(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def lateness_classes(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Each reading's class for its 10 s window under the shared watermark (2 s delay, 2 s lateness)."""
-    rows = classified_readings(spark, base, rows_per_bucket=rows_per_bucket)
+    rows = classified_readings(spark, base, buckets=buckets)
     return rows.select("seq", "id", "ts", to_timestamp("_start").alias("window_start"), "class")
 
 
@@ -40,9 +40,9 @@ SELECT seq, id, ts, make_timestamp(ws * 1000000) AS window_start, class FROM k
 """
 
 
-def late_sensor_rows(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def late_sensor_rows(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Readings that arrive after their window was discarded (the late side output)."""
-    rows = classified_readings(spark, base, rows_per_bucket=rows_per_bucket)
+    rows = classified_readings(spark, base, buckets=buckets)
     return rows.where(F.col("class") == lateness.TOO_LATE).select("seq", "id", "ts", "vc")
 
 
@@ -51,15 +51,15 @@ SELECT seq, id, ts, vc FROM k WHERE class = 'too_late'
 """
 
 
-def _window_firings(spark: SparkSession, base: str, delay: int, rows_per_bucket: int | None) -> DataFrame:
-    fired = lateness.firings(classified_readings(spark, base, delay, rows_per_bucket), ["id"], "vc")
+def _window_firings(spark: SparkSession, base: str, delay: int, buckets: int | None) -> DataFrame:
+    fired = lateness.firings(classified_readings(spark, base, delay, buckets), ["id"], "vc")
     return fired.select("id", to_timestamp("_start").alias("window_start"), to_timestamp("_end").alias("window_end"),
                         "revision", "n", "first", "value_sum")
 
 
-def late_window_summaries(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def late_window_summaries(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Each window's count and first reading at its firing, then one revision per allowed late reading."""
-    fired = _window_firings(spark, base, DELAY, rows_per_bucket)
+    fired = _window_firings(spark, base, DELAY, buckets)
     return fired.select("id", "window_start", "window_end", "revision", "n",
                         F.col("first.ts").alias("first_ts"), F.col("first.vc").alias("first_vc"))
 
@@ -98,9 +98,9 @@ def write_window_outputs(spark: SparkSession, base: str, firings_path: str, late
         classified.unpersist()
 
 
-def late_window_sums(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def late_window_sums(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Each window's level sum at its firing, then a revised sum per allowed late reading."""
-    fired = _window_firings(spark, base, DELAY, rows_per_bucket)
+    fired = _window_firings(spark, base, DELAY, buckets)
     return fired.select("id", "window_start", "window_end", "revision", F.col("value_sum").cast("bigint").alias("vc_sum"))
 
 
@@ -108,9 +108,9 @@ LATE_WINDOW_SUMS_SQL = _CLASSES_CTE.format(delay=2) + _FIRINGS_SQL.format(column
 
 
 def late_window_counts(spark: SparkSession, base: str, delay: int = 5,
-                       rows_per_bucket: int | None = None) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Each window's reading count with a 5 s delay, then a revised count per allowed late reading."""
-    fired = _window_firings(spark, base, delay, rows_per_bucket)
+    fired = _window_firings(spark, base, delay, buckets)
     return fired.select("id", "window_start", "window_end", "revision", "n")
 
 
@@ -141,14 +141,14 @@ SELECT seq, id, ts, vc, CASE WHEN v = '1' THEN '1' WHEN v = '2' THEN '2' ELSE 'o
 
 
 def rising_level_alerts(spark: SparkSession, base: str, hold: int = 10, horizon: int | None = None,
-                        rows_per_bucket: int | None = None) -> DataFrame:
+                        buckets: int | None = None) -> DataFrame:
     """Alerts when a sensor's level has not fallen for ``hold`` seconds; the first reading also arms."""
     rows = one_per_seq(sensor_readings(spark, base).select("seq", "id", "ts", "vc"))
-    return alerts.rising_alerts(rows, ["id"], "vc", "ts", hold, True, horizon, rows_per_bucket)
+    return alerts.rising_alerts(rows, ["id"], "vc", "ts", hold, True, horizon, buckets)
 
 
 def confirmed_rising_alerts(spark: SparkSession, base: str, hold: int = 10, horizon: int | None = None,
-                            rows_per_bucket: int | None = None) -> DataFrame:
+                            buckets: int | None = None) -> DataFrame:
     """As rising_level_alerts, but a sensor's first reading only sets the baseline level."""
     rows = one_per_seq(sensor_readings(spark, base).select("seq", "id", "ts", "vc"))
-    return alerts.rising_alerts(rows, ["id"], "vc", "ts", hold, False, horizon, rows_per_bucket)
+    return alerts.rising_alerts(rows, ["id"], "vc", "ts", hold, False, horizon, buckets)

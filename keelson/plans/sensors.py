@@ -24,10 +24,10 @@ def leveled(df: DataFrame) -> DataFrame:
     return df.where(F.col("vc").isNotNull())
 
 
-def running_level_sum(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def running_level_sum(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Each sensor's cumulative level sum after every reading, in arrival order."""
     rows = leveled(sensor_readings(spark, base)).select("seq", "id", "vc")
-    out = scan.running_sum(rows, ["id"], ["seq"], "vc", "vc_sum", rows_per_bucket=rows_per_bucket)
+    out = scan.running_sum(rows, ["id"], ["seq"], "vc", "vc_sum", buckets=buckets)
     return out.select("seq", "id", "vc", F.col("vc_sum").cast("bigint"))
 
 
@@ -37,10 +37,10 @@ FROM (SELECT DISTINCT seq, id, vc FROM sensor_readings WHERE vc IS NOT NULL)
 """
 
 
-def running_level_avg(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def running_level_avg(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Each sensor's cumulative mean level after every reading, as a double."""
     rows = leveled(sensor_readings(spark, base)).select("seq", "id", "vc")
-    out = scan.running_sum(rows, ["id"], ["seq"], "vc", "_sum", count_out="_n", rows_per_bucket=rows_per_bucket)
+    out = scan.running_sum(rows, ["id"], ["seq"], "vc", "_sum", count_out="_n", buckets=buckets)
     return out.select("seq", "id", "vc", (F.col("_sum") / F.col("_n")).cast("double").alias("avg_vc"))
 
 
@@ -50,14 +50,14 @@ FROM (SELECT DISTINCT seq, id, vc FROM sensor_readings WHERE vc IS NOT NULL)
 """
 
 
-def rolling_level_record(spark: SparkSession, base: str, rows_per_bucket: int | None = None) -> DataFrame:
+def rolling_level_record(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """After every reading, the sensor's first record with its level replaced by the running sum.
 
     The first record's ``ts`` is carried into later buckets as the minimum
     ``(seq, ts)`` pair of earlier buckets, next to the running sum.
     """
     rows = leveled(sensor_readings(spark, base)).select("seq", "id", "ts", "vc")
-    lay = scan.layout(rows, ["id"], ["seq"], rows_per_bucket=rows_per_bucket)
+    lay = scan.layout(rows, ["id"], ["seq"], buckets=buckets)
     summary = lay.rows.groupBy(scan.KEY, scan.BUCKET).agg(
         F.sum("vc").alias("_psum"), F.min(F.struct("seq", "ts")).alias("_pfirst"))
     carried = scan.carry_in(summary, {"_csum": ("sum", "_psum"), "_cfirst": ("min", "_pfirst")}, True)
@@ -75,10 +75,10 @@ FROM (SELECT DISTINCT seq, id, ts, vc FROM sensor_readings WHERE vc IS NOT NULL)
 
 
 def level_jump_alerts(spark: SparkSession, base: str, min_rise: int = 10,
-                      rows_per_bucket: int | None = None) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Readings whose level rose by at least ``min_rise`` over the sensor's previous reading."""
     rows = leveled(sensor_readings(spark, base)).select("seq", "id", "ts", "vc")
-    out = scan.previous_value(rows, ["id"], ["seq"], "vc", "prev_vc", rows_per_bucket=rows_per_bucket)
+    out = scan.previous_value(rows, ["id"], ["seq"], "vc", "prev_vc", buckets=buckets)
     rise = F.col("vc") - F.col("prev_vc")
     return (out.where(rise >= min_rise)
                .select("seq", "id", "ts", "prev_vc", "vc", rise.cast("int").alias("rise")))
@@ -93,10 +93,10 @@ WHERE vc - prev_vc >= 10
 
 
 def top_levels_running(spark: SparkSession, base: str, k: int = 3,
-                       rows_per_bucket: int | None = None) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Each sensor's ``k`` highest levels so far after every reading, largest first."""
     rows = leveled(sensor_readings(spark, base)).select("seq", "id", "vc")
-    out = scan.running_top(rows, ["id"], ["seq"], "vc", "top", k=k, rows_per_bucket=rows_per_bucket)
+    out = scan.running_top(rows, ["id"], ["seq"], "vc", "top", k=k, buckets=buckets)
     return out.select("seq", "id", "vc", "top")
 
 

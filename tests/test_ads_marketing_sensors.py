@@ -41,13 +41,13 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
 
 
-RUNNING = [(j, s) for j, s in SQL_JOBS if "rows_per_bucket" in j.__code__.co_varnames]
+RUNNING = [(j, s) for j, s in SQL_JOBS if "buckets" in j.__code__.co_varnames]
 
 
 @pytest.mark.parametrize("job,sql", RUNNING, ids=[j.__name__ for j, _ in RUNNING])
 def test_running_jobs_across_many_buckets(spark, odd, job, sql):
     # Tiny buckets make a hot key span many buckets, exercising every carry.
-    assert_matches_sql(job(spark, odd, rows_per_bucket=29), odd, sql)
+    assert_matches_sql(job(spark, odd, buckets=29), odd, sql)
 
 
 def test_heartbeats_match_sql(spark, sf0001):

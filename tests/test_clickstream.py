@@ -37,7 +37,7 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql):
 ])
 def test_running_jobs_across_many_buckets(spark, odd, job, sql):
     # Tiny buckets force carries across hundreds of bucket boundaries.
-    assert_matches_sql(job(spark, odd, rows_per_bucket=37), odd, sql)
+    assert_matches_sql(job(spark, odd, buckets=37), odd, sql)
 
 
 def test_approx_unique_visitors_within_five_percent(spark, sf001):

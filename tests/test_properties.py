@@ -35,7 +35,7 @@ def frame(spark, rows):
 def test_running_top_matches_model(spark, items, copies, size):
     rows = to_rows(items, copies)
     got = {r["seq"]: r["top"] for r in scan.running_top(frame(spark, rows), ["id"], ["seq"], "vc", "top",
-                                                         rows_per_bucket=size).collect()}
+                                                         buckets=size).collect()}
     seen = defaultdict(list)
     want = {}
     for seq, key, _, vc in sorted(set(rows)):
@@ -75,7 +75,7 @@ def firing_model(rows, size=10, delay=2, late=2):
 @given(items=readings, copies=st.lists(st.integers(0, 100), max_size=5), size=st.integers(1, 7))
 def test_lateness_matches_model(spark, items, copies, size):
     rows = to_rows(items, copies)
-    classified = lateness.classify(frame(spark, rows), 10, 2, 2, rows_per_bucket=size)
+    classified = lateness.classify(frame(spark, rows), 10, 2, 2, buckets=size)
     classes, fired = firing_model(rows)
     assert {r["seq"]: r["class"] for r in classified.collect()} == classes
     got = {(r["id"], r["_start"], r["revision"], r["n"], r["first"]["seq"])
@@ -89,7 +89,7 @@ def test_rising_alerts_match_model(spark, items, first_arms, slots, size):
     rows = to_rows(items)
     got = {(r["id"], int(r["armed_at"].timestamp()), int(r["alert_at"].timestamp()))
            for r in alerts.rising_alerts(frame(spark, rows), ["id"], first_arms=first_arms, hold=4,
-                                         rows_per_bucket=size, slots_per_bucket=slots).collect()}
+                                         buckets=size, slots_per_bucket=slots).collect()}
     assert got == rising_model(rows, first_arms, hold=4)
 
 

@@ -12,16 +12,16 @@ def test_burst_is_split_into_equal_count_buckets(spark):
     burst = [(s,) for s in range(1_000_000, 1_002_000)]
     spread = [(s * 10**12,) for s in range(1, 21)]
     df = spark.createDataFrame(burst + spread, "seq long")
-    bucketed, buckets = scan.bucket_column(df, "seq", rows_per_bucket=100)
+    bucketed = scan.bucket_column(df, "seq", buckets=20)
     sizes = [r["count"] for r in bucketed.groupBy(scan.BUCKET).count().collect()]
-    assert buckets >= 20
+    assert len(sizes) >= 19
     assert sum(sizes) == 2020
     assert max(sizes) <= 250
 
 
 def test_buckets_follow_the_order_column(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("seq"))
-    bucketed, _ = scan.bucket_column(df, "seq", rows_per_bucket=300)
+    bucketed = scan.bucket_column(df, "seq", buckets=17)
     ranges = bucketed.groupBy(scan.BUCKET).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy(scan.BUCKET)
     rows = ranges.collect()
     assert all(a["hi"] < b["lo"] for a, b in zip(rows, rows[1:]))

@@ -33,7 +33,7 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql):
 
 @pytest.mark.parametrize("job,sql", SQL_JOBS[:3], ids=IDS[:3])
 def test_lateness_across_many_buckets(spark, odd, job, sql):
-    assert_matches_sql(job(spark, odd, rows_per_bucket=31), odd, sql)
+    assert_matches_sql(job(spark, odd, buckets=31), odd, sql)
 
 
 def test_switch_labels_with_small_buckets_and_many_salts(spark, odd):
@@ -107,7 +107,7 @@ def test_rising_alerts_match_row_model(spark, data_root, folder, first_arms):
     base = os.path.join(data_root, folder)
     job = se.rising_level_alerts if first_arms else se.confirmed_rising_alerts
     got = {(r["id"], int(r["armed_at"].timestamp()), int(r["alert_at"].timestamp()))
-           for r in job(spark, base, rows_per_bucket=101).collect()}
+           for r in job(spark, base, buckets=101).collect()}
     raw_rows = spark.read.parquet(os.path.join(base, "sensor_readings.parquet")).dropDuplicates(["seq"])
     few_slots = alerts.rising_alerts(raw_rows, ["id"], first_arms=first_arms, slots_per_bucket=3).collect()
     assert {(r["id"], int(r["armed_at"].timestamp()), int(r["alert_at"].timestamp())) for r in few_slots} == got

@@ -38,7 +38,7 @@ def test_change_log_filter(spark, data_root, folder):
 
 
 def test_word_count_running_across_buckets(spark, odd):
-    assert_matches_sql(text.word_count_running(spark, odd, rows_per_bucket=53), odd, text.WORD_COUNT_RUNNING_SQL)
+    assert_matches_sql(text.word_count_running(spark, odd, buckets=53), odd, text.WORD_COUNT_RUNNING_SQL)
 
 
 def test_token_rules(spark):
