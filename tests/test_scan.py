@@ -25,3 +25,9 @@ def test_buckets_follow_the_order_column(spark):
     ranges = bucketed.groupBy(scan.BUCKET).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy(scan.BUCKET)
     rows = ranges.collect()
     assert all(a["hi"] < b["lo"] for a, b in zip(rows, rows[1:]))
+
+
+def test_empty_input_gives_no_rows(spark):
+    empty = spark.createDataFrame([], "seq long, id string, vc long")
+    assert scan.running_sum(empty, ["id"], ["seq"], "vc", "total").collect() == []
+    assert scan.max_before(empty, [], ["seq"], "vc", "largest").collect() == []
