@@ -178,10 +178,31 @@ def likely_links(values: np.ndarray, side: np.ndarray, groups: np.ndarray, neare
     return np.array(found, np.int64).reshape(-1, 2)
 
 
-def _open_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
+def open_links(values: np.ndarray, side: np.ndarray, groups: np.ndarray, held: int = 100_000) -> Iterator[np.ndarray]:
+    """Rows of all pairs of a bucket that join two groups and may be similar enough, about ``held`` at a time."""
+    columns, waiting, size = np.ascontiguousarray(values.T), [], 0
+    for i in range(len(values) - 1):
+        other = groups[i + 1:] != groups[i]
+        if side[i] < 2:
+            other &= side[i + 1:] != side[i]
+        rest = np.flatnonzero(other) + i + 1
+        if len(rest):
+            agree = np.add.reduce(columns[:, rest] == columns[:, i:i + 1], 0, np.uint8)
+            found = rest[agree >= OPEN_FROM * len(columns)]
+            waiting.append(np.column_stack((np.full(len(found), i), found)))
+            size += len(found)
+        if size >= held:
+            yield np.concatenate(waiting)
+            waiting, size = [], 0
+    if size:
+        yield np.concatenate(waiting)
+
+
+def _open_pairs(rows: DataFrame, choice: str) -> DataFrame:
     """Pairs (``a`` < ``b``) of one bucket whose signatures leave a similarity of 0.8 open.
 
     ``rows`` has ``bucket``, ``side`` (0, 1, or 2 for both), ``id``, ``group`` and ``marks``.
+    ``choice`` is ``forest``, ``nearest`` (see ``likely_links``) or ``all``.
     """
     out = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -190,9 +211,10 @@ def _open_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
             if (groups == groups[0]).all():
                 continue
             values = np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1)
-            pairs = ids[likely_links(values, side, groups, nearest)]
-            if len(pairs):
-                yield record_batch(out, (pairs.min(1), pairs.max(1)))
+            for rows in (open_links(values, side, groups) if choice == "all" else
+                         [likely_links(values, side, groups, choice == "nearest")]):
+                if len(rows):
+                    yield record_batch(out, (ids[rows].min(1), ids[rows].max(1)))
 
     return rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(run, "a long, b long").distinct()
 
@@ -206,9 +228,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns are not carried.
 
     Equal texts are merged first. Then the pairs that best connect each bucket are verified,
-    and in later rounds also each text with the most similar one of another class in each of
-    its buckets, until a round links nothing new. Two classes stay apart only if all those
-    pairs prove to be less similar than 0.8.
+    next each text with the most similar one of another class in each of its buckets. This
+    merges most classes, which saves the pairs inside them. Last, all open pairs that are left
+    between different classes are verified, so two classes stay apart only if none of their
+    pairs is similar enough.
     A bucket of more than ``BLOCK`` different texts is compared block by block, each pair of
     blocks in a task of its own.
     """
@@ -241,17 +264,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
     classes = tried = None
-    while True:
+    for choice in ("forest", "nearest", "all"):
         grouped = (marked.withColumn("group", F.col("id")) if classes is None else
                    marked.join(classes, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
-        pairs = _open_pairs(grouped, nearest=classes is not None)
+        pairs = _open_pairs(grouped, choice)
         pairs = cut_lineage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        if classes is not None and pairs.isEmpty():
-            break
-        links = cut_lineage(verified(pairs))
+        links = verified(pairs)
         if classes is not None:
-            if links.isEmpty():
-                break
             links = links.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))
         classes = cut_lineage(components(links))
         tried = pairs if tried is None else tried.unionByName(pairs)

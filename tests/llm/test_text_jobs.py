@@ -126,6 +126,18 @@ def test_near_duplicates(spark):
     assert found == expected
 
 
+def classes_by_all_pairs(rows: list[str]) -> list[int]:
+    """The near-duplicate class of each text, by comparing all pairs."""
+    bags = [collections.Counter(tuple(w[at:at + 5]) for at in range(len(w) - 4)) for w in map(str.split, rows)]
+    classes = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    return classes
+
+
 def test_near_duplicates_of_one_template(spark):
     """Copies of one text, each with its own changed words: links between copies are found as by comparing all pairs."""
     r, template = random.Random(7), texts(8, 1, 200)[0].split()
@@ -135,15 +147,20 @@ def test_near_duplicates_of_one_template(spark):
         for at in r.sample(range(200), r.choice([1, 2, 3, 12])):
             words[at] = f"own{i}"
         rows.append((i, " ".join(words)))
-    bags = [collections.Counter(tuple(w[at:at + 5]) for at in range(len(w) - 4)) for w in (text.split() for _, text in rows)]
-    classes = list(range(120))
-    for a in range(120):
-        for b in range(a):
-            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
-                low, high = sorted((classes[a], classes[b]))
-                classes = [low if c == high else c for c in classes]
     found = {x.doc_id: x.class_id for x in near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == dict(enumerate(classes))
+    assert found == dict(enumerate(classes_by_all_pairs([text for _, text in rows])))
+
+
+def test_near_duplicates_linked_by_a_less_likely_pair(spark):
+    """Many pairs are close to the limit, so the pair that links two classes is often not the one that looks most similar."""
+    r, rows = random.Random(2), []
+    for i in range(100):
+        words = [f"w{at}" for at in range(200)]
+        for at in r.sample(range(20, 60), 4):
+            words[at] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    found = {x.doc_id: x.class_id for x in near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(classes_by_all_pairs([text for _, text in rows])))
 
 
 def test_likely_links_connect_a_bucket_with_few_pairs():
