@@ -34,7 +34,18 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
 USER_INFO = re.compile(r"[^\s/?#@\"'<>]+@(?:[A-Za-z0-9.-]+|\[[0-9A-Fa-f:.]+\])(?::[0-9]+)?")
-NUMBER = re.compile(r"[\s:#=.-]{0,4}([A-Za-z]{0,2}[0-9](?:[ -]?[A-Za-z0-9]){4,33})(?![A-Za-z0-9])")
+BEFORE_NUMBER = re.compile(r"[\s:#=.-]{0,4}")
+# Groups after a blank or hyphen belong to the number if they hold a digit or are a check letter, as in 12345678-Z.
+NUMBER = re.compile(r"[A-Za-z]{0,2}[0-9](?:(?:[ -](?=[A-Za-z]*[0-9])|-(?=[A-Za-z](?![A-Za-z0-9])))?[A-Za-z0-9]){4,33}"
+                    r"(?![A-Za-z0-9])")
+# Characters of an international bank account number by country; its groups may be letters only.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBANS = {country: re.compile(rf"[A-Za-z]{{2}}[0-9]{{2}}(?:[ -]?[A-Za-z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+         for length, countries in IBAN_LENGTHS.items() for country in countries.split()}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -43,6 +54,11 @@ def passes_luhn(digits: str) -> bool:
     return (sum(doubled) + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def compact(number: str) -> str:
+    """A number without blanks and hyphens, in capitals."""
+    return re.sub("[ -]", "", number).upper()
+
+
 def passes_iban(number: str) -> bool:
     """The check sum of international bank account numbers."""
     turned = number[4:] + number[:4]
@@ -98,11 +114,15 @@ class SpanFinder:
                 if found:
                     add("login", scheme.start(), found.end(), True)
             elif at >= past["account"]:
-                found = NUMBER.match(text, at + 1)
+                start = BEFORE_NUMBER.match(text, at + 1).end()
+                iban = IBANS.get(text[start:start + 2].upper())
+                found = iban and iban.match(text, start)
+                if not found or not passes_iban(compact(found[0])):
+                    found = NUMBER.match(text, start)
                 if found:
-                    number = re.sub("[ -]", "", found[1]).upper()
+                    number = compact(found[0])
                     coded = number[:2].isalpha()
-                    add("account", *found.span(1), passes_iban(number) if coded and len(number) > 14
+                    add("account", *found.span(), passes_iban(number) if coded and len(number) > 14
                         else sum(map(str.isdigit, number)) >= 6)
         return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 

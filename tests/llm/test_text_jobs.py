@@ -97,6 +97,18 @@ def test_personal_data_cues_and_masks(odd_docs):
     assert personal_data.find_personal_data(odd_docs).where("size(spans) > 0").count() == 0
 
 
+@pytest.mark.parametrize("text, masked", [  # all numbers are made up
+    ("passport 123456789 was issued in Berlin.", "passport <ACCOUNT> was issued in Berlin."),
+    ("IBAN DE89370400440532013000 please pay now", "IBAN <ACCOUNT> please pay now"),
+    ("IBAN GB29 NWBK 6016 1331 9268 19 is ours", "IBAN <ACCOUNT> is ours"),
+    ("ssn 123-45-6789 or so", "ssn <ACCOUNT> or so"),
+    ("konto 12345678-Z und mehr", "konto <ACCOUNT> und mehr"),
+    ("IBAN DE88370400440532013000 fails its check", "IBAN DE88370400440532013000 fails its check"),
+])
+def test_account_numbers_end_before_words(text, masked):
+    assert personal_data.mask(text, personal_data.SpanFinder().find(text)) == masked
+
+
 def test_licences(spark):
     known = licences.known_digests(spark.createDataFrame(list(LICENCES), "licence string, text string"))
     docs = spark.createDataFrame([(1, "Copyright (c) 2020 Someone\n" + MIT.upper()), (2, "x\n* released under the  MIT Licence\ny"),
