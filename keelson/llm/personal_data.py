@@ -34,7 +34,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
 USER_INFO = re.compile(r"[^\s/?#@\"'<>]+@(?:[A-Za-z0-9.-]+|\[[0-9A-Fa-f:.]+\])(?::[0-9]+)?")
-BEFORE_NUMBER = re.compile(r"[\s:#=.-]{0,4}")
+# Between a cue and its number: separators, and a word for "number" in the corpus languages.
+BEFORE_NUMBER = re.compile(r"[\s:#=.-]{0,4}(?:(?i:numbers?|nummer|num[eé]ro|número|num|no|nr|n[°º])(?![^\W\d_])[\s:#=.-]{0,4})?")
 # Groups after a blank or hyphen belong to the number if they hold a digit or are a check letter, as in 12345678-Z.
 NUMBER = re.compile(r"[A-Za-z]{0,2}[0-9](?:(?:[ -](?=[A-Za-z]*[0-9])|-(?=[A-Za-z](?![A-Za-z0-9])))?[A-Za-z0-9]){4,33}"
                     r"(?![A-Za-z0-9])")
@@ -73,8 +74,7 @@ class SpanFinder:
         for anchor, kind in (("@", "email"), ("+", "phone"), ("://", "login"), *((d, "digit") for d in string.digits)):
             self.anchors.add_word(anchor, kind)
         for cue in cues:
-            for form in {cue, cue.upper(), cue.capitalize()}:
-                self.anchors.add_word(form, "account")
+            self.anchors.add_word(cue.lower(), "account")
         self.anchors.make_automaton()
 
     def find(self, text: str) -> list[tuple[int, int, str]]:
@@ -85,7 +85,8 @@ class SpanFinder:
             if valid:
                 spans.append((start, end, kind))
 
-        for at, anchor in self.anchors.iter(text):
+        # Cues count in any case. Only this letter grows in lower case, which would shift the positions.
+        for at, anchor in self.anchors.iter(text.replace("İ", "I").lower()):
             if anchor == "digit":
                 if at >= past["card"]:
                     found = CARD.match(text, at)

@@ -109,6 +109,13 @@ def test_account_numbers_end_before_words(text, masked):
     assert personal_data.mask(text, personal_data.SpanFinder().find(text)) == masked
 
 
+@pytest.mark.parametrize("cue", ["Tax ID ", "Account Number: ", "social security number ", "passport no. ", "İİ PassPort Nr.: ",
+                                 "Kontonummer ", "SSN#"])
+def test_account_cues_in_any_case(cue):
+    text = f"{cue}123456789 is made up"
+    assert personal_data.mask(text, personal_data.SpanFinder().find(text)) == f"{cue}<ACCOUNT> is made up"
+
+
 def test_licences(spark):
     known = licences.known_digests(spark.createDataFrame(list(LICENCES), "licence string, text string"))
     docs = spark.createDataFrame([(1, "Copyright (c) 2020 Someone\n" + MIT.upper()), (2, "x\n* released under the  MIT Licence\ny"),
