@@ -1,4 +1,9 @@
-"""Texts and usual notices of public licences, as (name, text)."""
+"""Texts and usual notices of public licences, as (name, text).
+
+Long texts are files in ``licence_files``, named by their licence.
+"""
+
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -42,7 +47,21 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
 EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def licence_files() -> list[tuple[str, str]]:
+    """Each file as a whole and, since many copies leave out the appendix on how to apply it, up to the end of its terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda file: file.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(name, text), *([(name, terms + end), (name, terms)] if end else [])]
+    return found
+
+
 LICENCES = (
+    *licence_files(),
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
     ("ISC", f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n"

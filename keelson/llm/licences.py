@@ -22,8 +22,8 @@ EQUIVALENT_SPELLINGS = (
 )
 
 
-# A line that names the holder of the rights, which differs between copies of a licence.
-COPYRIGHT_LINE = r"^(?:c )?copyright (?:c |\d{4}\b)|^c \d{4}\b|^all rights reserved$"
+# A line that names the holder of the rights, which differs between copies of a licence, or leaves room for the name.
+COPYRIGHT_LINE = r"^(?:c )?copyright (?:c |\d{4}\b|yyyy\b)|^c \d{4}\b|^all rights reserved$"
 
 
 def canonical_lines(text: Column) -> Column:

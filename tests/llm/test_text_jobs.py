@@ -124,6 +124,19 @@ def test_licences(spark):
     assert rows == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, [])}
 
 
+def test_long_licences(spark):
+    """Entire licence files are found, also with the holder filled in, other line breaks or no appendix."""
+    names = ["Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    whole = {name: max((text for n, text in LICENCES if n == name), key=len) for name in names}
+    apache = whole["Apache-2.0"]
+    docs = [*whole.items(), ("filled in", apache.replace("[yyyy] [name of copyright owner]", "2020 Someone")),
+            ("no appendix", apache[:apache.index("APPENDIX")]), ("a part", apache[:5000])]
+    known = licences.known_digests(spark.createDataFrame(list(LICENCES), "licence string, text string"))
+    found = licences.find_licences(spark.createDataFrame(docs, "doc_id string, text string"), known)
+    assert {r.doc_id: r.licence for r in found.collect()} == {
+        **{name: name for name in names}, "filled in": "Apache-2.0", "no appendix": "Apache-2.0", "a part": None}
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     rows = quality.document_quality(spark, sf001).where("held_out").join(labels, "doc_id").collect()
