@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, base)``, where ``docs`` is what the stage before it
 kept and ``base`` the table folder, and returns the documents that go on, with the
-columns of ``documents``. The last stage returns packed pieces.
+columns of ``documents`` and, from the first stage on, ``row_key``: a number of each row's
+own, since ``doc_id`` may be null or repeated. The last stage returns packed pieces.
 """
 
 from __future__ import annotations
@@ -17,21 +18,24 @@ from keelson.session import checkpoint_root
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, and number the others."""
     labels = spark.read.parquet(f"{base}/labels.parquet").where(~quality.held_out())
     model = quality.fit_quality(docs.where(~quality.held_out()), labels)
     scored = quality.score_quality(docs.select("doc_id", "text", F.struct("*").alias("whole")), model, carry="whole")
-    return scored.where(F.col("score") >= quality.ACCEPTED).select("row.*")
+    return scored.where(F.col("score") >= quality.ACCEPTED).select(
+        "row.*", F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each text."""
-    return docs.join(exact_dedup.exact_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = exact_dedup.exact_groups(docs, "row_key").where("kept").select("row_key")
+    return docs.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return docs.join(near_text.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = near_text.near_duplicates(docs, "row_key").where("kept").select("row_key")
+    return docs.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
