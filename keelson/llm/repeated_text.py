@@ -193,24 +193,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns one row per input row: the id, ``n_bytes``, ``spans`` (array of start and end,
     the maximal removed runs in UTF-8 bytes) and ``kept`` (the remaining bytes, which may
     break off inside a character). Strings are judged on the input; overlaps and repeats
-    within a document count, and all copies of a passage go. Null counts as empty. Ids must
-    be distinct and not null; other columns are not carried.
+    within a document count, and all copies of a passage go. Null counts as empty. Ids may be
+    null or repeated; other columns are not carried.
 
     Fingerprints have 64 bits. Among n strings a pair collides with a chance of about n²/2⁶⁵,
     1 in 10,000 at fifty million; a collision removes one string too many.
     """
     sizes = length, min(CHOICES, length)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"),
-                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    packed_schema = pa.schema([("id", pa.int64()), ("text", pa.binary())])
+    given, text = F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    # Rows find their fingerprints by this id. Rows that share one find each other's too, which
+    # changes nothing: a string that occurs once is in no other row.
+    texts = docs.select(F.coalesce(given, F.xxhash64(text)).alias("id"), given.alias("given"), text.alias("text"))
+    packed_schema = pa.schema([("id", pa.int64()), ("given", pa.int64()), ("text", pa.binary())])
 
     def compress(batches):  # texts meet their fingerprints in shuffles; packed they take a third of the room
         for part in slices(batches, "text"):
-            yield record_batch(packed_schema, (part.column("id"), map(zstandard.ZstdCompressor(1).compress,
+            yield record_batch(packed_schema, (part.column("id"), part.column("given"), map(zstandard.ZstdCompressor(1).compress,
                                                                       part.column("text").to_pylist())))
 
-    packed = texts.mapInArrow(compress, "id long, text binary")
-    short = cut_lineage(_counted(texts, _Representatives(*sizes)))
+    packed = texts.mapInArrow(compress, "id long, given long, text binary")
+    short = cut_lineage(_counted(texts.select("id", "text"), _Representatives(*sizes)))
     with_short = packed.join(short, "id", "left")
     with_mixed = with_short.join(cut_lineage(_mixed(with_short.select("id", "text", "unique"), sizes)), "id", "left")
     long = _counted(with_mixed.select("id", "text", "mixed"), _MixedStarts(*sizes))
@@ -221,7 +223,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         marks = Fingerprints(*sizes)
         for part in slices(batches, "text", 4 << 20):
             rows = []
-            columns = (part.column(name).to_pylist() for name in ("id", "text", "unique", "mixed", "alone"))
+            columns = (part.column(name).to_pylist() for name in ("given", "text", "unique", "mixed", "alone"))
             for doc, text, unique, mixed, alone in zip(*columns):
                 text, spans = zstandard.decompress(text), []
                 if marks.load(text):

@@ -240,6 +240,15 @@ def test_remove_repeats(spark):
         assert bytes(row.kept) == bytes(b for at, b in enumerate(text) if at not in gone)
 
 
+def test_remove_repeats_without_ids(spark):
+    own = texts(12, 5, 300)
+    rows = [(None, own[0]), (None, own[1] + own[2]), (1, own[2] + own[3]), (1, own[4]), (None, None)]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert min(map(len, own)) > 400
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found) == sorted(
+        [(0, own[0]), (0, own[1]), (1, own[3]), (1, own[4]), (0, "")])
+
+
 def test_packing_keeps_every_id(spark, odd_docs):
     from tokenizers import Tokenizer
 
