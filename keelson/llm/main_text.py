@@ -1,22 +1,25 @@
 """Extract the main text of web pages by wrapper induction.
 
-Pages of one host share a wrapper. A few pages of each host are parsed to trees and
-aligned by simple tree matching: nodes that stay the same are template, and the
-element below which most text varies is the content slot. Every page of the host is
-then read at that slot, without template nodes and without parts that are marked as
-menus, adverts, forms or the like.
+Pages of one host share a wrapper, or one per layout. Text blocks are counted over all
+pages: those that most different pages of a host or layout share are template, and the
+element below which most text varies is the content slot. Every page is then read at
+that slot, without template blocks and without parts that are marked as menus, adverts,
+forms or the like.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.batches import record_batch, slices
+from keelson.session import cut_lineage
 
 # Elements that never hold article text, and elements that stand beside it.
 UNSEEN = frozenset(("script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas"))
@@ -129,53 +132,33 @@ def blocks(node: Node, path: str = "") -> list[tuple[str, str]]:
     return found
 
 
-def match_trees(a: Node, b: Node, depth: int = 40) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest order-preserving mapping of equal elements, from the root down."""
-    if a.mark != b.mark or not depth:
-        return 0, []
-    rows, columns = ([k for k in x.kids if isinstance(k, Node) and k.tag not in INLINE and k.tag not in UNSEEN][:200]
-                     for x in (a, b))
-    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-    pairs = {}
-    for i, x in enumerate(rows, 1):
-        for j, y in enumerate(columns, 1):
-            size, pairs[i, j] = match_trees(x, y, depth - 1)
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + size)
-    matched, i, j = [(a, b)], len(rows), len(columns)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            matched += pairs[i, j]
-            i, j = i - 1, j - 1
-    return best[-1][-1] + 1, matched
-
-
-def own_text(node: Node) -> str:
-    """Text of a node and its inline children, blanks joined."""
-    parts = []
-    for kid in node.kids:
-        parts.append(kid if isinstance(kid, str) else own_text(kid) if kid.tag in INLINE else " ")
-    return " ".join("".join(parts).split())
-
-
-def induce(pages: list[Node]) -> set[tuple[str, str]]:
-    """(element, text) of the nodes that all ``pages`` share in the same place: the host's template.
-
-    Needs four pages with different texts, so that copies of a page or a passage that
-    a few pages quote don't pass for template.
-    """
-    different = list({tuple(blocks(page)): page for page in pages}.values())
-    if len(different) < 4:
-        return set()
-    constant = None
-    for other in different[1:]:
-        _, matched = match_trees(different[0], other)
-        same = {(x.mark, own_text(x)) for x, y in matched if own_text(x) and own_text(x) == own_text(y)}
-        constant = same if constant is None else constant & same
-    return constant
+def whole_blocks(node: Node) -> list[tuple[str, str]]:
+    """``blocks`` with those of headers."""
+    return blocks(node, f"/article/{node.mark}")
+
+
+def elements(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """(element, text) of text blocks."""
+    return [(path.rpartition("/")[2], text) for path, text in found]
+
+
+def layout(found: list[tuple[str, str]]) -> str:
+    """Path of the innermost element around the blocks that holds more than half of their text."""
+    sizes = Counter()
+    for path, text in found:
+        sizes[path.rpartition("/")[0]] += len(text)
+    half, around = sum(sizes.values()) / 2, Counter()
+    for path, size in sizes.items():
+        while path:
+            around[path] += size
+            path = path.rpartition("/")[0]
+    return max((path for path, size in around.items() if size > half), key=len, default="")
+
+
+def fingerprint(*parts: str) -> int:
+    """A signed 64-bit hash of some strings."""
+    value = xxhash.xxh3_64_intdigest("\0".join(parts).encode("utf-8", "surrogatepass"))
+    return value - (value >> 63 << 64)
 
 
 def main_text(page: Node, template: set[tuple[str, str]] = frozenset()) -> str:
@@ -202,48 +185,62 @@ def main_text(page: Node, template: set[tuple[str, str]] = frozenset()) -> str:
         if inner is None or inner.tag in ("p", "h1", "h2", "h3", "ul", "ol", "table") or weight(inner) < 0.9 * weight(slot):
             break
         slot = inner
-    return "\n\n".join(text for path, text in blocks(slot, path="/article")
-                       if (path.rpartition("/")[2], text) not in template)
+    return "\n\n".join(element[1] for element in elements(whole_blocks(slot)) if element not in template)
+
 
+def templates(rows: DataFrame) -> DataFrame:
+    """``host`` and ``template``: fingerprints of the blocks that most different pages of the host or of a layout share.
 
-def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      samples: int = 8) -> DataFrame:
+    ``rows`` has ``host`` and ``html``. It takes four different pages, so that copies of a
+    page or a passage that a few pages quote don't pass for template. Counts are added up
+    in each task first, so a host with a third of all pages gathers nowhere.
+    """
+    out = pa.schema([("host", pa.string()), ("layout", pa.int64()), ("page", pa.int64()), ("blocks", pa.list_(pa.int64()))])
+
+    def run(batches):
+        for part in slices(batches, "html"):
+            found = []
+            for html in part.column("html").to_pylist():
+                page = whole_blocks(parse(html))
+                marks = [fingerprint(*element) for element in elements(page)]
+                found.append((fingerprint(layout(page)), fingerprint(*map(str, marks)), sorted(set(marks))))
+            yield record_batch(out, (part.column("host"), *zip(*found)))
+
+    pages = cut_lineage(rows.where("host != ''").select("host", "html")
+                        .mapInArrow(run, "host string, layout long, page long, blocks array<long>")
+                        .dropDuplicates(["host", "page"]))
+    # A page counts for its host and for its layout.
+    scoped = pages.select("host", "blocks", F.explode(F.array(F.xxhash64("host"), F.xxhash64("host", "layout"))).alias("scope"))
+    sizes = scoped.groupBy("scope").agg(F.count("*").alias("pages"), F.min("host").alias("host")).where("pages >= 4")
+    shared = (scoped.select("scope", F.explode("blocks").alias("block")).groupBy("scope", "block")
+              .agg(F.count("*").alias("n")).where("n > 2"))  # more than half of four
+    return (shared.join(sizes, "scope").where("2 * n > pages")
+            .groupBy("host").agg(F.collect_set("block").alias("template")))
+
+
+def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id_col``, ``url_col`` and ``text`` of every page.
 
-    At most ``samples`` pages per host, chosen by a hash of their content, teach its
-    template; partial aggregation keeps one page per host and sample on the way, so a host
-    with a third of all pages gathers nowhere. Pages without a host or from a host with few pages
-    are read by their own structure. Null or empty html gives an empty text. One row comes
-    back per input row, repeated rows included; other columns are not carried.
+    All pages of a host teach its template (see ``templates``). Pages without a host or from
+    a host with few pages are read by their own structure. Null or empty html gives an empty
+    text. One row comes back per input row, repeated rows included; other columns are not
+    carried.
     """
-    template_type = "array<struct<mark:string,text:string>>"
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"),
                         F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z]+://([^/?#]+)", 1)).alias("host"))
-    order = F.xxhash64("html")
-    taught = (rows.where("host != ''").groupBy("host", F.pmod(order, F.lit(samples)).alias("part"))
-              .agg(F.min_by("html", order).alias("html")).groupBy("host").agg(F.collect_list("html").alias("pages")))
-    pair = pa.struct([("mark", pa.string()), ("text", pa.string())])
-    learned = pa.schema([("host", pa.string()), ("template", pa.list_(pair))])
-
-    def learn(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                found = sorted(induce([parse(html) for html in batch.column("pages")[row].as_py()]))
-                yield record_batch(learned, ([batch.column("host")[row].as_py()],
-                                             [[{"mark": mark, "text": text} for mark, text in found]]))
 
     def read(batches):
         for part in slices(batches, "html"):
             texts = []
             for html, template in zip(part.column("html").to_pylist(), part.column("template").to_pylist()):
-                texts.append(main_text(parse(html), {(t["mark"], t["text"]) for t in template or ()}))
+                page, known = parse(html), frozenset(template or ())
+                texts.append(main_text(page, {x for x in elements(whole_blocks(page)) if fingerprint(*x) in known} if known else known))
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("url"), pa.array(texts, pa.string())],
                                              names=["id", "url", "text"])
 
-    templates = taught.mapInArrow(learn, f"host string, template {template_type}")
     schema = f"id {rows.schema['id'].dataType.simpleString()}, url string, text string"
-    return (rows.join(templates, "host", "left").select("id", "url", "html", "template").mapInArrow(read, schema)
+    return (rows.join(templates(rows), "host", "left").select("id", "url", "html", "template").mapInArrow(read, schema)
             .withColumnsRenamed({"id": id_col, "url": url_col}))
 
 

@@ -276,8 +276,23 @@ def test_main_text():
     assert main_text.main_text(main_text.parse("")) == ""
 
 
-def test_template_is_what_pages_share():
-    pages = [main_text.parse(f"<body><div><p>Always here</p><p>{text}</p></div></body>") for text in texts(7, 5)]
-    template = main_text.induce(pages)
-    assert {text for _, text in template} == {"Always here"}
-    assert "Always here" not in main_text.main_text(pages[0], template)
+def main_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"https://host.example/{i}", html) for i, html in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [row.text for row in found.orderBy("page_id").collect()]
+
+
+def test_template_is_what_pages_share(spark):
+    own = texts(7, 5)
+    pages = [f"<body><div><p>Always here</p><p>{text}</p></div></body>" for text in own]
+    assert main_texts(spark, pages) == own
+    assert main_texts(spark, pages[:3] + pages[:1]) == [f"Always here\n\n{text}" for text in own[:3] + own[:1]]
+
+
+def test_template_of_each_layout(spark):
+    """Each layout has a template of its own, behind many elements or deep in others; a page of no layout changes nothing."""
+    own = texts(9, 21)
+    many, deep = "<p></p>" * 300, "<div>" * 60
+    pages = [f"<body><div class='a'>{many}<p>First kind</p><p>{text}</p></div></body>" for text in own[:10]]
+    pages += [f"<body><section>{deep}<p>Second kind</p><p>{text}</p></section></body>" for text in own[10:20]]
+    assert main_texts(spark, [*pages, f"<body><p>{own[20]}</p></body>"]) == own
