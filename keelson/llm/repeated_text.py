@@ -150,7 +150,7 @@ class _MixedStarts:
     def __init__(self, *sizes: int):
         self.sizes = sizes
 
-    def __call__(self, marks: Fingerprints, packed: bytes, mixed: list[int] | None):
+    def __call__(self, marks: Fingerprints, packed: bytes, mixed: list[int] | None, given: int | None):
         if not mixed or not marks.load(zstandard.decompress(packed)):
             return None
         _, count, chosen = marks.stretches()
@@ -213,9 +213,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     packed = texts.mapInArrow(compress, "id long, given long, text binary")
     short = cut_lineage(_counted(texts.select("id", "text"), _Representatives(*sizes)))
-    with_short = packed.join(short, "id", "left")
-    with_mixed = with_short.join(cut_lineage(_mixed(with_short.select("id", "text", "unique"), sizes)), "id", "left")
-    long = _counted(with_mixed.select("id", "text", "mixed"), _MixedStarts(*sizes))
+    with_short = packed.join(short, "id", "left")  # every use takes all columns of packed, to share one shuffle
+    with_mixed = with_short.join(cut_lineage(_mixed(with_short.select("id", "text", "unique", "given"), sizes)), "id", "left")
+    long = _counted(with_mixed.select("id", "text", "mixed", "given"), _MixedStarts(*sizes))
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     out = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("spans", span_type), ("kept", pa.binary())])
 
