@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest small side (in rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest small side, as JSON text in bytes, that is broadcast to every task.
+BROADCAST_BYTES = 32 << 20
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
+def text_bytes(df: DataFrame) -> int:
+    """The size of all rows as JSON text, which bounds what they take as columns but for a few bytes each."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
-    The row count is measured before planning; above the limit the join
-    falls back to a shuffle join, which adaptive execution may still turn
-    into a broadcast once the shuffled size is known.
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_bytes``.
+
+    The size is measured before planning; above the limit the join falls back to a
+    shuffle join, which adaptive execution may still turn into a broadcast once the
+    shuffled size is known.
     """
-    rows = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if rows <= max_rows else small
-    return big.join(side, on, how)
+    return big.join(F.broadcast(small) if text_bytes(small) <= max_bytes else small, on, how)
