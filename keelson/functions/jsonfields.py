@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 def parse(text) -> Column:
     """Parse JSON text into a variant; null for anything but exactly one JSON value.
 
-    The parser itself stops after the first value and ignores what follows. Inside an
-    array with one more element, anything that follows is an error or a further element.
+    The parser itself stops after the first value and ignores what follows. The text is
+    therefore parsed as the first element of an array whose second is a hash of the text: text
+    after the first value, even one that closes the array, can't put that hash second.
     """
     text = F.col(text) if isinstance(text, str) else text
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
-    return F.when(F.size(values) == 2, F.get(values, F.lit(0)))
+    mark = F.xxhash64(text)
+    closed = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    values = F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>")
+    return F.when((F.size(values) == 2) & (F.try_variant_get(F.get(values, F.lit(1)), "$", "bigint") == mark),
+                  F.get(values, F.lit(0)))
 
 
 def as_object(variant) -> Column:

@@ -76,8 +76,8 @@ def archive_logs(archive: DataFrame, path: str, file_bytes: int = ARCHIVE_FILE_B
 
 
 def forward_logs(archive: DataFrame, servers: str, topic: str) -> None:
-    """Forward each raw value unchanged to the raw-log topic."""
-    topics.write_topic(topics.as_records(archive, None, "value", "received_at"), servers, topic)
+    """Forward each raw value unchanged to the raw-log topic, keyed by its arrival number."""
+    topics.write_topic(topics.as_records(archive, "seq", "value", "received_at"), servers, topic)
 
 
 def archive_folder(root: str) -> str:

@@ -250,11 +250,17 @@ def reading_heartbeats(spark: SparkSession, base: str, every: int = 1, tail: int
         phases = per_reading.groupBy("id", F.pmod("_from", F.lit(every)).alias("_phase")).agg(
             F.min("_from").alias("_from"))
         starts = phases.join(starts.drop("_from"), ["id"])
-    pieces = starts.select("id", "_until", F.explode(F.sequence("_from", "_until", F.lit(chunk))).alias("_piece"))
+    return ticks(starts, every, chunk)
+
+
+def ticks(spans: DataFrame, every: int = 1, chunk: int = 3600) -> DataFrame:
+    """A row for every tick of the spans (``id``, ``_from``, ``_until`` in seconds, both included)."""
+    chunk = max(every, chunk // every * every)  # whole steps, so that pieces continue each other
+    pieces = spans.select("id", "_until", F.explode(F.sequence("_from", "_until", F.lit(chunk))).alias("_piece"))
     pieces = pieces.repartition("id", "_piece")
     last = F.least(F.col("_piece") + (chunk - 1), F.col("_until"))
-    ticks = pieces.select("id", F.explode(F.sequence("_piece", last, F.lit(every))).alias("_tick"))
-    return ticks.select("id", to_timestamp("_tick").alias("tick_at"))
+    found = pieces.select("id", F.explode(F.sequence("_piece", last, F.lit(every))).alias("_tick"))
+    return found.select("id", to_timestamp("_tick").alias("tick_at"))
 
 
 READING_HEARTBEATS_SQL = """

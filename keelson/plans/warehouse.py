@@ -36,6 +36,8 @@ def parsed_app_logs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_payloads(logs: DataFrame) -> DataFrame:
+    """Add the parsed payload ``v`` and whether it ``is_object``; of a repeated key, the last value counts."""
+    logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # otherwise such payloads are malformed
     v = js.parse("value")
     return logs.withColumn("v", v).withColumn("is_object", js.is_object(F.col("v")))
 
@@ -205,9 +207,13 @@ def page_log_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def parsed_changes(spark: SparkSession, base: str) -> DataFrame:
     """Change records that are JSON objects, with ``table_name``, ``op_type``, ``kept`` and ``data``."""
-    changes = parse_payloads(one_per_seq(read_table(spark, base, "change_log_raw").select("seq", "value")))
+    return change_fields(parse_payloads(one_per_seq(read_table(spark, base, "change_log_raw").select("seq", "value"))))
+
+
+def change_fields(parsed: DataFrame) -> DataFrame:
+    """The JSON objects among parsed change records, with ``table_name``, ``op_type``, ``kept`` and ``data``."""
     v = F.col("v")
-    return (changes.where("is_object")
+    return (parsed.where("is_object")
                    .withColumn("table_name", js.field_text(v, "$.table"))
                    .withColumn("op_type", js.field_text(v, "$.type"))
                    .withColumn("kept", js.non_empty_text(v, "$.data"))
@@ -236,18 +242,18 @@ def sink_rules(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "sink_rules")
 
 
-def route_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Match kept object-valued changes to the rule for their exact (table, type) and project its columns.
+def _object_changes(changes: DataFrame) -> DataFrame:
+    """Kept changes whose data is a JSON object, with its fields as ``_data``."""
+    data = F.try_variant_get(F.col("v"), "$.data", "map<string,variant>")
+    return changes.where(F.col("kept")).withColumn("_data", data).where(F.col("_data").isNotNull())
+
 
-    The rule table is broadcast after a row-count check. ``data`` keeps only
-    the fields named in ``sink_columns`` (split on commas, white space
+def _cut_to_rule(matched: DataFrame) -> DataFrame:
+    """Keep the fields that each change's rule names.
+
+    ``data`` keeps only the fields in ``sink_columns`` (split on commas, white space
     trimmed); ``pk`` is the text of the field named by ``sink_pk``.
     """
-    data_map = F.try_variant_get(F.col("v"), "$.data", "map<string,variant>")
-    objects = changes.where(F.col("kept")).withColumn("_data", data_map).where(F.col("_data").isNotNull())
-    rules = rules.select(F.col("source_table").alias("table_name"), F.col("operate_type").alias("op_type"),
-                         "sink_type", "sink_table", "sink_columns", "sink_pk")
-    matched = join_small(objects, rules, ["table_name", "op_type"], "inner")
     columns = F.transform(F.split("sink_columns", ","), lambda c: F.regexp_replace(c, r"^\s+|\s+$", ""))
     kept = F.map_filter("_data", lambda k, _: F.array_contains(columns, k))
     pk_value = F.try_element_at("_data", F.col("sink_pk"))
@@ -256,6 +262,47 @@ def route_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:
                           F.to_json(kept).alias("data"))
 
 
+def route_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Match kept object-valued changes to the rule for their exact (table, type) and project its columns.
+
+    The rule table is broadcast if it is small.
+    """
+    rules = rules.select(F.col("source_table").alias("table_name"), F.col("operate_type").alias("op_type"),
+                         "sink_type", "sink_table", "sink_columns", "sink_pk")
+    return _cut_to_rule(join_small(_object_changes(changes), rules, ["table_name", "op_type"], "inner"))
+
+
+def rule_history(rules: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of every rule: one row per (table, type) with its ``versions`` in the order they came into force.
+
+    ``rules`` are those at the start. Each edit sets the whole rule, or removes it, from its
+    ``edited_at`` on; of edits at the same time the one with the larger ``seq`` is later.
+    """
+    # Versions sort by time, then number; the one at the start has neither and comes first.
+    def versions(rows: DataFrame, since, seq, removed) -> DataFrame:
+        version = F.struct(since.cast("timestamp").alias("since"), seq.cast("long").alias("seq"), removed.alias("removed"),
+                           "sink_type", "sink_table", "sink_columns", "sink_pk")
+        return rows.select(F.col("source_table").alias("table_name"), F.col("operate_type").alias("op_type"),
+                           version.alias("version"))
+
+    both = versions(rules, F.lit(None), F.lit(None), F.lit(False)).unionByName(
+        versions(one_per_seq(edits), F.col("edited_at"), F.col("seq"), F.col("deleted")))
+    return both.groupBy("table_name", "op_type").agg(F.array_sort(F.collect_list("version")).alias("versions"))
+
+
+def route_by_history(changes: DataFrame, history: DataFrame) -> DataFrame:
+    """As :func:`route_changes`, by the rule in force when each change was received (``received_at``).
+
+    A change finds its version in the list of its own rule, so edits add no rows to the join.
+    """
+    matched = join_small(_object_changes(changes), history, ["table_name", "op_type"])
+    at = F.col("received_at")
+    in_force = F.get(F.reverse(F.filter("versions", lambda v: v["since"].isNull() | (v["since"] <= at))), F.lit(0))
+    ruled = matched.withColumn("_rule", in_force).where("NOT _rule.removed")
+    return _cut_to_rule(ruled.withColumns({name: F.col("_rule")[name]
+                                           for name in ("sink_type", "sink_table", "sink_columns", "sink_pk")}))
+
+
 def change_routing(spark: SparkSession, base: str) -> DataFrame:
     """Kept change records routed by their table and operation, with only the rule's columns."""
     routed = route_changes(parsed_changes(spark, base), sink_rules(spark, base))
@@ -327,8 +374,16 @@ FROM c GROUP BY ALL
 """
 
 
-def read_sink_rules(spark: SparkSession, url: str, table: str = "sink_rules",
+def read_sink_rules(spark: SparkSession, url: str, table: str = "sink_rules", camel: bool = True,
                     properties: dict[str, str] | None = None) -> DataFrame:
-    """The routing rules read through a database connection, with camelCase column names."""
+    """The routing rules read through a database connection, with camelCase column names.
+
+    Routing takes the names as stored (``camel=False``).
+    """
     from keelson.sources.jdbc import read_jdbc
-    return read_jdbc(spark, url, table, camel=True, properties=properties)
+    return read_jdbc(spark, url, table, camel=camel, properties=properties)
+
+
+def read_rule_history(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """The rules at the start and their edits, read through a database connection."""
+    return rule_history(*(read_sink_rules(spark, url, table, False, properties) for table in ("sink_rules", "rule_edits")))

@@ -35,12 +35,18 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
                                 "partition", "offset", "timestamp")
 
 
-def producer_options(servers: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
-    options = {"kafka.bootstrap.servers": servers, "topic": topic, **PRODUCER_OPTIONS}
+def producer_options(servers: str, topic: str | None = None, extra: dict[str, str] | None = None) -> dict[str, str]:
+    """Options of the Kafka sink. Without ``topic``, each record names its own in a column ``topic``."""
+    options = {"kafka.bootstrap.servers": servers, **({"topic": topic} if topic else {}), **PRODUCER_OPTIONS}
     options.update(extra or {})
     return options
 
 
+def numbered(messages: DataFrame) -> DataFrame:
+    """Topic records as log messages: ``partition``, ``offset``, ``seq`` (the record's key) and ``value``."""
+    return messages.select("partition", "offset", F.col("key").try_cast("long").alias("seq"), "value")
+
+
 def as_records(df: DataFrame, key: str | Column | None, value: str | Column,
                timestamp: str | Column | None = None, partition: str | Column | None = None) -> DataFrame:
     """Shape rows as Kafka records: string ``key`` and ``value``, optional ``timestamp`` and ``partition``."""
@@ -55,7 +61,7 @@ def as_records(df: DataFrame, key: str | Column | None, value: str | Column,
     return df.select(*cols)
 
 
-def write_topic(records: DataFrame, servers: str, topic: str, checkpoint: str | None = None,
+def write_topic(records: DataFrame, servers: str, topic: str | None = None, checkpoint: str | None = None,
                 extra: dict[str, str] | None = None):
     """Publish Kafka-shaped records with the producer settings above (batch or stream)."""
     options = producer_options(servers, topic, extra)

@@ -26,6 +26,7 @@ class BatchState:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.written: set[str] = set()
 
     def path(self, name: str, batch_id) -> str:
         return os.path.join(self.folder, name, f"batch_id={batch_id}")
@@ -78,6 +79,19 @@ class BatchState:
 
     def save(self, name: str, batch_id, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        self.written.add(self.path(name, batch_id))
+
+    def replace(self, name: str, batch_id: int, df: DataFrame) -> None:
+        """Save a whole snapshot and remove the one before the last, if this run wrote it.
+
+        A batch that is repeated reads the snapshot of the batch before it, never an older one.
+        """
+        self.save(name, batch_id, df)
+        old = self.path(name, batch_id - 2)
+        if old in self.written:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(old)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.written.remove(old)
 
     def last_batch(self, name: str) -> int | None:
         """Largest batch id with a snapshot ``name``, or None."""

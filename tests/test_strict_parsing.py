@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from keelson.functions import jsonfields
+import pytest
+
 from keelson.functions.numbers import strict_integer
+from keelson.plans.warehouse import parse_payloads
 
 
 def test_numbers_with_anything_around_them_are_rejected(spark):
@@ -12,8 +14,11 @@ def test_numbers_with_anything_around_them_are_rejected(spark):
     assert [r.n for r in rows] == [4, 4, -4] + [None] * 8
 
 
-def test_payloads_hold_exactly_one_object(spark):
-    texts = ['{"a":1}', ' {"a":1} ', '{"a":1,"a":2}', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[]", "null", "", None]
-    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select(jsonfields.parse("t").alias("v"))
-    rows = parsed.select(jsonfields.is_object("v").alias("ok")).collect()
-    assert [bool(r.ok) for r in rows] == [True, True, True] + [False] * 7
+@pytest.mark.parametrize("repeated_keys", ["true", "false"])
+def test_payloads_hold_exactly_one_object(spark, repeated_keys):
+    """Whatever the session says of repeated keys. The malformed payloads are made up for the test."""
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1,"a":2}', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1},0]',
+             '{"a":1},2] trailing', '{"a":1},', "[]", "null", "", None]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", repeated_keys)
+    rows = parse_payloads(spark.createDataFrame([(t,) for t in texts], "value string")).select("is_object").collect()
+    assert [bool(r.is_object) for r in rows] == [True, True, True] + [False] * 10
