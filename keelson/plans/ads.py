@@ -81,3 +81,35 @@ SELECT make_timestamp((ts - ts % 3600) * 1000000) AS window_start,
        province, ad_id, count(*) AS clicks
 FROM (SELECT DISTINCT seq, ts, province, ad_id FROM ad_click_log) GROUP BY ALL
 """
+
+
+def ad_purchase_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks, purchases and buyers per (province, ad), each purchase credited to the buyer's last click before it.
+
+    Clicks and purchases are put in one order per user, clicks first where times are equal,
+    and the last click is carried along with the bucketed scan, so a user with very many
+    clicks is spread over tasks and no click meets a purchase it isn't credited with.
+    """
+    def feed(name: str, is_click: bool) -> DataFrame:
+        rows = read_table(spark, base, name)
+        rows = rows if is_click else rows.where("behavior = 'buy' AND ts IS NOT NULL")
+        click = F.struct("ts", "seq", "province", "ad_id") if is_click else \
+            F.lit(None).cast("struct<ts:bigint,seq:bigint,province:string,ad_id:bigint>")
+        return rows.select("user_id", "ts", "seq", F.lit(not is_click).alias("bought"), click.alias("click"))
+
+    both = feed("ad_click_log", True).unionByName(feed("behavior_log", False))
+    seen = scan.max_before(both, ["user_id"], ["ts", "bought", "seq"], "click", "last_click", unique=["bought", "seq"])
+    credited = seen.withColumn("click", F.when(F.col("bought"), F.col("last_click")).otherwise(F.col("click")))
+    return credited.where("click IS NOT NULL").groupBy("click.province", "click.ad_id").agg(
+        F.count_if(~F.col("bought")).alias("clicks"), F.count_if("bought").alias("purchases"),
+        F.count_distinct(F.when(F.col("bought"), F.col("user_id"))).alias("buyers"))
+
+
+AD_PURCHASE_ATTRIBUTION_SQL = """
+WITH clicks AS (SELECT DISTINCT ON (seq) * FROM ad_click_log),
+buys AS (SELECT DISTINCT ON (seq) seq, user_id, ts FROM behavior_log WHERE behavior = 'buy' AND ts IS NOT NULL),
+credited AS (SELECT b.seq, b.user_id, arg_max(c.seq, (c.ts, c.seq)) AS click
+             FROM buys b JOIN clicks c ON c.user_id = b.user_id AND c.ts <= b.ts GROUP BY ALL)
+SELECT province, ad_id, count(DISTINCT c.seq) AS clicks, count(b.seq) AS purchases, count(DISTINCT b.user_id) AS buyers
+FROM clicks c LEFT JOIN credited b ON b.click = c.seq GROUP BY ALL
+"""
