@@ -21,9 +21,9 @@ def parse(text) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     mark = F.xxhash64(text)
     closed = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
-    values = F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>")
-    return F.when((F.size(values) == 2) & (F.try_variant_get(F.get(values, F.lit(1)), "$", "bigint") == mark),
-                  F.get(values, F.lit(0)))
+    parsed = F.array(F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>"))  # named by the function below
+    exact = F.filter(parsed, lambda values: (F.size(values) == 2) & (F.try_variant_get(values[1], "$", "bigint") == mark))
+    return F.get(F.transform(exact, lambda values: values[0]), F.lit(0))
 
 
 def as_object(variant) -> Column:

@@ -36,10 +36,13 @@ def parsed_app_logs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_payloads(logs: DataFrame) -> DataFrame:
-    """Add the parsed payload ``v`` and whether it ``is_object``; of a repeated key, the last value counts."""
+    """Add the parsed payload ``v`` and whether it ``is_object``; of a repeated key, the last value counts.
+
+    The payload is generated as a row, one for one: filters and fields then use the parsed
+    value, where a plain column would be parsed again for each of them.
+    """
     logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # otherwise such payloads are malformed
-    v = js.parse("value")
-    return logs.withColumn("v", v).withColumn("is_object", js.is_object(F.col("v")))
+    return logs.select("*", F.explode(F.array(js.parse("value"))).alias("v")).withColumn("is_object", js.is_object(F.col("v")))
 
 
 def _is_string_one(v: Column, path: str) -> Column:
