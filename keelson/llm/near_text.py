@@ -24,9 +24,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 5  # a pair of similarity 0.8 shares no band with a chance of 3 in a million
 REGISTERS = BANDS * BAND_ROWS
-# Signatures estimate 0.8 with a standard error of 0.032; pairs estimated this low are not verified.
-OPEN_FROM = 0.68
+# Signatures estimate 0.8 with a standard error of 0.032. Pairs estimated below this are not verified: a few in a million at 0.8.
+OPEN_FROM = 0.65
 BLOCK = 2048  # texts of one band value that a task compares at a time
+BLOCK_WORDS = 16_000_000  # and their words together
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,8 +118,9 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _signed(texts: DataFrame) -> DataFrame:
-    """``id``, ``digest``, ``marks`` (a byte per register) and ``bands`` of texts; no bands if there are no words."""
-    out = pa.schema([("id", pa.int64()), ("digest", pa.binary()), ("marks", pa.binary()), ("bands", pa.list_(pa.int64()))])
+    """``id``, ``digest``, ``size`` (of the multiset), ``marks`` (a byte per register) and ``bands``; no bands if there are no words."""
+    out = pa.schema([("id", pa.int64()), ("digest", pa.binary()), ("size", pa.int64()), ("marks", pa.binary()),
+                     ("bands", pa.list_(pa.int64()))])
 
     def run(batches):
         hashes = WordHashes()
@@ -126,18 +128,27 @@ def _signed(texts: DataFrame) -> DataFrame:
             bags = [shingles(text, hashes) for text in part.column("text").to_pylist()]
             found = signatures(bags)
             keys = band_keys(found).view(np.int64)
-            yield record_batch(out, (part.column("id"), part.column("digest"),
+            yield record_batch(out, (part.column("id"), part.column("digest"), [int(counts.sum()) for _, counts in bags],
                                      [row.tobytes() for row in found.astype(np.uint8)],
                                      [row if len(bag[0]) else [] for row, bag in zip(keys, bags)]))
 
-    return texts.mapInArrow(run, "id long, digest binary, marks binary, bands array<long>")
+    return texts.mapInArrow(run, "id long, digest binary, size long, marks binary, bands array<long>")
+
+
+def _values(column: pa.Array) -> np.ndarray:
+    """A column as an array: of numbers, or of one object per row."""
+    if pa.types.is_integer(column.type):
+        return column.to_numpy(zero_copy_only=False).astype(np.int64)
+    values = np.empty(len(column), object)
+    values[:] = [value.values.to_numpy() for value in column] if pa.types.is_list(column.type) else column.to_pylist()
+    return values
 
 
 def _buckets(batches, names: tuple[str, ...], key: str) -> Iterator[list[np.ndarray]]:
     """Runs of rows with equal ``key`` from batches sorted by it, as one array per column."""
     rest = None
     for batch in batches:
-        columns = [np.array(batch.column(name).to_pylist(), object if name == "marks" else np.int64) for name in names]
+        columns = [_values(batch.column(name)) for name in names]
         if rest is not None:
             columns = [np.concatenate(pair) for pair in zip(rest, columns)]
         keys = columns[names.index(key)]
@@ -178,47 +189,96 @@ def likely_links(values: np.ndarray, side: np.ndarray, groups: np.ndarray, neare
     return np.array(found, np.int64).reshape(-1, 2)
 
 
-def open_links(values: np.ndarray, side: np.ndarray, groups: np.ndarray, held: int = 100_000) -> Iterator[np.ndarray]:
-    """Rows of all pairs of a bucket that join two groups and may be similar enough, about ``held`` at a time."""
-    columns, waiting, size = np.ascontiguousarray(values.T), [], 0
-    for i in range(len(values) - 1):
-        other = groups[i + 1:] != groups[i]
-        if side[i] < 2:
-            other &= side[i + 1:] != side[i]
+class OpenPairs:
+    """Pairs of a bucket that may be similar enough but don't share a group yet, one text after the other.
+
+    A pair counts only in the first band that its texts share, so no other bucket has it.
+    """
+
+    def __init__(self, band: int, side: np.ndarray, groups: np.ndarray, marks: np.ndarray):
+        self.columns = np.ascontiguousarray(np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1).T)
+        self.band, self.side, self.groups = band, side, groups
+
+    def of(self, i: int) -> np.ndarray:
+        """Rows after ``i`` that form an open pair with it."""
+        other = self.groups[i + 1:] != self.groups[i]
+        if self.side[i] < 2:
+            other &= self.side[i + 1:] != self.side[i]
         rest = np.flatnonzero(other) + i + 1
-        if len(rest):
-            agree = np.add.reduce(columns[:, rest] == columns[:, i:i + 1], 0, np.uint8)
-            found = rest[agree >= OPEN_FROM * len(columns)]
-            waiting.append(np.column_stack((np.full(len(found), i), found)))
-            size += len(found)
-        if size >= held:
-            yield np.concatenate(waiting)
-            waiting, size = [], 0
-    if size:
-        yield np.concatenate(waiting)
+        if not len(rest):
+            return rest
+        equal = self.columns[:, rest] == self.columns[:, i:i + 1]
+        likely = np.add.reduce(equal, 0, np.uint8) >= OPEN_FROM * len(equal)
+        rest, equal = rest[likely], equal[:self.band * BAND_ROWS, likely]
+        return rest[~equal.reshape(self.band, BAND_ROWS, len(rest)).all(1).any(0)]
+
 
+def similar(own: np.ndarray, others: list[np.ndarray], present: np.ndarray) -> np.ndarray:
+    """Which of ``others`` share enough occurrences with ``own``. ``present`` is all false, with a place for each."""
+    sizes = np.array([len(other) for other in others])
+    present[own] = True
+    shared = np.add.reduceat(present[np.concatenate(others)], np.cumsum(sizes) - sizes, dtype=np.int64)
+    present[own] = False
+    return shared >= SIMILARITY * (len(own) + sizes - shared)
 
-def _open_pairs(rows: DataFrame, choice: str) -> DataFrame:
-    """Pairs (``a`` < ``b``) of one bucket whose signatures leave a similarity of 0.8 open.
+
+def _likely_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each bucket that best connect it, see ``likely_links``.
 
     ``rows`` has ``bucket``, ``side`` (0, 1, or 2 for both), ``id``, ``group`` and ``marks``.
-    ``choice`` is ``forest``, ``nearest`` (see ``likely_links``) or ``all``.
     """
     out = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(batches):
         for _, side, ids, groups, marks in _buckets(batches, ("bucket", "side", "id", "group", "marks"), "bucket"):
-            if (groups == groups[0]).all():
-                continue
-            values = np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1)
-            for rows in (open_links(values, side, groups) if choice == "all" else
-                         [likely_links(values, side, groups, choice == "nearest")]):
-                if len(rows):
-                    yield record_batch(out, (ids[rows].min(1), ids[rows].max(1)))
+            if (groups != groups[0]).any():
+                found = likely_links(np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1), side, groups, nearest)
+                yield record_batch(out, (ids[found].min(1), ids[found].max(1)))
 
     return rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(run, "a long, b long").distinct()
 
 
+def _remaining_links(rows: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join groups, after verifying all open pairs of every bucket where they meet.
+
+    ``rows`` is as for ``_likely_pairs``, with the ``band`` of the bucket. First each bucket names the texts that have an
+    open pair, then those bring their shingles. Pairs never leave the task, and a link that
+    connects nothing new isn't looked for, so what is written grows with the texts alone.
+    """
+    names = ("bucket", "band", "side", "id", "group", "marks")
+
+    def needed(batches):
+        for bucket, band, side, ids, groups, marks in _buckets(batches, names, "bucket"):
+            some = np.zeros(len(ids), bool)
+            if (groups != groups[0]).any():
+                pairs = OpenPairs(band[0], side, groups, marks)
+                for i in range(len(ids) - 1):
+                    found = pairs.of(i)
+                    some[found] = True
+                    some[i] |= len(found) > 0
+            yield record_batch(pa.schema([("bucket", pa.int64()), ("id", pa.int64())]), (bucket[some], ids[some]))
+
+    def verify(batches):
+        for _, band, side, ids, groups, marks, found in _buckets(batches, (*names, "found"), "bucket"):
+            pairs, links = OpenPairs(band[0], side, groups, marks), []
+            places, flat = np.unique(np.concatenate(found), return_inverse=True)
+            found = np.split(flat, np.cumsum([len(own) for own in found])[:-1])
+            present = np.zeros(len(places), bool)
+            for i in range(len(ids) - 1):
+                others = pairs.of(i)
+                if len(others):
+                    for j in others[similar(found[i], [found[j] for j in others], present)]:
+                        if groups[i] != groups[j]:
+                            links.append((ids[i], ids[j]))
+                            groups[groups == groups[j]] = groups[i]
+            yield record_batch(pa.schema([("a", pa.int64()), ("b", pa.int64())]), np.array(links, np.int64).reshape(-1, 2).T)
+
+    dealt = rows.repartition("bucket").sortWithinPartitions("bucket", "id")
+    texts = cut_lineage(dealt.mapInArrow(needed, "bucket long, id long"))
+    complete = rows.join(texts, ["bucket", "id"]).join(shingled, "id")
+    return complete.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(verify, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Classes of texts linked by a weighted Jaccard similarity of 0.8 or more on five-word shingles.
 
@@ -230,27 +290,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal texts are merged first. Then the pairs that best connect each bucket are verified,
     next each text with the most similar one of another class in each of its buckets. This
     merges most classes, which saves the pairs inside them. Last, all open pairs that are left
-    between different classes are verified, so two classes stay apart only if none of their
-    pairs is similar enough.
-    A bucket of more than ``BLOCK`` different texts is compared block by block, each pair of
-    blocks in a task of its own.
+    between different classes are verified where their bucket lies, so two classes stay apart
+    only if none of their pairs is similar enough.
+    A bucket of more than ``BLOCK`` different texts, or ``BLOCK_WORDS`` words, is compared block
+    by block, each pair of blocks in a task of its own.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2(F.col("text").cast("binary"), 256)))
     signed = cut_lineage(_signed(texts).groupBy("digest").agg(
-        F.min("id").alias("id"), F.min_by(F.struct("marks", "bands"), "id").alias("signed"))
+        F.min("id").alias("id"), F.min_by(F.struct("size", "marks", "bands"), "id").alias("signed"))
         .select("digest", "id", "signed.*"))
 
-    banded = signed.select("id", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(banded.join(crowded, "band"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    banded = signed.select("id", "size", F.posexplode("bands").alias("band", "key"))
+    crowded = banded.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("words")).where("n > 1")
+    members = cut_lineage(banded.drop("size").join(crowded, "key"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("words") / BLOCK_WORDS)).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     # A row goes to each pair of blocks that holds its own block.
     spread = members.withColumns({"blocks": blocks, "own": own}).select(
-        "band", "id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        "band", "key", "id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     placed = spread.select(
-        F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "id",
+        "band", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "id",
         F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"))
     marked = placed.join(signed.select("id", "marks"), "id")
 
@@ -263,17 +323,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pairs.join(a, "a").join(b, "b").where(
             shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
-    classes = tried = None
-    for choice in ("forest", "nearest", "all"):
-        grouped = (marked.withColumn("group", F.col("id")) if classes is None else
-                   marked.join(classes, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
-        pairs = _open_pairs(grouped, choice)
-        pairs = cut_lineage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        links = verified(pairs)
-        if classes is not None:
-            links = links.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))
-        classes = cut_lineage(components(links))
-        tried = pairs if tried is None else tried.unionByName(pairs)
+    def grouped(classes: DataFrame) -> DataFrame:
+        return marked.join(classes, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+
+    def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+        return cut_lineage(components(links.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))))
+
+    first = cut_lineage(_likely_pairs(marked.withColumn("group", F.col("id")), False))
+    classes = cut_lineage(components(verified(first)))
+    second = cut_lineage(_likely_pairs(grouped(classes), True).join(first, ["a", "b"], "left_anti"))
+    classes = merged(classes, verified(second))
+    classes = merged(classes, _remaining_links(grouped(classes), shingled))
     by_text = signed.select("digest", "id").join(classes, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("class_id"))
     return texts.select("id", "digest").join(by_text, "digest").select(

@@ -296,3 +296,20 @@ def test_template_of_each_layout(spark):
     pages = [f"<body><div class='a'>{many}<p>First kind</p><p>{text}</p></div></body>" for text in own[:10]]
     pages += [f"<body><section>{deep}<p>Second kind</p><p>{text}</p></section></body>" for text in own[10:20]]
     assert main_texts(spark, [*pages, f"<body><p>{own[20]}</p></body>"]) == own
+
+
+def test_open_pairs_are_compared_once_and_exactly():
+    """Over all bands, each pair of a bucket is open in at most one; shared occurrences decide exactly."""
+    r = np.random.default_rng(2)
+    marks = np.tile(r.integers(0, 256, near_text.REGISTERS, np.uint8), (30, 1))
+    for row in marks:
+        row[r.choice(near_text.REGISTERS, 20, False)] = r.integers(0, 256, 20)
+    seen = collections.Counter()
+    for band in range(near_text.BANDS):
+        pairs = near_text.OpenPairs(band, np.full(30, 2), np.arange(30), [row.tobytes() for row in marks])
+        own = marks[:, band * near_text.BAND_ROWS:(band + 1) * near_text.BAND_ROWS]
+        seen.update((i, int(j)) for i in range(29) for j in pairs.of(i) if (own[i] == own[j]).all())
+    assert set(seen.values()) == {1} and len(seen) > 400
+    present = np.zeros(20, bool)
+    texts = [np.arange(8), np.arange(10), np.arange(2, 12), np.arange(1)]
+    assert near_text.similar(np.arange(10), texts, present).tolist() == [True, True, False, False] and not present.any()
