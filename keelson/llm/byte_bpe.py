@@ -173,14 +173,17 @@ class TextEncoder:
         self.vocabulary = Vocabulary(ranks, memory)
         self.words: dict[str, bytes] = memory.setdefault("words", {})  # each with the space before it
         self.pieces: dict[str, bytes] = memory.setdefault("pieces", {})
+        self.older: dict[str, bytes] = memory.setdefault("older", {})  # pieces from before the last clearing
         self.split = regex.compile(pattern).findall
 
     def _piece(self, piece: str) -> bytes:
         packed = self.pieces.get(piece)
         if packed is None:
-            data = piece.encode()
-            whole = self.vocabulary.ranks.get(data)
-            packed = array("I", PrefixEncoding(self.vocabulary, data).ids() if whole is None else (whole,)).tobytes()
+            packed = self.older.get(piece)
+            if packed is None:
+                data = piece.encode()
+                whole = self.vocabulary.ranks.get(data)
+                packed = array("I", PrefixEncoding(self.vocabulary, data).ids() if whole is None else (whole,)).tobytes()
             if len(piece) <= 64:
                 self.pieces[piece] = packed
         return packed
@@ -195,8 +198,11 @@ class TextEncoder:
         return packed
 
     def encode(self, text: str) -> bytes:
-        if len(self.words) > KEPT_WORDS or len(self.pieces) > KEPT_WORDS:
+        if len(self.words) > KEPT_WORDS:
             self.words.clear()
+        if len(self.pieces) > KEPT_WORDS // 2:  # pieces used since the last time stay
+            self.older.clear()
+            self.older.update(self.pieces)
             self.pieces.clear()
             self.vocabulary.neighbours.clear()
         words = self.CUT.split(text) if text[:1].isspace() or text[-1:].isspace() or self.WIDE_GAP.search(text) \

@@ -51,20 +51,22 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     ``known`` comes from ``known_digests``. ``licence`` names the known licence that the
     entire text is, else null. ``notices`` lists, by name, the known licences that entire
     lines state (empty if none). Texts without words have a null digest and match nothing.
-    Rows that repeat an id are merged, the smallest values staying. Other columns are not
-    carried. Only lines that match are regrouped by id, as distinct names, so neither long
+    One row comes back per input row, also where ids are null or repeated. Other columns are
+    not carried. Only lines that match are regrouped by row, as distinct names, so neither long
     texts nor common notices gather in a task.
     """
-    texts = docs.select(F.col(id_col).alias("id"), canonical_lines(F.coalesce(F.col(text_col), F.lit(""))).alias("lines"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                        canonical_lines(F.coalesce(F.col(text_col), F.lit(""))).alias("lines"))
     whole = F.when(F.size("lines") > 0, digest(F.array_join("lines", " ")))
-    parts = texts.select("id", F.explode(F.concat(
+    parts = texts.select("row", "id", F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), whole.alias("digest"))),
         F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), digest(line).alias("digest"))))).alias("part"))
-    found = parts.select("id", "part.*").join(known, "digest", "left").where("whole or licence is not null")
-    return found.groupBy("id").agg(
+    found = parts.select("row", "id", "part.*").join(known, "digest", "left").where("whole or licence is not null")
+    return found.groupBy("row", "id").agg(
         F.min(F.when(F.col("whole"), F.col("digest"))).alias("text_digest"),
         F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"),
-        F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices")).withColumnRenamed("id", id_col)
+        F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices")).drop("row") \
+        .withColumnRenamed("id", id_col)
 
 
 def document_licences(spark: SparkSession, base: str) -> DataFrame:

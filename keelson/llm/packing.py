@@ -24,6 +24,10 @@ KEPT_WORDS = 1_200_000  # encoded words kept per worker process; a bound on memo
 GAPS = re.compile("[\t-\r \x85\xa0  -     　]+")
 PLAIN_GAPS = re.compile("[\x1c-\x1f]")
 
+# A word whose last letter or digit is followed by ASCII punctuation, without characters that lower case or
+# normalisation would treat by context. Both parts are always encoded apart, and case doesn't matter.
+STEM = re.compile(r"([\x00-\xff]*[A-Za-z0-9À-ÖØ-öø-ÿ])([!-/:-@\[-`{-~]*)")
+
 
 class WordTokenizer:
     """Packed ids of texts under a tokenizer that drops white space and never joins words across it."""
@@ -36,13 +40,19 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.words = words
 
+    def _new(self, words: set[str]) -> dict[str, bytes]:
+        """Packed ids of words that aren't known as a whole; their stems and endings are looked up first."""
+        parts = {word: (found[1].lower(), found[2]) if (found := STEM.fullmatch(word)) else (word, "") for word in words}
+        new = list({part for pair in parts.values() for part in pair if part not in self.words})
+        self.words.update((part, array("I", encoding.ids).tobytes())
+                          for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        return {word: self.words[stem] + self.words[ending] for word, (stem, ending) in parts.items()}
+
     def encode(self, text: str) -> bytes:
         words = GAPS.split(text) if PLAIN_GAPS.search(text) else text.split()
         packed = list(map(self.words.get, words))
         if None in packed:
-            new = list({word for word, ids in zip(words, packed) if ids is None})
-            found = {word: array("I", encoding.ids).tobytes()
-                     for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+            found = self._new({word for word, ids in zip(words, packed) if ids is None})
             packed = [found[word] if ids is None else ids for word, ids in zip(words, packed)]
             if len(self.words) > KEPT_WORDS:
                 self.words.clear()

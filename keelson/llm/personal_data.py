@@ -96,7 +96,7 @@ class SpanFinder:
                 if at >= past["ip"] and at >= past["run"]:
                     found = IP.match(text, at)
                     if found:
-                        add("ip", at, found.end(), all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in found.groups()))
+                        add("ip", at, found.end(), all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in found.groups())))
                     else:  # no later start in this run of digits can match either
                         past["run"] = DIGITS.match(text, at).end()
             elif anchor == "email":

@@ -51,6 +51,7 @@ class PositiveUnlabelledModel:
 
     def __init__(self, prior: float, steps: int = 3000, rate: float = 0.05, decay: float = 1e-4):
         self.prior, self.steps, self.rate, self.decay = prior, steps, rate, decay
+        self.mean, self.scale, self.weights = 0.0, 1.0, np.zeros(N_FEATURES + 1)  # not fitted: every text scores 0.5
 
     def fit(self, positive: np.ndarray, unlabelled: np.ndarray) -> PositiveUnlabelledModel:
         self.mean, self.scale = unlabelled.mean(0), unlabelled.std(0) + 1e-6
@@ -95,7 +96,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", labe
     """Fit on at most ``sample_rows`` positives and as many unlabelled texts, chosen by a hash of their id.
 
     The class prior is the share of label 1 among all labelled rows. Labels of 0 serve
-    nothing else. Null labels are ignored. Without any positive the fit is refused.
+    nothing else. Null labels are ignored. Without any positive, as when there are no
+    documents, nothing can be learned and every text scores 0.5.
     """
     def drawn(ids: DataFrame) -> DataFrame:
         return ids.orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
@@ -112,7 +114,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", labe
         if doc in rows:
             (trusted if is_trusted else mixed).append(rows[doc])
     if not trusted:
-        raise ValueError("no positive label to learn from")
+        return PositiveUnlabelledModel(0.5)
     return PositiveUnlabelledModel(min(prior, 0.99)).fit(np.array(trusted), np.array(mixed))
 
 

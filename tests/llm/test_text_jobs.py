@@ -313,3 +313,20 @@ def test_open_pairs_are_compared_once_and_exactly():
     present = np.zeros(20, bool)
     texts = [np.arange(8), np.arange(10), np.arange(2, 12), np.arange(1)]
     assert near_text.similar(np.arange(10), texts, present).tolist() == [True, True, False, False] and not present.any()
+
+
+def test_long_runs_of_digits(spark):
+    """More digits than Python turns into a number; made up."""
+    finder = personal_data.SpanFinder()
+    assert [s[2] for s in finder.find("0" * 5000 + "1.2.3.4")] == ["ip"]
+    assert finder.find("7" * 5000 + ".2.3.4") == []
+
+
+def test_licences_of_rows_without_ids(spark):
+    known = licences.known_digests(spark.createDataFrame(list(LICENCES), "licence string, text string"))
+    docs = spark.createDataFrame([(None, MIT), (None, "released under the MIT licence"), (None, None), (1, "x"), (1, "x")],
+                                 "doc_id long, text string")
+    found = licences.find_licences(docs, known).collect()
+    assert sorted(((r.doc_id, r.licence, r.notices) for r in found), key=str) == sorted(
+        [(None, "MIT", []), (None, "MIT", ["MIT"]), (None, None, []), (1, None, []), (1, None, [])], key=str)
+    assert licences.find_licences(docs.limit(0), known).count() == 0
