@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, base)``, where ``docs`` is what the stage before it
 kept and ``base`` the table folder, and returns the documents that go on, with the
-columns of ``documents`` and, from the first stage on, ``row_key``: a number of each row's
-own, since ``doc_id`` may be null or repeated. The last stage returns packed pieces.
+columns of ``documents``. From the first stage on, a last column numbers the rows, since
+``doc_id`` may be null or repeated. It is called ``row_key``, followed by underscores if
+``documents`` has that name. Any other columns go along. The last stage returns packed pieces.
 """
 
 from __future__ import annotations
@@ -19,33 +20,37 @@ from keelson.session import checkpoint_root
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality classifier rejects, and number the others."""
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
     labels = spark.read.parquet(f"{base}/labels.parquet").where(~quality.held_out())
     model = quality.fit_quality(docs.where(~quality.held_out()), labels)
     scored = quality.score_quality(docs.select("doc_id", "text", F.struct("*").alias("whole")), model, carry="whole")
     return scored.where(F.col("score") >= quality.ACCEPTED).select(
-        "row.*", F.monotonically_increasing_id().alias("row_key"))
+        "row.*", F.monotonically_increasing_id().alias(key))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each text."""
-    kept = exact_dedup.exact_groups(docs, "row_key").where("kept").select("row_key")
-    return docs.join(kept, "row_key", "left_semi").select(docs.columns)
+    key = docs.columns[-1]
+    kept = exact_dedup.exact_groups(docs, key).where("kept").select(key)
+    return docs.join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    kept = near_text.near_duplicates(docs, "row_key").where("kept").select("row_key")
-    return docs.join(kept, "row_key", "left_semi").select(docs.columns)
+    key = docs.columns[-1]
+    kept = near_text.near_duplicates(docs, key).where("kept").select(key)
+    return docs.join(kept, key, "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
     found = personal_data.find_personal_data(docs.select("doc_id", "text", F.struct("*").alias("whole")), carry="whole")
     changed = F.size("spans") > 0  # other documents keep their values, nulls too
-    return found.select("row.*", "spans", "masked").withColumns({
-        "text": F.when(changed, F.col("masked")).otherwise(F.col("text")),
-        "n_chars": F.when(changed, F.length("masked")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType),
-    }).select(docs.columns)
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast(docs.schema["n_chars"].dataType)}
+    return found.select(*((F.when(changed, new[name]).otherwise(F.col("row")[name]) if name in new else F.col("row")[name])
+                          .alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
