@@ -160,12 +160,11 @@ def _buckets(batches, names: tuple[str, ...], key: str) -> Iterator[list[np.ndar
         yield rest
 
 
-def likely_links(values: np.ndarray, side: np.ndarray, groups: np.ndarray, nearest: bool) -> np.ndarray:
+def likely_links(values: np.ndarray, side: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Rows of the pairs that best connect the texts of a bucket, as an array of shape (pairs, 2).
 
     They are the edges of a maximum spanning forest (Prim's method) over the estimated
     similarities between groups, so they grow with the texts and not with their square.
-    With ``nearest``, each text's most similar partner of another group comes too.
     """
     columns, n = np.ascontiguousarray(values.T), len(values)
     least = OPEN_FROM * len(columns)
@@ -179,10 +178,6 @@ def likely_links(values: np.ndarray, side: np.ndarray, groups: np.ndarray, neare
         if side[i] < 2:
             agree[side == side[i]] = 0
         same = groups == groups[i]
-        if nearest:
-            agree[same] = 0
-            if agree.max() >= least:
-                found.append((i, int(agree.argmax())))
         agree[same] = len(columns) + 1  # connected already
         better = left & (agree > best)
         best[better], partner[better] = agree[better], i
@@ -222,7 +217,7 @@ def similar(own: np.ndarray, others: list[np.ndarray], present: np.ndarray) -> n
     return shared >= SIMILARITY * (len(own) + sizes - shared)
 
 
-def _likely_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
+def _likely_pairs(rows: DataFrame) -> DataFrame:
     """Pairs (``a`` < ``b``) of each bucket that best connect it, see ``likely_links``.
 
     ``rows`` has ``bucket``, ``side`` (0, 1, or 2 for both), ``id``, ``group`` and ``marks``.
@@ -232,7 +227,7 @@ def _likely_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
     def run(batches):
         for _, side, ids, groups, marks in _buckets(batches, ("bucket", "side", "id", "group", "marks"), "bucket"):
             if (groups != groups[0]).any():
-                found = likely_links(np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1), side, groups, nearest)
+                found = likely_links(np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1), side, groups)
                 yield record_batch(out, (ids[found].min(1), ids[found].max(1)))
 
     return rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(run, "a long, b long").distinct()
@@ -287,8 +282,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty, and texts without words are near only to equal ones. Ids must not be null; other
     columns are not carried.
 
-    Equal texts are merged first. Then the pairs that best connect each bucket are verified,
-    next each text with the most similar one of another class in each of its buckets. This
+    Equal texts are merged first. Then the pairs that best connect each bucket are verified. This
     merges most classes, which saves the pairs inside them. Last, all open pairs that are left
     between different classes are verified where their bucket lies, so two classes stay apart
     only if none of their pairs is similar enough.
@@ -323,17 +317,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pairs.join(a, "a").join(b, "b").where(
             shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
-    def grouped(classes: DataFrame) -> DataFrame:
-        return marked.join(classes, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-
-    def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-        return cut_lineage(components(links.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))))
-
-    first = cut_lineage(_likely_pairs(marked.withColumn("group", F.col("id")), False))
-    classes = cut_lineage(components(verified(first)))
-    second = cut_lineage(_likely_pairs(grouped(classes), True).join(first, ["a", "b"], "left_anti"))
-    classes = merged(classes, verified(second))
-    classes = merged(classes, _remaining_links(grouped(classes), shingled))
+    classes = components(verified(cut_lineage(_likely_pairs(marked.withColumn("group", F.col("id"))))))
+    grouped = marked.join(classes, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    links = _remaining_links(grouped, shingled).unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))
+    classes = components(links)
     by_text = signed.select("digest", "id").join(classes, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("class_id"))
     return texts.select("id", "digest").join(by_text, "digest").select(

@@ -201,9 +201,9 @@ def test_likely_links_connect_a_bucket_with_few_pairs():
     for row in values:
         row[r.choice(160, 20, False)] = r.integers(0, 256, 20)
     alone, both = np.arange(50), np.full(50, 2)
-    assert len(near_text.likely_links(values, both, alone, False)) == 49
-    assert len(near_text.likely_links(values, both, alone // 25, False)) == 1
-    pairs = near_text.likely_links(values, alone % 2, alone, False)
+    assert len(near_text.likely_links(values, both, alone)) == 49
+    assert len(near_text.likely_links(values, both, alone // 25)) == 1
+    pairs = near_text.likely_links(values, alone % 2, alone)
     assert len(pairs) == 49 and (pairs.sum(1) % 2 == 1).all()
 
 
