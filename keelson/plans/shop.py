@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import jsonfields as js
+from keelson.operators import scan
 from keelson.plans.warehouse import parse_payloads
 from keelson.session import cut_lineage
 from keelson.sources.tables import one_per_seq, read_table
@@ -81,6 +82,59 @@ def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return sums.withColumn("difference", (F.col("paid_amount") - F.col("order_amount")).cast("decimal(28,2)"))
 
 
+def written_date(text: str):
+    """The date of ``YYYY-MM-DD hh:mm:ss`` text as written, whatever the time zone; null for other texts."""
+    exact = F.col(text).rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    return F.when(exact, F.col(text).try_cast("timestamp_ntz")).cast("date")
+
+
+def sales_report(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, orders, buyers and amount per day, province and trademark, with subtotals.
+
+    ``level`` counts the columns that a row groups by: 3 for day, province and trademark, down
+    to 0 for the grand total. It tells the null of a subtotal from that of a missing value.
+    Lines are first added up per order, so an order or buyer is counted from few rows.
+    """
+    shop = shop_tables(spark, base)
+    lines = shop.table("order_detail", order_id="bigint", sku_id="bigint", sku_num="int", order_price="decimal(18,2)")
+    orders = shop.table("order_info", user_id="bigint", province_id="bigint", created="create_time:string").select(
+        F.col("id").alias("order_id"), "user_id", "province_id", written_date("created").alias("day"))
+    skus = shop.table("sku_info", tm_id="bigint").withColumnRenamed("id", "sku_id")
+    groups = ["day", "province_id", "tm_id"]
+    per_order = lines.join(orders, "order_id", "left").join(skus, "sku_id", "left").groupBy(*groups, "order_id", "user_id").agg(
+        F.count("*").alias("lines"), F.sum(F.col("sku_num") * F.col("order_price")).alias("amount"))
+    # Spark's grouping id has one bit for each column that a row does not group by.
+    return per_order.rollup(*groups).agg(
+        (F.lit(3) - F.bit_count(F.grouping_id())).cast("int").alias("level"), F.sum("lines").alias("lines"),
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("buyers"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount")).select(
+        "level", *groups, "lines", "orders", "buyers", "amount")
+
+
+def row_versions(changes: DataFrame) -> DataFrame:
+    """Every version that a shop table's row has had, with the time it was valid.
+
+    ``changes`` has ``seq``, ``received_at`` and ``value``. In ``seq`` order, each change of a row
+    ends its current version, and all but deletes start a new one. The next change is the
+    previous one in descending order, which a bucketed scan finds: a row that changes all the
+    time is worked on by many tasks.
+    """
+    v = F.col("v")
+    rows = cut_lineage(parse_payloads(one_per_seq(changes.select("seq", "received_at", "value"))).where("is_object").select(
+        "seq", "received_at", js.field_text(v, "$.table").alias("table_name"), js.field_text(v, "$.data.id").alias("id"),
+        F.lower(js.field_text(v, "$.type")).eqNullSafe("delete").alias("deleted"),
+        js.field_json(v, "$.data").alias("data")).where("table_name IS NOT NULL AND id IS NOT NULL"))
+    times = scan.previous_value(rows.select("seq", "received_at", "table_name", "id", (-F.col("seq")).alias("backwards")),
+                                ["table_name", "id"], ["backwards"], "received_at", "valid_to")
+    return rows.where("NOT deleted").join(times.select("seq", "valid_to"), "seq").select(
+        "seq", "table_name", "id", "data", F.col("received_at").alias("valid_from"), "valid_to")
+
+
+def row_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """All past and current versions of the shop database's rows, to join facts to the values of their own time."""
+    return row_versions(read_table(spark, base, "change_log_raw"))
+
+
 CURRENT_ROWS_SQL = """
 WITH last AS (
     SELECT json_extract_string(value, '$.table') AS source, json_extract_string(value, '$.data.id')::BIGINT AS id,
@@ -116,3 +170,28 @@ SELECT coalesce(o.order_id, p.order_id) AS order_id, order_amount, coalesce(paym
        coalesce(paid_amount, 0)::DECIMAL(28, 2) AS paid_amount, (coalesce(paid_amount, 0) - order_amount)::DECIMAL(28, 2) AS difference
 FROM orders o FULL JOIN paid p ON o.order_id = p.order_id
 """
+
+SALES_REPORT_SQL = CURRENT_ROWS_SQL + """
+, lines AS (
+    SELECT CASE WHEN regexp_full_match(o.d->>'create_time', '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')
+                THEN TRY_CAST(o.d->>'create_time' AS TIMESTAMP) END::DATE AS day,
+           (o.d->>'province_id')::BIGINT AS province_id, (s.d->>'tm_id')::BIGINT AS tm_id, (l.d->>'order_id')::BIGINT AS order_id,
+           (o.d->>'user_id')::BIGINT AS user_id, (l.d->>'sku_num')::INT * (l.d->>'order_price')::DECIMAL(18, 2) AS amount
+    FROM (SELECT * FROM kept WHERE source = 'order_detail') l
+    LEFT JOIN kept o ON o.source = 'order_info' AND o.id = (l.d->>'order_id')::BIGINT
+    LEFT JOIN kept s ON s.source = 'sku_info' AND s.id = (l.d->>'sku_id')::BIGINT)
+SELECT 3 - bit_count(GROUPING(day, province_id, tm_id)) AS level, day, province_id, tm_id, count(*) AS lines,
+       count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS buyers, coalesce(sum(amount), 0)::DECIMAL(38, 2) AS amount
+FROM lines GROUP BY ROLLUP (day, province_id, tm_id)
+"""
+
+ROW_VERSION_HISTORY_SQL = """
+WITH changes AS (
+    SELECT seq, received_at, json_extract_string(value, '$.table') AS table_name, json_extract_string(value, '$.data.id') AS id,
+           json_extract_string(value, '$.type') AS type, json_extract(value, '$.data')::VARCHAR AS data
+    FROM (SELECT DISTINCT seq, received_at, value FROM change_log_raw WHERE json_valid(value) AND json_type(value) = 'OBJECT')),
+timed AS (
+    SELECT *, lead(received_at) OVER (PARTITION BY table_name, id ORDER BY seq) AS valid_to
+    FROM changes WHERE table_name IS NOT NULL AND id IS NOT NULL)
+SELECT seq, table_name, id, data, received_at AS valid_from, valid_to FROM timed WHERE lower(coalesce(type, '')) <> 'delete'
+"""

@@ -1,4 +1,4 @@
-"""Visits: runs of a device's app activity without a long pause."""
+"""Visits, runs of a device's app activity without a long pause, and how many new devices come back."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import jsonfields as js
-from keelson.functions.timecols import MILLISECOND, to_timestamp
+from keelson.functions.timecols import MILLISECOND, to_timestamp, utc_date_of_epoch
 from keelson.operators import scan
-from keelson.plans.warehouse import parsed_app_logs
+from keelson.plans.warehouse import is_string_one, parsed_app_logs
 
 PAUSE_MS = 30 * 60 * 1000
 
@@ -49,6 +49,29 @@ def visit_sessions(spark: SparkSession, base: str) -> DataFrame:
         "records", "pages", "entry_page", "exit_page")
 
 
+def retention(activity: DataFrame) -> DataFrame:
+    """How many devices of each first day are active how many days later, and their share.
+
+    ``activity`` has ``seq``, ``mid``, ``day`` (null if unknown) and ``flagged``, true for records that
+    call the device new; the first of these sets a device's first day. Records shrink to one
+    row per device and day where they are read, so a busy device is no heavier than others.
+    """
+    days = activity.groupBy("mid", "day").agg(F.min(F.when(F.col("flagged"), F.struct("seq", "day"))).alias("_first"))
+    first = F.min("_first").over(Window.partitionBy("mid"))["day"]
+    back = days.withColumn("first_date", first).where("day >= first_date")
+    counts = back.groupBy("first_date", F.date_diff("day", "first_date").alias("days_after")).agg(F.count("*").alias("devices"))
+    new = F.max(F.when(F.col("days_after") == 0, F.col("devices"))).over(Window.partitionBy("first_date"))
+    return counts.withColumn("share", F.col("devices") / new)
+
+
+def device_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each day's new devices that come back on every later day."""
+    v = F.col("v")
+    return retention(parsed_app_logs(spark, base).where("is_object").select(
+        "seq", js.field_text(v, "$.common.mid").alias("mid"), utc_date_of_epoch(js.epoch_field(v, "$.ts")).alias("day"),
+        is_string_one(v, "$.common.is_new").alias("flagged")).where("mid IS NOT NULL"))
+
+
 VISIT_SESSIONS_SQL = """
 WITH logs AS (
     SELECT DISTINCT seq, value FROM app_log_raw WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
@@ -66,3 +89,20 @@ SELECT mid, make_timestamp(min(ts) * 1000) AS visit_start, make_timestamp(max(ts
        arg_max(page, (ts, seq)) FILTER (WHERE page IS NOT NULL) AS exit_page
 FROM numbered GROUP BY mid, visit
 """
+
+DEVICE_RETENTION_SQL = """
+WITH logs AS (
+    SELECT DISTINCT seq, value FROM app_log_raw WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+activity AS (
+    SELECT seq, json_extract_string(value, '$.common.mid') AS mid,
+           CASE WHEN json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN make_timestamp(floor(json_extract(value, '$.ts')::DOUBLE)::BIGINT * 1000)::DATE END AS day,
+           json_type(value, '$.common.is_new') = 'VARCHAR' AND json_extract_string(value, '$.common.is_new') = '1' AS flagged
+    FROM logs),
+firsts AS (SELECT mid, arg_min_null(day, seq) AS first_date FROM activity WHERE flagged AND mid IS NOT NULL GROUP BY mid),
+counts AS (
+    SELECT first_date, day - first_date AS days_after, count(DISTINCT mid) AS devices
+    FROM activity JOIN firsts USING (mid) WHERE day >= first_date GROUP BY ALL)
+SELECT first_date, days_after::INT AS days_after, c.devices, c.devices / n.devices AS share
+FROM counts c JOIN (SELECT first_date, devices FROM counts WHERE days_after = 0) n USING (first_date)
+"""

@@ -45,7 +45,7 @@ def parse_payloads(logs: DataFrame) -> DataFrame:
     return logs.select("*", F.explode(F.array(js.parse("value"))).alias("v")).withColumn("is_object", js.is_object(F.col("v")))
 
 
-def _is_string_one(v: Column, path: str) -> Column:
+def is_string_one(v: Column, path: str) -> Column:
     value = F.try_variant_get(v, path, "variant")
     return F.coalesce((F.schema_of_variant(value) == "STRING")
                       & (F.try_variant_get(v, path, "string") == "1"), F.lit(False))
@@ -54,7 +54,7 @@ def _is_string_one(v: Column, path: str) -> Column:
 def first_flags(objects: DataFrame) -> DataFrame:
     """Per device, the ``seq`` of its first record whose ``is_new`` is exactly ``"1"``."""
     rows = objects.select("seq", js.field_text(F.col("v"), "$.common.mid").alias("mid"),
-                          _is_string_one(F.col("v"), "$.common.is_new").alias("_one"))
+                          is_string_one(F.col("v"), "$.common.is_new").alias("_one"))
     return rows.where(F.col("_one") & F.col("mid").isNotNull()).groupBy("mid").agg(F.min("seq").alias("seq"))
 
 
@@ -70,7 +70,7 @@ def repair_new_flag(objects: DataFrame, seen: DataFrame | None = None) -> DataFr
     Adds ``mid``, ``is_new`` (repaired) and ``repaired`` (true when the flag was rewritten).
     """
     rows = (objects.withColumn("mid", js.field_text(F.col("v"), "$.common.mid"))
-                   .withColumn("_flag_one", _is_string_one(F.col("v"), "$.common.is_new")))
+                   .withColumn("_flag_one", is_string_one(F.col("v"), "$.common.is_new")))
     firsts = first_flags(objects)
     if seen is not None:
         firsts = firsts.join(seen.select("mid"), ["mid"], "left_anti")
@@ -168,7 +168,7 @@ def device_first_visit(spark: SparkSession, base: str) -> DataFrame:
     """Each device's first-visit date: the UTC date of its first record flagged ``is_new = "1"``."""
     objects = parsed_app_logs(spark, base).where("is_object")
     v = F.col("v")
-    flagged = objects.where(_is_string_one(v, "$.common.is_new")).select(
+    flagged = objects.where(is_string_one(v, "$.common.is_new")).select(
         js.field_text(v, "$.common.mid").alias("mid"), "seq", js.epoch_field(v, "$.ts").alias("ts"))
     first = flagged.where(F.col("mid").isNotNull()).groupBy("mid").agg(F.min(F.struct("seq", "ts")).alias("_f"))
     return first.select("mid", F.col("_f.seq").alias("first_seq"),
@@ -181,7 +181,7 @@ def daily_new_devices(spark: SparkSession, base: str) -> DataFrame:
     Repair leaves the flag on a device's first flagged record only, so that record alone decides.
     """
     v = F.col("v")
-    flagged = parsed_app_logs(spark, base).where(F.col("is_object") & _is_string_one(v, "$.common.is_new")).select(
+    flagged = parsed_app_logs(spark, base).where(F.col("is_object") & is_string_one(v, "$.common.is_new")).select(
         "seq", js.field_text(v, "$.common.mid").alias("mid"), js.non_empty_text(v, "$.start").alias("launch"),
         js.epoch_field(v, "$.ts").alias("ts"))
     first = flagged.where(F.col("mid").isNotNull()).groupBy("mid").agg(

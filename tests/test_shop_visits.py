@@ -12,12 +12,13 @@ from decimal import Decimal
 
 import pytest
 
-from keelson.plans import ads, recommendations, shop, visits
+from keelson.plans import ads, conversion, recommendations, shop, visits
 from tests.compare import assert_matches_sql
 
 JOBS = [(visits.visit_sessions, visits.VISIT_SESSIONS_SQL), (ads.ad_purchase_attribution, ads.AD_PURCHASE_ATTRIBUTION_SQL),
         (recommendations.also_bought, recommendations.ALSO_BOUGHT_SQL), (shop.order_line_wide, shop.ORDER_LINE_WIDE_SQL),
-        (shop.payment_reconciliation, shop.PAYMENT_RECONCILIATION_SQL)]
+        (shop.payment_reconciliation, shop.PAYMENT_RECONCILIATION_SQL), (shop.sales_report, shop.SALES_REPORT_SQL),
+        (visits.device_retention, visits.DEVICE_RETENTION_SQL), (conversion.item_conversion, conversion.ITEM_CONVERSION_SQL)]
 
 
 @pytest.mark.parametrize("job, sql", JOBS, ids=lambda x: getattr(x, "__name__", ""))
@@ -25,6 +26,10 @@ def test_jobs_equal_sql_on_odd_tables(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
 
 
+def test_row_versions_equal_sql_on_odd_tables(spark, odd):
+    assert_matches_sql(shop.row_version_history(spark, odd), odd, shop.ROW_VERSION_HISTORY_SQL, json_columns=["data"])
+
+
 def test_visits_of_a_busy_device(spark):
     """One device has nearly all records, with equal times and copies; its visits run across pieces."""
     r, pause = random.Random(1), 50
@@ -99,3 +104,42 @@ def test_deleted_and_missing_rows(spark, scratch):
             for row in shop.payment_reconciliation(spark, scratch).collect()}
     assert paid == {1: (Decimal("10.00"), 2, Decimal("3.35"), Decimal("-6.65")), None: (None, 2, Decimal("3.00"), None),
                     8: (None, 1, Decimal("4.00"), None)}
+
+
+def test_versions_of_a_row_that_always_changes(spark):
+    """One row has nearly all changes; deletes end a version, also twice in a row."""
+    r, rows = random.Random(4), []
+    for seq in range(1500):
+        change = {"table": "t", "type": r.choice(["insert", "update", "Delete", None]), "data": {"id": 1 if r.random() < 0.9 else r.randint(2, 9)}}
+        rows.append((seq, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seq // 3), json.dumps(change)))
+    expected, current = {}, {}
+    for seq, at, value in rows:
+        change = json.loads(value)
+        key = str(change["data"]["id"])
+        if key in current:
+            expected[current.pop(key)][2] = at
+        if change["type"] != "Delete":
+            expected[seq] = [key, at, None]
+            current[key] = seq
+    found = shop.row_versions(spark.createDataFrame(rows + rows[:99], "seq long, received_at timestamp, value string")).collect()
+    assert {row.seq: [row.id, row.valid_from, row.valid_to] for row in found} == expected and len(found) == len(expected)
+
+
+def test_sales_of_orders_without_a_date(spark, scratch):
+    line = {"order_id": 1, "sku_id": 7, "sku_num": 2, "order_price": "1.10"}
+    changes(spark, scratch, ("order_detail", "insert", {"id": 1, **line}), ("order_detail", "insert", {"id": 2, **line, "sku_num": None}),
+            ("order_detail", "insert", {"id": 3, **line, "order_id": 2}), ("order_detail", "insert", {"id": 4, **line, "order_id": None}),
+            ("order_info", "insert", {"id": 1, "user_id": 5, "province_id": 4, "create_time": "2024-02-29 23:59:59"}),
+            ("order_info", "insert", {"id": 2, "user_id": 5, "province_id": None, "create_time": "2024-02-30 00:00:00"}))
+    day = dt.date(2024, 2, 29)
+    found = {tuple(row)[:4]: tuple(row)[4:] for row in shop.sales_report(spark, scratch).collect()}
+    dated, rest = (2, 1, 1, Decimal("2.20")), (2, 1, 1, Decimal("4.40"))
+    assert found == {(0, None, None, None): (4, 2, 1, Decimal("6.60")), (1, day, None, None): dated, (2, day, 4, None): dated,
+                     (3, day, 4, None): dated, (1, None, None, None): rest, (2, None, None, None): rest, (3, None, None, None): rest}
+
+
+def test_carts_count_only_after_a_view(spark):
+    rows = [(1, 1, 9, "cart", 5), (2, 1, 9, "pv", 5), (3, 2, 9, "pv", 1), (4, 2, 9, "cart", 1), (5, 2, 9, "buy", None), (6, 3, 8, "buy", 2),
+            (7, 4, 9, "pv", 7), (8, 4, 9, "buy", 6), (9, 4, 9, "buy", 8), (9, 4, 9, "buy", 8), (10, 5, 9, "PV", 1)]
+    found = conversion.funnel(spark.createDataFrame(rows, "seq long, user_id long, item_id long, behavior string, ts long"))
+    assert [tuple(row) for row in found.collect()] == [(9, 3, 1, 1)]
