@@ -298,6 +298,57 @@ def test_template_of_each_layout(spark):
     assert main_texts(spark, [*pages, f"<body><p>{own[20]}</p></body>"]) == own
 
 
+def test_article_parts_with_odd_class_names():
+    """Prose stays whatever its class; lists of links and site headers go."""
+    html = ("<div class='particles'><header><p>site</p></header></div><article><header><h1>T</h1></header>"
+            "<div class='search-results'><p>A long sentence with <a href='x'>one link</a>.</p></div>"
+            "<ul class='related'><li><a href='a'>Other</a></li><li><a href='b'>Another</a></li></ul></article>")
+    assert main_text.main_text(main_text.parse(html)) == "T\n\nA long sentence with one link."
+    assert main_text.main_text(main_text.parse(html.replace("article", "section"))) == "A long sentence with one link."
+
+
+def test_tree_matching():
+    """The aligned elements are as many as in the plain recursive definition, on random trees."""
+    r = random.Random(5)
+
+    def tree(depth):
+        kids = "".join(tree(depth - 1) for _ in range(r.randint(0, 4))) if depth else ""
+        return "<{0}>{1}</{0}>".format(r.choice(("div", "section", "ul")), kids)
+
+    def matched(node, place):
+        if node.tag != place.tag:
+            return 0
+        best = [0] * (len(place.kids) + 1)
+        for run in node.runs:
+            row = [0]
+            for j, kid in enumerate(place.kids):
+                row.append(max(best[j + 1], row[j], best[j] + matched(run[0], kid)))
+            best = row
+        return 1 + best[-1]
+
+    for _ in range(200):
+        page, other = main_text.parse(tree(4)), main_text.parse(tree(4))
+        wrapper = main_text.read_outline(main_text.outline(other))
+        assert wrapper.shape == other.shape
+        main_text.align(page, wrapper)
+        places, waiting = [], [page]
+        while waiting:
+            node = waiting.pop()
+            places.append(node.place)
+            waiting += (run[0] for run in node.runs)
+        aligned = [place for place in places if "/" not in place]
+        assert len(aligned) == len(set(aligned)) == matched(page, wrapper)
+    main_text.align(main_text.parse("<div>" * 5000 + "x"), main_text.read_outline(main_text.outline(main_text.parse("<div>" * 4000))))
+
+
+def test_same_text_in_another_place_is_content(spark):
+    """What all pages have in one place is template there, not where one page says it too."""
+    own = texts(11, 6)
+    pages = [f"<body><div><h3>Always here</h3><div><p>{text}</p></div></div></body>" for text in own]
+    pages[0] = pages[0].replace("</p>", "</p><p>Always here</p>")
+    assert main_texts(spark, pages) == [own[0] + "\n\nAlways here", *own[1:]]
+
+
 def test_open_pairs_are_compared_once_and_exactly():
     """Over all bands, each pair of a bucket is open in at most one; shared occurrences decide exactly."""
     r = np.random.default_rng(2)
