@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.timecols import utc_date
@@ -53,26 +51,32 @@ def raw_log_archive(spark: SparkSession, base: str) -> DataFrame:
     return logs.select(utc_date("received_at").alias("day"), "seq", "received_at", "value")
 
 
-def records_per_file(df: DataFrame, column: str = "value", file_bytes: int = ARCHIVE_FILE_BYTES) -> int:
-    """Most records per archive file that keeps any file under ``file_bytes`` (from the longest record)."""
-    longest = df.agg(F.max(F.octet_length(column))).first()[0] or 1
-    return max(1, file_bytes // (longest + 64))
+def file_sized(rows: DataFrame, file_bytes: int = ARCHIVE_FILE_BYTES) -> DataFrame:
+    """Deal the rows of every ``day`` out so that each task writes one file of about half of ``file_bytes``.
+
+    A day gets as many files as its values need, by their bytes, and records are spread over
+    them by a hash of ``seq``. A large day is therefore written by many tasks, one very long
+    record does not make the other files small, and a repeated run writes the same files.
+    """
+    per_day = rows.groupBy("day").agg(F.ceil(F.sum(F.octet_length("value") + 16) / (file_bytes / 2)).cast("int").alias("_files"))
+    files = per_day.withColumn("_before", F.sum("_files").over(Window.orderBy("day")) - F.col("_files")).collect()  # one row a day
+    if not files:
+        return rows
+    plan = F.broadcast(rows.sparkSession.createDataFrame(files, "_day date, _files int, _before long"))
+    task = (F.col("_before") + F.pmod(F.xxhash64("seq"), F.col("_files"))).cast("int")
+    dealt = rows.join(plan, F.col("day").eqNullSafe(F.col("_day"))).withColumn("_task", task)
+    return dealt.repartitionById(sum(row["_files"] for row in files), "_task").select(rows.columns)
 
 
 def archive_logs(archive: DataFrame, path: str, file_bytes: int = ARCHIVE_FILE_BYTES,
                  mode: str = "errorifexists") -> None:
     """Write the archive partitioned by arrival day, each file below ``file_bytes``.
 
-    Rows are clustered by day first so each task writes few files. With
-    ``mode="overwrite"`` rewriting the same input replaces only its day folders
-    (dynamic partition overwrite), so a retried run neither loses nor
-    duplicates records.
+    With ``mode="overwrite"`` rewriting the same input replaces only its day folders
+    (dynamic partition overwrite), so a retried run neither loses nor duplicates records.
     """
-    limit = records_per_file(archive, file_bytes=file_bytes)
-    (archive.repartition("day").write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", limit)
-            .partitionBy("day").parquet(path))
+    (file_sized(archive, file_bytes).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def forward_logs(archive: DataFrame, servers: str, topic: str) -> None:
@@ -80,10 +84,6 @@ def forward_logs(archive: DataFrame, servers: str, topic: str) -> None:
     topics.write_topic(topics.as_records(archive, "seq", "value", "received_at"), servers, topic)
 
 
-def archive_folder(root: str) -> str:
-    return os.path.join(root, "app_log_archive")
-
-
 TOPIC_PUBLISH_SQL = """
 SELECT DISTINCT seq, msg_key AS key, value, sent_at AS timestamp FROM keyed_messages
 """

@@ -11,6 +11,7 @@ arrive in any order.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from keelson.functions.timecols import utc_date
 from keelson.plans import warehouse as wh
-from keelson.plans.messaging import records_per_file
+from keelson.plans.messaging import file_sized
 from keelson.session import job_folder
 from keelson.streaming.runner import run_available, table_stream
 from keelson.streaming.state import BatchState
@@ -143,8 +144,9 @@ def stream_dimension_upsert(spark: SparkSession, base: str, folder: str | None =
     return current_dimensions(store)
 
 
-def archive_batch(store: BatchState, batch: DataFrame, batch_id: int, path: str) -> None:
-    """Add one batch's new records to the day-partitioned archive.
+def archive_batch(store: BatchState, batch: DataFrame, batch_id: int, path: str,
+                  forward: Callable[[DataFrame], None] | None = None) -> None:
+    """Add one batch's new records to the day-partitioned archive, then hand them to ``forward``.
 
     A replayed batch overwrites its own ``batch_id`` partitions only, and
     copies of records archived by earlier batches are skipped.
@@ -152,16 +154,23 @@ def archive_batch(store: BatchState, batch: DataFrame, batch_id: int, path: str)
     records = store.unseen(batch.select("seq", "received_at", "value").dropDuplicates(["seq"]), batch_id)
     rows = records.select(utc_date("received_at").alias("day"), F.lit(batch_id).alias("batch_id"),
                           "seq", "received_at", "value")
-    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", records_per_file(rows)).partitionBy("day", "batch_id").parquet(path))
+    (file_sized(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(path))
+    if forward:
+        forward(records)
     records.unpersist()
 
 
-def run_raw_log_archive(stream: DataFrame, folder: str) -> DataFrame:
-    """Archive every raw log by arrival day as it arrives; returns the archived records."""
+def run_raw_log_archive(stream: DataFrame, folder: str, forward: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Archive every raw log by arrival day as it arrives; returns the archived records.
+
+    ``forward`` gets each batch of new records with ``seq``, ``received_at`` and ``value``, for example
+    :func:`keelson.plans.messaging.forward_logs` with a broker and topic. After a failure it may get a
+    batch again.
+    """
     store = BatchState(stream.sparkSession, folder)
     path = os.path.join(folder, "archive")
-    run_available(stream.writeStream.foreachBatch(lambda b, i: archive_batch(store, b, i, path)),
+    run_available(stream.writeStream.foreachBatch(lambda b, i: archive_batch(store, b, i, path, forward)),
                   os.path.join(folder, "checkpoint"))
     archived = stream.sparkSession.read.parquet(path)
     return archived.select("day", "seq", "received_at", "value")

@@ -83,9 +83,11 @@ def test_window_outputs(spark, odd, scratch):
 def test_records_in_any_order_are_archived_once(spark, scratch):
     feed = os.path.join(scratch, "feed")
     schema = "seq long, received_at timestamp, value string"
-    day = datetime.datetime(2024, 1, 1)
+    day, forwarded = datetime.datetime(2024, 1, 1), []
     for seqs in ([10, 11], [5, 12, 10], [1 << 30, 4, 5]):
         spark.createDataFrame([(seq, day, f"made up {seq}") for seq in seqs], schema).coalesce(1).write.mode("append").parquet(feed)
         out = wj.run_raw_log_archive(
-            folder_stream(spark, feed, spark.read.parquet(feed).schema), os.path.join(scratch, "job"))
+            folder_stream(spark, feed, spark.read.parquet(feed).schema), os.path.join(scratch, "job"),
+            lambda records: forwarded.extend((row.seq, row.value) for row in records.collect()))
     assert sorted(row.seq for row in out.collect()) == [4, 5, 10, 11, 12, 1 << 30]
+    assert sorted(forwarded) == [(seq, f"made up {seq}") for seq in (4, 5, 10, 11, 12, 1 << 30)]

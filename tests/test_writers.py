@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -50,6 +52,23 @@ def test_archive_by_day(spark, odd, scratch):
     assert spark.read.parquet(path).count() == archive.count()
 
 
+def test_a_large_day_is_written_as_many_files(spark, scratch):
+    """Files are cut by bytes: one very long record does not make the others small. Texts are random, so they don't shrink."""
+    r = random.Random(1)
+    rows = [(dt.date(2024, 1, 1 + (i % 50 == 0)), i, dt.datetime(2024, 1, 1), r.randbytes(500).hex()) for i in range(2000)]
+    rows.append((dt.date(2024, 1, 3), 2000, dt.datetime(2024, 1, 3), r.randbytes(50_000).hex()))
+    archive = spark.createDataFrame(rows, "day date, seq long, received_at timestamp, value string")
+    messaging.archive_logs(archive, scratch, file_bytes=400_000, mode="overwrite")
+    files = {day: [name for name in os.listdir(os.path.join(scratch, day)) if name.endswith(".parquet")]
+             for day in os.listdir(scratch) if day.startswith("day=")}
+    assert {day: len(names) for day, names in files.items()} == {"day=2024-01-01": 10, "day=2024-01-02": 1, "day=2024-01-03": 1}
+    assert all(os.path.getsize(os.path.join(scratch, day, name)) < 400_000 for day, names in files.items() for name in names)
+    assert spark.read.parquet(scratch).count() == len(rows)
+    messaging.archive_logs(archive.limit(0), os.path.join(scratch, "empty"))
+    undated = messaging.file_sized(archive.withColumn("day", F.lit(None).cast("date")))
+    assert undated.count() == len(rows)
+
+
 def test_dimension_tables(spark, odd, scratch):
     routed = warehouse.route_changes(warehouse.parsed_changes(spark, odd), warehouse.sink_rules(spark, odd))
     state = warehouse.current_dimension_rows(routed)
