@@ -99,6 +99,40 @@ def running_sum_step(keys: list[str], value: str, out: str, count_out: str | Non
     return step
 
 
+def first_and_sum_state(key_type: T.DataType) -> T.StructType:
+    return sum_state(key_type).add("_first_ts", T.LongType())
+
+
+def first_and_sum_step(keys: list[str], value: str, out: str) -> Step:
+    """Running sum of ``value`` on every record, with the ``ts`` of the key's first record ever."""
+    sums = running_sum_step(keys, value, out)
+
+    def step(records: DataFrame, state: DataFrame):
+        summed, totals = sums(records, state.drop("_first_ts"))
+        firsts = records.groupBy(_key(keys)).agg(F.min_by("ts", "seq").alias("_new_ts")).join(
+            state.select("_k", "_first_ts"), ["_k"], "full_outer").select("_k", F.coalesce("_first_ts", "_new_ts").alias("_first_ts"))
+        output = summed.withColumn("_k", _key(keys)).join(firsts, ["_k"]).withColumn("ts", F.col("_first_ts"))
+        return output.drop("_k", "_first_ts"), totals.join(firsts, ["_k"])
+
+    return step
+
+
+def last_state(key_type: T.DataType, value_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("_k", key_type), T.StructField("_last", value_type)])
+
+
+def previous_value_step(keys: list[str], value: str, out: str) -> Step:
+    """``value`` of the key's previous record, which may lie in any earlier batch. ``value`` must not be null."""
+
+    def step(records: DataFrame, state: DataFrame):
+        within = scan.previous_value(records, keys, ["seq"], value, out).withColumn("_k", _key(keys))
+        output = within.join(state, ["_k"], "left").withColumn(out, F.coalesce(out, "_last")).drop("_k", "_last")
+        newest = records.groupBy(_key(keys)).agg(F.max_by(value, "seq").alias("_new"))
+        return output, newest.join(state, ["_k"], "full_outer").select("_k", F.coalesce("_new", "_last").alias("_last"))
+
+    return step
+
+
 def top_state(key_type: T.DataType, value_type: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("_k", key_type), T.StructField("_top", T.ArrayType(value_type))])
 

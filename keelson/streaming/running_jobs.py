@@ -77,6 +77,24 @@ stream_running_level_sum = RunningJob(
     lambda r: rs.sum_state(_key_type(r, ["id"])), ["seq", "id", "vc", "vc_sum"],
     lambda df: df.withColumn("vc_sum", F.col("vc_sum").cast("bigint")))
 
+stream_running_level_avg = RunningJob(
+    "stream_running_level_avg", "sensor_readings", _leveled(["seq", "id", "vc"]),
+    lambda: rs.running_sum_step(["id"], "vc", "vc_sum", "readings"),
+    lambda r: rs.sum_state(_key_type(r, ["id"])), ["seq", "id", "vc", "vc_sum", "readings"],
+    lambda df: df.select("seq", "id", "vc", (F.col("vc_sum") / F.col("readings")).cast("double").alias("avg_vc")))
+
+stream_rolling_level_record = RunningJob(
+    "stream_rolling_level_record", "sensor_readings", _leveled(["seq", "id", "ts", "vc"]),
+    lambda: rs.first_and_sum_step(["id"], "vc", "vc_sum"),
+    lambda r: rs.first_and_sum_state(_key_type(r, ["id"])), ["seq", "id", "ts", "vc_sum"],
+    lambda df: df.select("seq", "id", "ts", F.col("vc_sum").cast("bigint").alias("vc")))
+
+stream_level_jump_alerts = RunningJob(
+    "stream_level_jump_alerts", "sensor_readings", _leveled(["seq", "id", "ts", "vc"]),
+    lambda: rs.previous_value_step(["id"], "vc", "prev_vc"),
+    lambda r: rs.last_state(_key_type(r, ["id"]), T.IntegerType()), ["seq", "id", "ts", "prev_vc", "vc"],
+    lambda df: df.withColumn("rise", F.col("vc") - F.col("prev_vc")).where(F.col("rise") >= 10))
+
 stream_top_levels_running = RunningJob(
     "stream_top_levels_running", "sensor_readings", _leveled(["seq", "id", "vc"]),
     lambda: rs.running_top_step(["id"], "vc", "top"),
@@ -103,4 +121,5 @@ stream_first_level_occurrences = RunningJob(
 
 ALL = [stream_ad_click_running, stream_channel_behavior_running, stream_running_level_sum,
        stream_top_levels_running, stream_first_level_occurrences, stream_word_count_running,
-       stream_page_view_running, stream_unique_visitor_running]
+       stream_page_view_running, stream_unique_visitor_running, stream_running_level_avg, stream_rolling_level_record,
+       stream_level_jump_alerts]

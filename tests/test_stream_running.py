@@ -19,6 +19,9 @@ SQL = {
     "stream_ad_click_running": ads.AD_CLICK_RUNNING_SQL,
     "stream_channel_behavior_running": marketing.CHANNEL_BEHAVIOR_RUNNING_SQL,
     "stream_running_level_sum": sensors.RUNNING_LEVEL_SUM_SQL,
+    "stream_running_level_avg": sensors.RUNNING_LEVEL_AVG_SQL,
+    "stream_rolling_level_record": sensors.ROLLING_LEVEL_RECORD_SQL,
+    "stream_level_jump_alerts": sensors.LEVEL_JUMP_ALERTS_SQL,
     "stream_top_levels_running": sensors.TOP_LEVELS_RUNNING_SQL,
     "stream_word_count_running": text.WORD_COUNT_RUNNING_SQL,
     "stream_page_view_running": clickstream.PAGE_VIEW_RUNNING_SQL,
