@@ -249,6 +249,17 @@ def test_remove_repeats_without_ids(spark):
         [(0, own[0]), (0, own[1]), (1, own[3]), (1, own[4]), (0, "")])
 
 
+def test_document_repeats_returns_remaining_text(spark, scratch):
+    own, shared = texts(13, 3, 300), "x" + "".join(map(chr, range(0x100, 0x1C8)))  # 401 bytes
+    short = shared[:200]  # 399 bytes, too short to go
+    rows = [(1, own[0] + shared), (2, shared + own[1]), (3, short + own[2]), (4, None),
+            (5, "é" + "".join(map(chr, range(0x400, 0x4C8)))), (6, "ũ" + "".join(map(chr, range(0x400, 0x4C8))))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    found = {r.doc_id: r for r in repeated_text.document_repeats(spark, scratch).collect()}
+    assert {i: r.text for i, r in found.items()} == {1: own[0], 2: own[1], 3: short + own[2], 4: "", 5: "\ufffd", 6: "\ufffd"}
+    assert found[5].kept_sha256 == hashlib.sha256("é".encode()[:1]).hexdigest()
+
+
 def test_packing_keeps_every_id(spark, odd_docs):
     from tokenizers import Tokenizer
 
