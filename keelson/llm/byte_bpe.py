@@ -26,8 +26,10 @@ from keelson.llm.batches import record_batch, slices
 # Split pattern that belongs to the rank files: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded words kept per worker process; a bound on memory, not on what is encoded.
-KEPT_WORDS = 450_000
+# Bounds on the memory of a worker process, not on what is encoded.
+KEPT_WORDS = 150_000  # encoded words and pieces, each in two generations
+KEPT_NEIGHBOURS = 250_000
+TEXT_BYTES = 2 << 20  # texts that are Python objects at a time
 
 NEVER = float("inf")
 
@@ -42,6 +44,20 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def halves(ranks: dict[bytes, int]) -> dict[bytes, tuple[bytes, bytes] | None]:
+    """For each token the two tokens whose merge makes it; None if merging never makes it."""
+    found = {}
+    for token in ranks:
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            rank, at = min((ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == NEVER:
+                break
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        found[token] = tuple(parts) if len(parts) == 2 else None
+    return found
+
+
 class Vocabulary:
     """Which tokens BPE leaves side by side. ``memory`` keeps what was worked out."""
 
@@ -49,7 +65,7 @@ class Vocabulary:
         memory = {} if memory is None else memory
         self.ranks = ranks
         if "merged" not in memory:
-            memory["halves"] = {token: self._halves(token) for token in ranks}
+            memory["halves"] = memory.get("halves") or halves(ranks)
             memory["merged"] = {token: rank for token, rank in ranks.items()
                                 if len(token) == 1 or memory["halves"][token]}
             memory["tokens"] = {rank: token for token, rank in ranks.items()}
@@ -65,16 +81,6 @@ class Vocabulary:
         self.automaton = memory["automaton"]  # finds the tokens that end at each byte
         self.neighbours: dict[int, bool] = memory.setdefault("neighbours", {})
 
-    def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
-        """The two tokens whose merge makes ``token``; None if merging never makes it."""
-        parts = [token[i:i + 1] for i in range(len(token))]
-        while len(parts) > 2:
-            rank, at = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == NEVER:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(parts) if len(parts) == 2 else None
-
     def _edge(self, token: bytes, right: bool) -> list[bytes]:
         """Tokens that stand at one edge of ``token`` while it is merged, single byte first."""
         chain = [token]
@@ -160,6 +166,28 @@ class PrefixEncoding:
         return found[::-1]
 
 
+class Recent:
+    """Packed ids by text. Once ``size`` texts are new, those not used since the last time are dropped."""
+
+    def __init__(self, size: int):
+        self.size, self.new, self.old = size, {}, {}
+
+    def find(self, text: str) -> bytes | None:
+        packed = self.new.get(text)
+        if packed is None:
+            packed = self.old.get(text)
+            if packed is not None:
+                self.keep(text, packed)
+        return packed
+
+    def keep(self, text: str, packed: bytes) -> None:
+        if len(text) <= 64:
+            if len(self.new) >= self.size:  # emptied in place, as callers may hold on to ``new``
+                self.old = self.new.copy()
+                self.new.clear()
+            self.new[text] = packed
+
+
 class TextEncoder:
     """Texts to packed ids (little-endian unsigned 32-bit), one split match at a time."""
 
@@ -171,43 +199,35 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int], memory: dict | None = None, pattern: str = SPLIT_PATTERN):
         memory = {} if memory is None else memory
         self.vocabulary = Vocabulary(ranks, memory)
-        self.words: dict[str, bytes] = memory.setdefault("words", {})  # each with the space before it
-        self.pieces: dict[str, bytes] = memory.setdefault("pieces", {})
-        self.older: dict[str, bytes] = memory.setdefault("older", {})  # pieces from before the last clearing
+        self.words: Recent = memory.setdefault("words", Recent(KEPT_WORDS))  # each with the space before it
+        self.pieces: Recent = memory.setdefault("pieces", Recent(KEPT_WORDS))
         self.split = regex.compile(pattern).findall
 
     def _piece(self, piece: str) -> bytes:
-        packed = self.pieces.get(piece)
+        packed = self.pieces.find(piece)
         if packed is None:
-            packed = self.older.get(piece)
-            if packed is None:
-                data = piece.encode()
-                whole = self.vocabulary.ranks.get(data)
-                packed = array("I", PrefixEncoding(self.vocabulary, data).ids() if whole is None else (whole,)).tobytes()
-            if len(piece) <= 64:
-                self.pieces[piece] = packed
+            data = piece.encode()
+            whole = self.vocabulary.ranks.get(data)
+            packed = array("I", PrefixEncoding(self.vocabulary, data).ids() if whole is None else (whole,)).tobytes()
+            self.pieces.keep(piece, packed)
         return packed
 
     def _pieces(self, text: str) -> bytes:
         return b"".join(map(self._piece, self.split(text)))
 
     def _word(self, word: str) -> bytes:
-        packed = self._pieces(" " + word)
-        if len(word) <= 64:
-            self.words[word] = packed
+        packed = self.words.find(word)
+        if packed is None:
+            packed = self._pieces(" " + word)
+            self.words.keep(word, packed)
         return packed
 
     def encode(self, text: str) -> bytes:
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        if len(self.pieces) > KEPT_WORDS // 2:  # pieces used since the last time stay
-            self.older.clear()
-            self.older.update(self.pieces)
-            self.pieces.clear()
+        if len(self.vocabulary.neighbours) > KEPT_NEIGHBOURS:
             self.vocabulary.neighbours.clear()
         words = self.CUT.split(text) if text[:1].isspace() or text[-1:].isspace() or self.WIDE_GAP.search(text) \
             else text.split(" ")
-        known, word = self.words.get, self._word
+        known, word = self.words.new.get, self._word
         return self._pieces(words[0]) + b"".join([known(w) or word(w) for w in words[1:]])
 
 
@@ -220,12 +240,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     are not carried, so their names can't clash. No row meets another, so skew
     and large groups of copies don't matter.
     """
-    tables = docs.sparkSession.sparkContext.broadcast({"ranks": ranks, "memory": {}})
+    tables = docs.sparkSession.sparkContext.broadcast({"ranks": ranks, "memory": {"halves": halves(ranks)}})
     out = pa.schema([("id", pa.int64()), ("ids", pa.binary()), ("n_tokens", pa.int64())])
 
     def run(batches):
         encoder = TextEncoder(tables.value["ranks"], tables.value["memory"])
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TEXT_BYTES):
             packed = [encoder.encode(text) for text in part.column("text").to_pylist()]
             yield record_batch(out, (part.column("id"), packed, [len(ids) // 4 for ids in packed]))
 
@@ -245,7 +265,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
 
     def run(batches):
         token = tokens.value.__getitem__
-        for part in slices(batches, "ids"):
+        for part in slices(batches, "ids", TEXT_BYTES):
             packed = part.column("ids").to_pylist()
             yield record_batch(out, (part.column("id"), packed,
                                      [b"".join(map(token, memoryview(ids).cast("I"))) for ids in packed]))

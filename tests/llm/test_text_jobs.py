@@ -47,6 +47,17 @@ def test_bpe_equals_tiktoken_and_round_trips(spark, odd_docs, ranks):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_bpe_memory_stays_bounded_and_keeps_words_in_use(ranks):
+    kept = byte_bpe.Recent(100)
+    encoder = byte_bpe.TextEncoder(ranks, {"words": kept, "pieces": byte_bpe.Recent(100)})
+    first = encoder.encode("a often")
+    for i in range(1000):
+        assert encoder.encode(f"a often x{i}q")[:len(first)] == first
+        assert len(kept.new) + len(kept.old) <= 200
+    assert "often" in kept.new or "often" in kept.old
+    assert "x0q" not in kept.new and "x0q" not in kept.old
+
+
 def test_bpe_appends_and_edits(ranks):
     words, r = byte_bpe.Vocabulary(ranks), random.Random(1)
     for _ in range(200):
