@@ -8,56 +8,102 @@ capacity, and walking the bitsets backwards gives the counts to take.
 from __future__ import annotations
 
 import os
-import re
+import string
 from array import array
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.batches import record_batch, slices
+from keelson.llm.byte_bpe import Recent
 
-KEPT_WORDS = 1_200_000  # encoded words kept per worker process; a bound on memory only
+KEPT_WORDS = 500_000  # encoded words kept per worker process, in two generations; a bound on memory only
+TEXT_BYTES = 8 << 20  # text that a worker cuts into words at a time
+JOINED_WORDS = 200  # new words encoded in one call
 
-# Unicode white space; str.split() would also split at some control characters.
-GAPS = re.compile("[\t-\r \x85\xa0  -     　]+")
-PLAIN_GAPS = re.compile("[\x1c-\x1f]")
 
-# A word whose last letter or digit is followed by ASCII punctuation, without characters that lower case or
-# normalisation would treat by context. Both parts are always encoded apart, and case doesn't matter.
-STEM = re.compile(r"([\x00-\xff]*[A-Za-z0-9À-ÖØ-öø-ÿ])([!-/:-@\[-`{-~]*)")
+def byte_table(chars: str) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(chars.encode())] = True
+    return table
+
+
+SPACE, PUNCTUATION = byte_table("\t\n\v\f\r "), byte_table(string.punctuation)
+ALPHANUMERIC = byte_table(string.ascii_letters + string.digits)
+FOLDED = np.array([32 if SPACE[byte] else ord(chr(byte).lower()) if byte < 128 else byte for byte in range(256)], np.uint8)
+
+
+def cut_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cut UTF-8 texts into words; returns all words and the number of each text's first one, with the total behind.
+
+    A word begins with the white space before it, and ASCII letters become lower case unless a mark
+    may follow that normalisation would join to them. Punctuation that ends a word stands alone if
+    a plain or Latin-1 letter or a digit is before it: such parts are always encoded apart.
+    """
+    raw = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
+    data = FOLDED[raw]
+    marked = np.flatnonzero(raw[1:] >= 0xCC)  # U+0300 and above
+    data[marked] = raw[marked]
+    begins = SPACE[raw]
+    edges = np.flatnonzero(np.diff(PUNCTUATION[raw])) + 1  # the text begins and ends with a space, so they pair up
+    first, behind = edges[::2], edges[1::2]
+    last = raw[first - 1]
+    letter = ALPHANUMERIC[last] | (raw[first - 2] == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)
+    begins[first[letter & begins[behind]]] = True
+    cuts = np.flatnonzero(begins)  # the last one is the space at the end
+    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.searchsorted(cuts, starts)
 
 
 class WordTokenizer:
-    """Packed ids of texts under a tokenizer that drops white space and never joins words across it."""
+    """Packed ids of texts under a tokenizer that ignores case, drops white space and never joins words across it."""
 
-    def __init__(self, serialized: str, words: dict[str, bytes]):
+    def __init__(self, serialized: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(serialized)
         self.tokenizer.encode_special_tokens = True
-        self.words = words
-
-    def _new(self, words: set[str]) -> dict[str, bytes]:
-        """Packed ids of words that aren't known as a whole; their stems and endings are looked up first."""
-        parts = {word: (found[1].lower(), found[2]) if (found := STEM.fullmatch(word)) else (word, "") for word in words}
-        new = list({part for pair in parts.values() for part in pair if part not in self.words})
-        self.words.update((part, array("I", encoding.ids).tobytes())
-                          for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-        return {word: self.words[stem] + self.words[ending] for word, (stem, ending) in parts.items()}
-
-    def encode(self, text: str) -> bytes:
-        words = GAPS.split(text) if PLAIN_GAPS.search(text) else text.split()
-        packed = list(map(self.words.get, words))
-        if None in packed:
-            found = self._new({word for word, ids in zip(words, packed) if ids is None})
-            packed = [found[word] if ids is None else ids for word, ids in zip(words, packed)]
-            if len(self.words) > KEPT_WORDS:
-                self.words.clear()
-            self.words.update(found)
-        return b"".join(packed)
+        self.words = Recent(KEPT_WORDS)
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _new(self, words: list[str]) -> dict[str, bytes]:
+        """Packed ids of new words. Those of letters only are encoded many at a time and cut where a word ends."""
+        found, plain = {}, [word for word in words if word[1:].isalpha()]
+        for at in range(0, len(plain), JOINED_WORDS):
+            group = plain[at:at + JOINED_WORDS]
+            ids = np.array(self._ids(["".join(group)])[0], np.uint32)
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(group):  # otherwise normalisation has split a word
+                packed = ids.tobytes()
+                found.update((word, packed[start:end]) for word, start, end in zip(group, [0, *ends], ends))
+        rest = [word for word in words if word not in found]
+        found.update((word, array("I", ids).tobytes()) for word, ids in zip(rest, self._ids(rest)))
+        return found
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Packed ids of each UTF-8 text; a word that occurs often among them is looked up once."""
+        words, firsts = cut_words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known, find = self.words.new.get, self.words.find
+        packed = [known(word) or find(word) for word in distinct]
+        found = self._new([word for word, ids in zip(distinct, packed) if ids is None])
+        for word, ids in found.items():
+            self.words.keep(word, ids)
+        packed = [found[word] if ids is None else ids for word, ids in zip(distinct, packed)]
+        _, ends, data = pa.array(packed, pa.large_binary()).take(coded.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[firsts]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), data]).to_pylist()
 
 
 def fill(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -161,19 +207,22 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
     repeated over the same rows.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        tables = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read(), "words": {}})
+        tables = docs.sparkSession.sparkContext.broadcast({"serialized": file.read()})
     end = array("I", [end_id]).tobytes()
     out = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                      ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
     def run(batches):
-        tokenizer = WordTokenizer(tables.value["tokenizer"], tables.value["words"])
+        if "tokenizer" not in tables.value:  # a worker process keeps it for its later tasks
+            tables.value["tokenizer"] = WordTokenizer(tables.value["serialized"])
+        tokenizer = tables.value["tokenizer"]
         packer, sequence, rows = Packer(capacity, pool_tokens), TaskContext.get().partitionId() << 33, []
 
         def windows():
-            for part in slices(batches, "text"):
-                for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                    yield from packer.add(doc, tokenizer.encode(text) + end)
+            for part in slices(batches, "text", TEXT_BYTES):
+                texts = part.column("text").cast(pa.binary()).to_pylist()
+                for doc, packed in zip(part.column("id").to_pylist(), tokenizer.encode(texts)):
+                    yield from packer.add(doc, packed + end)
             yield from packer.finish()
 
         for window in windows():

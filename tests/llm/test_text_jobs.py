@@ -286,6 +286,20 @@ def test_packing_keeps_every_id(spark, odd_docs):
     assert all(n <= 64 and n & n - 1 == 0 for n in lengths.values())
 
 
+def test_word_tokenizer_encodes_the_forms_of_a_word_once():
+    with open(packing.default_tokenizer_path(), encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    texts = ["Haus haus,\tHAUS...\nhaus", "", "J\u030c j\u030c İx it's. 'S x\x1cy a\u00a0b c\u2003d", " ...", "... \u0301a É.é ×. ß!?",
+             "<|endoftext|> 12a ½. \u0958\u0915 a\u0338. \"'s'\" don't' \u00bb.", "x" * 70, ".", "Σας ΣΑΣ. 東京都。 "]
+    assert tokenizer.encode([]) == [] and tokenizer.encode([b"", b""]) == [b"", b""]
+    for some in (texts[:1], texts, texts[::-1]):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode([text.encode() for text in some])] == [
+            tokenizer.tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        if some == texts[:1]:
+            assert set(tokenizer.words.new) == {" ", " haus", ",", "..."}
+    assert " " + "x" * 70 not in tokenizer.words.new
+
+
 def test_fill_is_closest_to_capacity():
     assert packing.fill({7: 3, 5: 1}, 20) == {7: 2, 5: 1}
     assert packing.fill({30: 2}, 20) == {}
