op7_near_vectors: compare two lists of vectors only once

Symptom: Comparing vectors with the coded members of the lists near them took most of the Python time.
Evidence: Each pair of lists was compared twice, once from either side, and distances were picked from the code tables column by column: 0.65 s for 2,048 by 2,048 vectors, against 0.14 s when whole rows are copied.
Fix: Of two lists only one is looked through for the vectors of the other, and a link found counts for both ends. The tables have a row per code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 376 -> 298 s, shuffle 0.49 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 238 -> 237 MB; at 6 GB of input CPU 3317 -> 1306 s, shuffle 17.43 -> 10.40 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.51 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 874 -> 555 MB; with hot keys, at 0.6 GB of input CPU 332 -> 312 s, shuffle 0.31 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 238 -> 238 MB.

@@ -57,23 +57,29 @@ class Quantiser:
         return self.centres[home] + np.hstack([book[codes[:, i]] for i, book in enumerate(self.books)])
 
     def visits(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Nearest list of each vector, and a table of the lists that can hold a vector within ``reach``.
+        """Nearest list of each vector, and a table of the lists to look for vectors within ``reach`` in.
 
         A neighbour filed elsewhere lies beyond the plane between the two centroids, so a
-        list counts if that plane is within reach.
+        list counts if that plane is within reach. Of two lists only one is looked through for
+        the vectors of the other; which one depends on their numbers, so that all lists get their share.
         """
         squares = squared_distances(vectors, self.centres)
         home = squares.argmin(1)
         apart = np.sqrt(squared_distances(self.centres, self.centres))[home]
         beyond = squares - squares[np.arange(len(vectors)), home][:, None]
-        return home, beyond <= 2 * apart * reach + 1e-9
+        own, other = home[:, None], np.arange(len(self.centres))
+        turn = (other == own) | ((other > own) == ((other + own) % 2 == 0))
+        return home, turn & (beyond <= 2 * apart * reach + 1e-9)
 
     def distances(self, queries: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
-        """Distances from queries to coded members of one list, summed from per-subspace tables."""
-        total = np.zeros((len(queries), len(codes)))
+        """Distances of the coded members of one list (rows) to queries (columns), summed from per-subspace tables.
+
+        Each code has its row in a table, so a member's distances are copied as a whole.
+        """
+        total = np.zeros((len(codes), len(queries)))
         rest = queries - self.centres[home]
         for i, (part, book) in enumerate(zip(self.parts, self.books)):
-            total += squared_distances(rest[:, part], book)[:, codes[:, i]]
+            total += squared_distances(book, rest[:, part])[codes[:, i]]
         return np.sqrt(total)
 
 
@@ -88,8 +94,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     empty table gives an empty result; other columns are not carried. Ids must be distinct.
 
     Equal vectors are merged first and counted, so a group of copies costs one row. The
-    lists a query visits are all that can hold a link, and codes are only trusted up to
-    their own error, so every link is found. Long lists are compared in blocks.
+    lists a query visits are all that can hold a link, but for those that visit its own list,
+    and codes are only trusted up to their own error, so every link is found. Long lists are compared in blocks.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
@@ -143,9 +149,9 @@ def _linked(distinct: DataFrame, n: int, similarity: float) -> DataFrame:
     filed = cut_lineage(distinct.mapInPandas(
         file, f"id long, label {distinct.schema['label'].dataType.simpleString()}, copies long, vector array<double>, "
               "home int, codes array<int>, visits array<int>"))
-    queries = filed.select("id", "label", "copies", "vector", F.lit(None).cast("array<int>").alias("codes"),
+    queries = filed.select("id", "label", "copies", "vector", F.lit(None).cast("array<int>").alias("codes"), "home",
                            F.explode("visits").alias("list"))
-    members = filed.select("id", "label", "copies", "vector", "codes", F.col("home").alias("list"))
+    members = filed.select("id", "label", "copies", "vector", "codes", "home", F.col("home").alias("list"))
     sizes = (members.groupBy("label", "list").agg(F.count("*").alias("n_members"))
              .join(queries.groupBy("label", "list").agg(F.count("*").alias("n_queries")), ["label", "list"]))
 
@@ -169,16 +175,19 @@ def _linked(distinct: DataFrame, n: int, similarity: float) -> DataFrame:
         codes = np.stack(stored["codes"].to_numpy())
         error = np.linalg.norm(y - quantiser.decode(codes, home), axis=1)
         query_ids, member_ids = asked["id"].to_numpy(), stored["id"].to_numpy()
-        left, right = np.nonzero((quantiser.distances(x, codes, home) <= reach + error + 1e-9)
-                                 & (query_ids[:, None] != member_ids))
+        right, left = np.nonzero((quantiser.distances(x, codes, home) <= (reach + error + 1e-9)[:, None])
+                                 & (member_ids[:, None] != query_ids))
         cosine = np.einsum("ij,ij->i", x[left], y[right]) if len(left) < 1 << 18 else (x @ y.T)[left, right]
         left, right = left[cosine >= similarity], right[cosine >= similarity]
         weight = np.bincount(left, stored["copies"].to_numpy()[right], len(asked)).astype(np.int64)
+        away = (asked["home"] != home).to_numpy()[left]  # members of this list don't look for these queries in turn
+        back = np.bincount(right[away], asked["copies"].to_numpy()[left[away]], len(stored)).astype(np.int64)
+        ends, weight = np.concatenate([query_ids, member_ids]), np.concatenate([weight, back])
         nodes, at = np.unique(np.concatenate([query_ids[left], member_ids[right]]), return_inverse=True)
         forest = Forest(len(nodes))
         ties = [(nodes[a], nodes[b]) for a, b in zip(*np.split(at, 2)) if forest.join(int(a), int(b))]
         some = weight > 0
-        return pd.DataFrame({"a": np.concatenate([query_ids[some], [a for a, _ in ties]]).astype(np.int64),
+        return pd.DataFrame({"a": np.concatenate([ends[some], [a for a, _ in ties]]).astype(np.int64),
                              "b": pd.array([None] * int(some.sum()) + [b for _, b in ties], "Int64"),
                              "n": np.concatenate([weight[some], np.zeros(len(ties), np.int64)]).astype(np.int64)})
 

@@ -238,6 +238,40 @@ def test_near_vectors(spark):
     assert found == expected | dict.fromkeys(range(401, 405), 0)
 
 
+def test_near_vectors_across_lists(spark, monkeypatch):
+    """Links between several lists, with copies, and vectors that link with nothing."""
+    r = np.random.default_rng(4)
+    points = np.repeat(r.normal(size=(20, 6)), 15, 0) + r.normal(size=(300, 6)) * 0.15
+    points[0, 2] = 0.0
+    vectors = np.concatenate([points, points[::7]])
+    vectors[300, 2] = -0.0  # still a copy of the first
+    odd = [None, [], [0.0] * 6, [-0.0] * 6, [None] * 6, [None, *[1.0] * 5], [float("nan"), *[1.0] * 5],
+           [float("inf"), *[1.0] * 5], [float("-inf"), *[1.0] * 5]]
+    rows = [(i, v, 0) for i, v in enumerate([*vectors.tolist(), *odd, *odd])] + [(1000, points[0].tolist(), None)]
+    quantiser = near_vectors.Quantiser
+    monkeypatch.setattr(near_vectors, "Quantiser", lambda sample, lists: quantiser(sample, 7))
+    found = {x.vec_id: (x.n_links, x.component_id, x.kept) for x in near_vectors.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.98
+    component = np.arange(len(units))
+    while (lower := np.where(linked, component, len(units)).min(1)).tolist() != component.tolist():
+        component = lower
+    expected = {i: (int(linked[i].sum()) - 1, int(c), i == c) for i, c in enumerate(component)}
+    assert found == expected | {i: (0, i, True) for i, *_ in rows[len(units):]}
+
+
+def test_near_vectors_of_two_lists_meet_once():
+    r = np.random.default_rng(5)
+    points = r.normal(size=(400, 4))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    home, visits = near_vectors.Quantiser(points, 6).visits(points, 0.3)
+    a, b = np.nonzero(near_vectors.squared_distances(points, points) <= 0.3 ** 2)
+    times = visits[a, home[b]].astype(int) + visits[b, home[a]]
+    assert set(times[home[a] != home[b]]) == {1} and set(times[home[a] == home[b]]) == {2}
+
+
 def test_remove_repeats(spark):
     r, length = random.Random(5), 12
     parts = ["".join(r.choice("abc é") for _ in range(r.randint(5, 60))) for _ in range(8)]
