op7_near_vectors: sort the last join by a number

Symptom: Joining the results back to the rows took as much JVM time as all comparisons of vectors.
Evidence: The join sorted by label and vector, which rebuilt both vectors for every comparison (9.6 of 35 s of JVM CPU). The rows were read twice for it, and each time every value of every vector was tested in several steps.
Fix: A hash of label and vector comes first in the join, so whole vectors are compared for copies only. Vectors that can't link stay in the same join. Their test looks at the smallest and largest value.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 376 -> 298 s, shuffle 0.49 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 238 -> 237 MB; at 6 GB of input CPU 3317 -> 1306 s, shuffle 17.43 -> 10.40 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.51 GB, longest task 62 -> 25 s, peak JVM execution memory of a task 874 -> 555 MB; with hot keys, at 0.6 GB of input CPU 332 -> 312 s, shuffle 0.31 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 238 -> 238 MB.

@@ -99,8 +99,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
-    valid = F.coalesce(F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0) & F.forall(
-        "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+    low, high = F.array_min("vector"), F.array_max("vector")  # NaN is above infinity
+    valid = (F.col("label").isNotNull() & (low > float("-inf")) & (high < float("inf")) & ((low != 0) | (high != 0))
+             & ~F.exists("vector", F.isnull))
     distinct = cut_lineage(rows.where(valid).groupBy("label", "vector").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")))
 
@@ -118,10 +119,11 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     merged = (distinct.withColumnRenamed("id", "first").join(counts, "first", "left").join(classes, "first", "left")
               .select("label", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                       F.coalesce("component", "first").alias("component")))
-    linked = rows.where(valid).join(merged, ["label", "vector"]).select("id", "n_links", "component")
-    alone = rows.where(~valid).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    return linked.unionByName(alone).select(F.col("id").alias(id_col), "n_links", F.col("component").alias("component_id"),
-                                            (F.col("id") == F.col("component")).alias("kept"))
+    component = F.coalesce("component", "id")  # vectors that link with nothing are not among the merged ones
+    key = F.xxhash64("label", "vector")  # first in the join, so that it sorts by a number and hardly ever compares vectors
+    return rows.withColumn("key", key).join(merged.withColumn("key", key), ["key", "label", "vector"], "left").select(
+        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        (F.col("id") == component).alias("kept"))
 
 
 def _linked(distinct: DataFrame, n: int, similarity: float) -> DataFrame:

@@ -262,6 +262,15 @@ def test_near_vectors_across_lists(spark, monkeypatch):
     assert found == expected | {i: (0, i, True) for i, *_ in rows[len(units):]}
 
 
+def test_near_vectors_are_not_sorted_by_value(spark):
+    """Results go back to the rows by a join that sorts them by a number first, not by label and vector."""
+    rows = [(i, [1.0, i / 50], 0) for i in range(20)]
+    result = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    sorted_by = set(re.findall(r"Sort \[(\w+)#", plan))
+    assert "key" in sorted_by and not sorted_by & {"label", "vector"}
+
+
 def test_near_vectors_of_two_lists_meet_once():
     r = np.random.default_rng(5)
     points = r.normal(size=(400, 4))
