confirmed_rising_alerts: lay the readings out once

Symptom: The alerts shuffled far more than they read: 76 MB for 0.01 GB of readings.
Evidence: Readings were shuffled and sorted by sensor and stretch of time twice, once to sum up each stretch and once to number the runs of rising levels.
Fix: The rows as laid out are kept on local disk until both steps are done.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 450 -> 478 s, shuffle 0.86 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.32 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 286 -> 84 MB; at 6 GB of input CPU 1141 -> 1083 s, shuffle 5.35 -> 3.50 GB, spill 0.01 -> 0.00 GB, read 0.88 -> 1.90 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 1913 -> 369 MB; with hot keys, at 1 GB of input CPU 383 -> 489 s, shuffle 0.86 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.32 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 286 -> 84 MB.

@@ -34,6 +34,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from keelson.functions.timecols import to_timestamp
 from keelson.operators import scan
@@ -62,11 +63,14 @@ def number_runs(rows: DataFrame, keys: list[str], value: str, clock: str, first_
     the last level of the key's previous bucket, and its run number starts
     from the falls of all earlier buckets, both read from a per-bucket
     summary (first level, last level, falls inside the bucket).
+
+    The rows as laid out are kept on disk for summary and scan, which would
+    each shuffle and sort them otherwise. The result is written to the checkpoint folder.
     """
     lay = scan.layout(rows, keys, [clock, "seq"], buckets=buckets)
     within = lay.within()
     ordered = F.struct(clock, "seq")
-    inner = lay.rows.withColumn("_lag", F.lag(value).over(within))
+    inner = lay.rows.withColumn("_lag", F.lag(value).over(within)).persist(StorageLevel.DISK_ONLY)
     inner_fall = F.coalesce((F.col(value) < F.col("_lag")).cast("long"), F.lit(0))
     summary = inner.groupBy(scan.KEY, scan.BUCKET).agg(
         F.min_by(value, ordered).alias("_first_v"), F.max_by(value, ordered).alias("_last_v"),
@@ -85,8 +89,10 @@ def number_runs(rows: DataFrame, keys: list[str], value: str, clock: str, first_
     eligible = F.col(value) >= F.col("_prev")
     if first_arms:
         eligible = eligible | F.col("_prev").isNull()
-    return joined.select(F.col(scan.KEY).alias("_k"), run.alias("_run"), clock,
-                         F.coalesce(eligible, F.lit(False)).alias("_eligible"))
+    numbered = cut_lineage(joined.select(F.col(scan.KEY).alias("_k"), run.alias("_run"), clock,
+                                         F.coalesce(eligible, F.lit(False)).alias("_eligible")))
+    inner.unpersist()
+    return numbered
 
 
 def rising_alerts(df: DataFrame, keys: list[str], value: str = "vc", clock: str = "ts", hold: int = 10,
@@ -94,7 +100,7 @@ def rising_alerts(df: DataFrame, keys: list[str], value: str = "vc", clock: str
                   slots_per_bucket: int = DEFAULT_SLOTS_PER_BUCKET) -> DataFrame:
     """One row per firing: keys, ``armed_at`` and ``alert_at`` (timestamps from the clock)."""
     rows = df.where(F.col(value).isNotNull()).select("seq", *keys, clock, value)
-    numbered = cut_lineage(number_runs(rows, keys, value, clock, first_arms, buckets))
+    numbered = number_runs(rows, keys, value, clock, first_arms, buckets)
 
     # First clock of every run, and of the run after it.
     runs = numbered.groupBy("_k", "_run").agg(F.min(clock).alias("_first"))

@@ -113,3 +113,21 @@ def test_rising_alerts_match_row_model(spark, data_root, folder, first_arms):
     assert {(r["id"], int(r["armed_at"].timestamp()), int(r["alert_at"].timestamp())) for r in few_slots} == got
     raw = spark.read.parquet(os.path.join(base, "sensor_readings.parquet")).dropDuplicates(["seq"]).collect()
     assert got == rising_model([(r["seq"], r["id"], r["ts"], r["vc"]) for r in raw], first_arms)
+
+
+def test_rising_alerts_lay_readings_out_once(spark):
+    """Readings are read for the bucket edges and for the alerts only; copies, null levels and a null sensor included."""
+    levels = [(0, 5), (4, 5), (12, 6), (13, None), (15, 4), (16, 7), (30, 8)]
+    rows = [(10 * i + j, key, ts, vc) for i, key in enumerate(["a", None]) for j, (ts, vc) in enumerate(levels)] * 2
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, vc int")
+    got = alerts.rising_alerts(df.mapInArrow(counted, df.schema), ["id"], first_arms=False, slots_per_bucket=1).collect()
+    assert sorted((r["id"] or "", int(r["alert_at"].timestamp())) for r in got) == [
+        (key, at) for key in ("", "a") for at in (14, 26, 40)]
+    assert read.value == 2 * len(rows)
