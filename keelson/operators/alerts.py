confirmed_rising_alerts: gather the times of a stretch in one step

Symptom: After the runs of rising levels were numbered, four more shuffles moved the readings' times again and again.
Evidence: Times were grouped by slot and then by bucket of slots, and every bucket was shuffled again to find out whether a deadline was pending when it began. In the sample hardly any was.
Fix: Times are grouped by bucket at once. Only buckets that can leave a deadline pending are folded in order; all others start without one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 450 -> 478 s, shuffle 0.86 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.32 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 286 -> 84 MB; at 6 GB of input CPU 1141 -> 1083 s, shuffle 5.35 -> 3.50 GB, spill 0.01 -> 0.00 GB, read 0.88 -> 1.90 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 1913 -> 369 MB; with hot keys, at 1 GB of input CPU 383 -> 489 s, shuffle 0.86 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.32 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 286 -> 84 MB.

@@ -12,20 +12,16 @@ Batch plan, for integral clocks and an integral ``hold``:
 1. A fall starts a new *run*; runs are numbered by a running count of falls
    (bucketed scans, so a long history is split across tasks). No deadline
    survives a fall unless it is due by then, so runs are independent.
-2. Inside a run, cut time into slots of length ``hold``. A deadline armed in
-   slot ``s`` at offset ``o`` falls due in slot ``s + 1`` at offset ``o``, and
-   a slot holds at most one arm. The state entering a slot is therefore
-   either *free* or *due at offset o*: ``hold + 1`` states. Each slot maps an
-   entry state to an exit state using only the set of offsets of its
-   eligible readings (at most ``hold`` values, gathered with a partial
-   aggregate): the first eligible offset at or after the entry offset arms
-   (free entry: the first offset); none leaves the slot free.
-3. These slot functions compose. Slots are grouped into buckets of
-   ``slots_per_bucket``; each bucket's composed function is an array of
-   ``hold + 1`` states, the entry state of every bucket follows from folding
-   those arrays over the run's buckets, and each bucket then replays its
-   slots from its entry state to list its arms. Nothing grows with the
-   length of a run beyond one bucket per row.
+2. Inside a run, cut time into buckets of ``slots_per_bucket`` times ``hold``. The
+   eligible clocks of a bucket are gathered with a partial aggregate. A deadline
+   that is pending when a bucket starts is due less than ``hold`` later, so the
+   state entering a bucket is one of ``hold`` numbers: how long the next arm has to
+   wait (0: a reading may arm at once).
+3. Each bucket maps every entry state to an exit state, and these functions
+   compose. Only buckets that can leave a deadline pending are folded in order, to
+   find the entry state of the buckets after them; all others are entered with 0.
+   Each bucket then replays its clocks from its entry state to list its arms.
+   Nothing grows with the length of a run beyond one bucket per row.
 4. Every arm fires, except that a run's last arm fires only when it is due by
    the next run's first reading (or the run is the key's last).
 """
@@ -40,20 +36,9 @@ from keelson.functions.timecols import to_timestamp
 from keelson.operators import scan
 from keelson.session import cut_lineage
 
-FREE = -1
 DEFAULT_SLOTS_PER_BUCKET = 4096
 
 
-def _next_state(entry: Column, offsets: Column) -> Column:
-    """Exit state of a slot: the first eligible offset at or after the entry offset, else free."""
-    return F.coalesce(F.try_element_at(F.filter(offsets, lambda x: x >= entry), F.lit(1)), F.lit(FREE).cast("bigint"))
-
-
-def _entry(slot: Column, prev_slot: Column, state: Column) -> Column:
-    """The state entering ``slot``: carried from the previous slot when adjacent, else free."""
-    return F.when(slot == prev_slot + 1, state).otherwise(F.lit(FREE).cast("bigint"))
-
-
 def number_runs(rows: DataFrame, keys: list[str], value: str, clock: str, first_arms: bool,
                 buckets: int | None = None) -> DataFrame:
     """Per reading: key ``_k``, run number ``_run`` (falls so far), ``clock`` and ``_eligible``.
@@ -106,55 +91,44 @@ def rising_alerts(df: DataFrame, keys: list[str], value: str = "vc", clock: str
     runs = numbered.groupBy("_k", "_run").agg(F.min(clock).alias("_first"))
     following = runs.select("_k", (F.col("_run") - 1).alias("_run"), F.col("_first").alias("_next_first"))
 
-    # Eligible offsets per slot, then slots per bucket in slot order.
-    hold_l = F.lit(hold).cast("bigint")
-    slot = ((F.col(clock) - F.pmod(F.col(clock), hold_l)) / hold_l).cast("bigint")
-    slots = (numbered.where("_eligible")
-                     .groupBy("_k", "_run", slot.alias("_slot"))
-                     .agg(F.array_sort(F.collect_set(F.pmod(F.col(clock), hold_l))).alias("_offs")))
-    buckets = (slots.withColumn("_b", F.floor(F.col("_slot") / slots_per_bucket))
-                    .groupBy("_k", "_run", "_b")
-                    .agg(F.array_sort(F.collect_list(F.struct("_slot", "_offs"))).alias("_slots"))
-                    .withColumn("_lo", F.col("_slots")[0]["_slot"])
-                    .withColumn("_hi", F.element_at("_slots", -1)["_slot"]))
-
-    # Composed function of each bucket: exit state for every entry state (index = state + 2).
-    def replay(entry_state: Column) -> Column:
-        start = F.struct(entry_state.alias("st"), (F.col("_lo") - 1).alias("prev"))
-        return F.aggregate("_slots", start,
-                           lambda acc, s: F.struct(_next_state(_entry(s["_slot"], acc["prev"], acc["st"]), s["_offs"])
-                                                   .alias("st"), s["_slot"].alias("prev")),
-                           lambda acc: acc["st"])
-    states = F.sequence(F.lit(FREE).cast("bigint"), F.lit(hold - 1).cast("bigint"))
-    buckets = cut_lineage(buckets.withColumn("_g", F.transform(states, replay)))
-
-    # Entry state of every bucket: fold the composed functions over the run's buckets.
-    listed = buckets.groupBy("_k", "_run").agg(
-        F.array_sort(F.collect_list(F.struct("_b", "_lo", "_hi", "_g"))).alias("_bl"))
+    # Eligible clocks of each bucket, and its exit state for every entry state (index = state + 1).
+    span = F.lit(hold * slots_per_bucket).cast("bigint")
+    at = F.col(clock).cast("bigint")
+    start = F.col("_b") * span
+
+    def exit_state(entry: Column) -> Column:
+        due = F.aggregate("_clocks", start + entry, lambda due, c: F.when(c >= due, c + hold).otherwise(due))
+        return F.greatest(due - start - span, F.lit(0).cast("bigint"))
+    states = F.sequence(F.lit(0).cast("bigint"), F.lit(hold - 1).cast("bigint"))
+    buckets = cut_lineage(numbered.where("_eligible")
+                          .groupBy("_k", "_run", ((at - F.pmod(at, span)) / span).cast("bigint").alias("_b"))
+                          .agg(F.array_sort(F.collect_set(at)).alias("_clocks"))
+                          .withColumn("_g", F.transform(states, exit_state)))
+
+    # Entry states other than 0: fold the composed functions over the buckets that can leave a deadline pending.
+    listed = buckets.where(F.array_max("_g") > 0).groupBy("_k", "_run").agg(
+        F.array_sort(F.collect_list(F.struct("_b", "_g"))).alias("_bl"))
     none = F.array().cast("array<struct<_b:bigint,_entry:bigint>>")
-    fold_start = F.struct(F.lit(FREE).cast("bigint").alias("out"), F.lit(None).cast("bigint").alias("last"),
-                          none.alias("entries"))
+    fold_start = F.struct(F.lit(0).cast("bigint").alias("out"), F.lit(None).cast("bigint").alias("next"), none.alias("entries"))
 
     def carry(acc, x):
-        entry = _entry(x["_lo"], acc["last"], acc["out"])
-        return F.struct(F.element_at(x["_g"], (entry + 2).cast("int")).alias("out"), x["_hi"].alias("last"),
-                        F.concat(acc["entries"], F.array(F.struct(x["_b"].alias("_b"), entry.alias("_entry"))))
-                        .alias("entries"))
+        entry = F.when(x["_b"] == acc["next"], acc["out"]).otherwise(F.lit(0).cast("bigint"))
+        out, following_b = F.element_at(x["_g"], (entry + 1).cast("int")), x["_b"] + 1
+        return F.struct(out.alias("out"), following_b.alias("next"),
+                        F.concat(acc["entries"], F.array(F.struct(following_b.alias("_b"), out.alias("_entry")))).alias("entries"))
     entries = listed.select("_k", "_run", F.explode(F.aggregate("_bl", fold_start, carry,
                                                                 lambda acc: acc["entries"])).alias("_e"))
-    entries = entries.select("_k", "_run", "_e._b", "_e._entry")
+    entries = entries.select("_k", "_run", "_e._b", "_e._entry").where("_entry > 0")
 
     # Replay each bucket from its entry state to list its arms.
-    arm_start = F.struct(F.col("_entry").alias("st"), (F.col("_lo") - 1).alias("prev"),
-                         F.array().cast("array<bigint>").alias("arms"))
-
-    def arm_step(acc, s):
-        nxt = _next_state(_entry(s["_slot"], acc["prev"], acc["st"]), s["_offs"])
-        return F.struct(nxt.alias("st"), s["_slot"].alias("prev"),
-                        F.when(nxt >= 0, F.concat(acc["arms"], F.array(s["_slot"] * hold_l + nxt)))
-                         .otherwise(acc["arms"]).alias("arms"))
-    armed = (buckets.join(entries, ["_k", "_run", "_b"])
-                    .withColumn("_arms", F.aggregate("_slots", arm_start, arm_step, lambda acc: acc["arms"]))
+    arm_start = F.struct((start + F.coalesce("_entry", F.lit(0))).alias("due"), F.array().cast("array<bigint>").alias("arms"))
+
+    def arm_step(acc, c):
+        arms = c >= acc["due"]
+        return F.struct(F.when(arms, c + hold).otherwise(acc["due"]).alias("due"),
+                        F.when(arms, F.concat(acc["arms"], F.array(c))).otherwise(acc["arms"]).alias("arms"))
+    armed = (buckets.join(entries, ["_k", "_run", "_b"], "left")
+                    .withColumn("_arms", F.aggregate("_clocks", arm_start, arm_step, lambda acc: acc["arms"]))
                     .select("_k", "_run", "_b", "_arms"))
     last_bucket = F.max(F.when(F.size("_arms") > 0, F.col("_b"))).over(Window.partitionBy("_k", "_run"))
     armed = armed.withColumn("_last_b", last_bucket).join(following, ["_k", "_run"], "left")
